@@ -72,7 +72,7 @@ SELECT DISTINCT * FROM units WHERE strpos(veh_body_styl_id, 'MOTORCYCLE') > 0
 """
 
 
-def _fatal_no_airbag_make_counts(persons: DataFrame, units: DataFrame) -> DataFrame:
+def fatal_no_airbag_make_counts(persons: DataFrame, units: DataFrame) -> DataFrame:
     crashes = persons.filter(
         (int_text("death_cnt") == 1)
         & (F.col("prsn_airbag_id") == "NOT DEPLOYED")
@@ -88,7 +88,7 @@ def top_makes_fatal_no_airbag(persons: DataFrame, units: DataFrame, k: int = 5)
     Each make counts once per qualifying crash.  Units of any body style
     count, and ``'NA'``, ``'UNKNOWN'`` and NULL are makes like any other.
     """
-    return top_k(_fatal_no_airbag_make_counts(persons, units), "count", "veh_make_id", k).select(
+    return top_k(fatal_no_airbag_make_counts(persons, units), "count", "veh_make_id", k).select(
         "veh_make_id"
     )
 
@@ -144,7 +144,7 @@ SELECT d.crash_id, d.drvr_lic_type_id, h.charge FROM drivers d JOIN hr h ON d.cr
 """
 
 
-def _non_female_state_counts(persons: DataFrame) -> DataFrame:
+def non_female_state_counts(persons: DataFrame) -> DataFrame:
     counted = persons.filter(F.col("prsn_gndr_id").isNotNull() & (F.col("prsn_gndr_id") != "FEMALE"))
     return counted.groupBy("drvr_lic_state_id").agg(F.count(F.lit(1)).alias("count"))
 
@@ -155,7 +155,7 @@ def top_state_non_female(persons: DataFrame) -> DataFrame:
     Counts persons, not crashes: persons count even in crashes that involve
     women.  NULL and ``'NA'`` are states like any other.
     """
-    return top_k(_non_female_state_counts(persons), "count", "drvr_lic_state_id", 1).select(
+    return top_k(non_female_state_counts(persons), "count", "drvr_lic_state_id", 1).select(
         "drvr_lic_state_id"
     )
 
@@ -169,7 +169,7 @@ LIMIT 1
 """
 
 
-def _casualty_totals(units: DataFrame) -> DataFrame:
+def casualty_totals(units: DataFrame) -> DataFrame:
     named = units.filter(F.col("veh_make_id").isNotNull() & (F.col("veh_make_id") != "NA"))
     casualties = decimal_text("tot_injry_cnt") + decimal_text("death_cnt")
     return named.groupBy("veh_make_id").agg(F.sum(casualties).alias("tot_casualties"))
@@ -181,7 +181,7 @@ def makes_by_casualty_rank(units: DataFrame, first: int = 3, last: int = 5) -> D
     A unit adds ``tot_injry_cnt + death_cnt`` read as decimals; if either is
     missing or not a number it adds nothing.  Makes NULL or ``'NA'`` are left out.
     """
-    return rank_slice(_casualty_totals(units), "tot_casualties", "veh_make_id", first, last)
+    return rank_slice(casualty_totals(units), "tot_casualties", "veh_make_id", first, last)
 
 
 MAKES_BY_CASUALTY_RANK_SQL = r"""
@@ -197,7 +197,7 @@ LIMIT 3 OFFSET 2
 """
 
 
-def _style_ethnicity_counts(persons: DataFrame, units: DataFrame) -> DataFrame:
+def best_ethnicity_per_style(persons: DataFrame, units: DataFrame) -> DataFrame:
     styles = units.filter(
         F.col("veh_body_styl_id").isNotNull() & ~F.col("veh_body_styl_id").isin(*UNINFORMATIVE_BODY_STYLES)
     ).select("crash_id", "veh_body_styl_id")
@@ -217,7 +217,7 @@ def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFra
     ``'OTHER  (EXPLAIN IN NARRATIVE)'`` with two spaces only).  Ties go to the
     smaller ethnicity; rows are ordered by the winning count, then style.
     """
-    best = _style_ethnicity_counts(persons, units)
+    best = best_ethnicity_per_style(persons, units)
     return best.orderBy(F.desc("count"), F.asc("veh_body_styl_id")).select(
         "veh_body_styl_id", "prsn_ethnicity_id"
     )
@@ -238,7 +238,7 @@ SELECT veh_body_styl_id, prsn_ethnicity_id FROM ranked WHERE r = 1 ORDER BY n DE
 """
 
 
-def _alcohol_zip_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
+def alcohol_zip_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
     alcohol = units.filter(
         F.col("contrib_factr_1_id").contains("ALCOHOL") | F.col("contrib_factr_2_id").contains("ALCOHOL")
     ).select("crash_id")
@@ -254,7 +254,7 @@ def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFr
     a ZIP, so other vehicles' drivers count too.  ``contrib_factr_p1_id`` is
     not consulted.  ZIPs stay text as stored.
     """
-    return top_k(_alcohol_zip_counts(units, persons), "count", "drvr_zip", k)
+    return top_k(alcohol_zip_counts(units, persons), "count", "drvr_zip", k)
 
 
 TOP_ALCOHOL_ZIPS_SQL = r"""
@@ -332,7 +332,7 @@ WHERE strpos(d.damaged_property, 'NO DAMAGE') > 0 OR strpos(d.damaged_property,
 """
 
 
-def _speeding_make_counts(
+def speeding_make_counts(
     units: DataFrame,
     persons: DataFrame,
     charges: DataFrame,
@@ -379,7 +379,7 @@ def top_speeding_makes(
     driver or commercial licence, whatever their person type.  Makes NULL and
     ``'NA'`` are kept.
     """
-    counts = _speeding_make_counts(units, persons, charges, top_states, top_colours)
+    counts = speeding_make_counts(units, persons, charges, top_states, top_colours)
     return top_k(counts, "count", "veh_make_id", k)
 
 

@@ -11,8 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import analyses
-from roadlens.sources.tables import distinct_extract
+from roadlens.plans import analyses, batch, quality
+from roadlens.schemas import EXTRACT_TABLES, REPORT_TABLE
+from roadlens.sources.sinks import read_written, write_table
+from roadlens.sources.tables import (
+    distinct_extract,
+    distinct_rows,
+    read_extract,
+    read_table,
+    stage_tables,
+    table_path,
+)
+from roadlens.workspace import new_folder
 
 
 def _distinct(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -96,3 +106,72 @@ def no_property_damage_units(spark: SparkSession, root: str) -> DataFrame:
     """Units paired with no-damage property notes of their crash."""
     units, damages = _distinct(spark, root, "units", "damages")
     return analyses.no_property_damage_units(units, damages)
+
+
+def crash_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ten analyses once over staged tables; rows written per analysis."""
+    output = new_folder(spark, "batch")
+    return batch.crash_batch_run(spark, read_extract(spark, root), output, fmt="csv")
+
+
+def headline_report(spark: SparkSession, root: str) -> DataFrame:
+    """One headline per batch analysis."""
+    return batch.headline_report(distinct_extract(spark, root, ("units", "primary_person", "charges", "damages")))
+
+
+def load_crash_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Check, de-duplicate and stage the six tables; raw and distinct row counts."""
+    raw = read_extract(spark, root)
+    staged = stage_tables(spark, {n: distinct_rows(df) for n, df in raw.items()}, new_folder(spark, "staged"))
+    return quality.load_summary(raw, staged)
+
+
+def write_table_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the distinct charges as CSV to a fresh folder and read them back."""
+    (charges,) = _distinct(spark, root, "charges")
+    folder = new_folder(spark, "written")
+    write_table(charges, folder, "csv")
+    return read_written(spark, folder, "csv")
+
+
+def validate_crash_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations per table, with offending rows quarantined."""
+    folder = new_folder(spark, "validation")
+    return quality.validate_crash_tables(
+        read_extract(spark, root), quarantine=f"{folder}/quarantine", valid=f"{folder}/valid"
+    )
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality profile of every column of the six tables."""
+    return quality.column_profile(read_extract(spark, root))
+
+
+def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeats and conflicting record versions per table."""
+    return quality.duplicate_report(read_extract(spark, root))
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose crash has no unit, and units whose crash has no report."""
+    reports = read_table(spark, table_path(root, REPORT_TABLE))
+    return quality.orphan_rows(distinct_extract(spark, root, EXTRACT_TABLES), reports)
+
+
+def preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five distinct units rows in column order."""
+    units = read_table(spark, table_path(root, "units"))
+    return quality.preview(units)
+
+
+def project_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Units columns 0, 1, 35 and 36 of every distinct row."""
+    (units,) = _distinct(spark, root, "units")
+    return quality.project_by_position(units)
+
+
+def except_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Unit (crash, unit number) pairs with no primary person."""
+    units = read_table(spark, table_path(root, "units"))
+    persons = read_table(spark, table_path(root, "primary_person"))
+    return quality.except_distinct(units, persons)
