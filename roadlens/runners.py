@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import analyses, batch, quality
+from roadlens.plans import analyses, batch, profiles, quality
 from roadlens.schemas import EXTRACT_TABLES, REPORT_TABLE
 from roadlens.sources.sinks import read_written, write_table
 from roadlens.sources.tables import (
@@ -175,3 +175,99 @@ def except_distinct(spark: SparkSession, root: str) -> DataFrame:
     units = read_table(spark, table_path(root, "units"))
     persons = read_table(spark, table_path(root, "primary_person"))
     return quality.except_distinct(units, persons)
+
+
+def crash_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-crash counts of units, persons, charges, damage notes, deaths and injuries."""
+    units, persons, charges, damages = _distinct(spark, root, "units", "primary_person", "charges", "damages")
+    return profiles.crash_summary(units, persons, charges, damages)
+
+
+def speeding_offences_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Licence states ranked by speeding charges of their holders."""
+    charges, persons = _distinct(spark, root, "charges", "primary_person")
+    return profiles.speeding_offences_by_state(charges, persons)
+
+
+def fatality_rate_by_make(spark: SparkSession, root: str) -> DataFrame:
+    """Share of units with a death, per make."""
+    (units,) = _distinct(spark, root, "units")
+    return profiles.fatality_rate_by_make(units)
+
+
+def airbag_outcome_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths and death rate by airbag status and person type."""
+    (persons,) = _distinct(spark, root, "primary_person")
+    return profiles.airbag_outcome_rates(persons)
+
+
+def charge_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Filings and crashes per normalised individual charge."""
+    (charges,) = _distinct(spark, root, "charges")
+    return profiles.charge_category_counts(charges)
+
+
+def contributing_factor_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Units citing each contributing factor."""
+    (units,) = _distinct(spark, root, "units")
+    return profiles.contributing_factor_counts(units)
+
+
+def damage_level_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Units by highest damage level."""
+    (units,) = _distinct(spark, root, "units")
+    return profiles.damage_level_distribution(units)
+
+
+def top_makes_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """Three most frequent makes per plate state."""
+    (units,) = _distinct(spark, root, "units")
+    return profiles.top_makes_per_state(units)
+
+
+def make_body_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Unit counts by make and style with subtotals."""
+    (units,) = _distinct(spark, root, "units")
+    return profiles.make_body_rollup(units)
+
+
+def repeat_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Valid VINs seen in more than one crash."""
+    (units,) = _distinct(spark, root, "units")
+    return profiles.repeat_vehicles(units)
+
+
+def injury_totals_by_plate_state(spark: SparkSession, root: str) -> DataFrame:
+    """Injury and death totals per plate state."""
+    (units,) = _distinct(spark, root, "units")
+    return profiles.injury_totals_by_plate_state(units)
+
+
+def licence_endorsement_restriction_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Endorsement and restriction codes by driver licence class."""
+    endorsements, restrictions, persons = _distinct(spark, root, "endorsements", "restrictions", "primary_person")
+    return profiles.licence_endorsement_restriction_profile(endorsements, restrictions, persons)
+
+
+def crashes_without_female_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Licence states ranked by crashes with no female person."""
+    (persons,) = _distinct(spark, root, "primary_person")
+    return profiles.crashes_without_female_by_state(persons)
+
+
+def own_unit_ethnicity_by_body_style(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent ethnicity per style, persons matched to their own unit."""
+    persons, units = _distinct(spark, root, "primary_person", "units")
+    return profiles.own_unit_ethnicity_by_body_style(persons, units)
+
+
+def alcohol_crashes_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Top driver ZIPs by distinct alcohol crashes."""
+    units, persons = _distinct(spark, root, "units", "primary_person")
+    return profiles.alcohol_crashes_by_zip(units, persons)
+
+
+def hit_and_run_vehicles_licensed(spark: SparkSession, root: str) -> DataFrame:
+    """Hit-and-run vehicles with a validly licensed driver."""
+    units, persons = _distinct(spark, root, "units", "primary_person")
+    return profiles.hit_and_run_vehicles_licensed(units, persons)
