@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import analyses, batch, profiles, quality
+from roadlens.plans import analyses, batch, profiles, quality, reports
 from roadlens.schemas import EXTRACT_TABLES, REPORT_TABLE
 from roadlens.sources.sinks import read_written, write_table
 from roadlens.sources.tables import (
@@ -271,3 +271,42 @@ def hit_and_run_vehicles_licensed(spark: SparkSession, root: str) -> DataFrame:
     """Hit-and-run vehicles with a validly licensed driver."""
     units, persons = _distinct(spark, root, "units", "primary_person")
     return profiles.hit_and_run_vehicles_licensed(units, persons)
+
+
+def _reports(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, table_path(root, REPORT_TABLE))
+
+
+def upsert_crash_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the report feed into a fresh latest-version table and return its rows."""
+    return reports.upsert_crash_reports(spark, _reports(spark, root), new_folder(spark, "latest-reports"))
+
+
+def monthly_crash_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes, fatal crashes and deaths per crash month."""
+    (persons,) = _distinct(spark, root, "primary_person")
+    return reports.monthly_crash_trend(_reports(spark, root), persons)
+
+
+def report_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Report delays per crash month."""
+    return reports.report_delay_stats(_reports(spark, root))
+
+
+def crash_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes by day of week and hour."""
+    return reports.crash_hour_profile(_reports(spark, root))
+
+
+def severity_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes whose severity changed across report versions."""
+    return reports.severity_changes(_reports(spark, root))
+
+
+def crash_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the person-level fact table by crash month and read it back."""
+    persons, units = _distinct(spark, root, "primary_person", "units")
+    facts = reports.crash_fact_table(persons, units, _reports(spark, root))
+    path = new_folder(spark, "crash-facts")
+    reports.write_crash_fact_table(facts, path)
+    return reports.read_crash_fact_table(spark, path)
