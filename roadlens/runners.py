@@ -22,6 +22,7 @@ from roadlens.sources.tables import (
     stage_tables,
     table_path,
 )
+from roadlens.streaming import feeds
 from roadlens.workspace import new_folder
 
 
@@ -310,3 +311,63 @@ def crash_fact_table(spark: SparkSession, root: str) -> DataFrame:
     path = new_folder(spark, "crash-facts")
     reports.write_crash_fact_table(facts, path)
     return reports.read_crash_fact_table(spark, path)
+
+
+def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    schema = read_table(spark, table_path(root, name)).schema
+    return feeds.arriving_files(spark, root, schema, f"{name}.parquet")
+
+
+def stream_units_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the units file into a de-duplicated staged table; returns the staged rows."""
+    work = new_folder(spark, "units-ingest")
+    feeds.run_available(feeds.ingest_units(_stream_of(spark, root, "units"), f"{work}/staged", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/staged")
+
+
+def stream_report_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream report versions into the latest-version table; returns its rows."""
+    work = new_folder(spark, "report-upsert")
+    stream = _stream_of(spark, root, REPORT_TABLE)
+    feeds.run_available(feeds.upsert_reports(spark, stream, f"{work}/table", f"{work}/checkpoint"))
+    return reports.ReportTable(spark, f"{work}/table").read()
+
+
+def stream_hourly_fatal_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Stream fatal report versions into per-hour counts; returns the current counts."""
+    work = new_folder(spark, "hourly-fatal")
+    for query in feeds.hourly_fatal_reports(spark, _stream_of(spark, root, REPORT_TABLE), work):
+        feeds.run_available(query)
+    return feeds.hourly_fatal_result(spark, work)
+
+
+def stream_running_make_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream units into running distinct-row counts per make; returns the current counts."""
+    work = new_folder(spark, "make-counts")
+    query = feeds.running_make_counts(spark, _stream_of(spark, root, "units"), f"{work}/log", f"{work}/checkpoint")
+    feeds.run_available(query)
+    return feeds.UpdateLog(spark, f"{work}/log").current(["veh_make_id"])
+
+
+def stream_fatal_crash_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream report versions into once-per-crash fatal alerts; returns the alerts."""
+    work = new_folder(spark, "fatal-alerts")
+    stream = _stream_of(spark, root, REPORT_TABLE)
+    feeds.run_available(feeds.fatal_crash_alerts(stream, f"{work}/alerts", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/alerts")
+
+
+def stream_dedup_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Stream report versions, forwarding each version once; returns the forwarded rows."""
+    work = new_folder(spark, "dedup-reports")
+    stream = _stream_of(spark, root, REPORT_TABLE)
+    feeds.run_available(feeds.dedup_reports(stream, f"{work}/forwarded", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/forwarded")
+
+
+def stream_daily_report_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Stream report versions into per-day volumes; returns the current volumes."""
+    work = new_folder(spark, "daily-volume")
+    for query in feeds.daily_report_volume(spark, _stream_of(spark, root, REPORT_TABLE), work):
+        feeds.run_available(query)
+    return feeds.daily_volume_result(spark, work)
