@@ -40,7 +40,7 @@ class IncrementalLoader:
         names = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
+            if status.isFile() and not name.startswith(("_", ".")):
                 names.append(status.getPath().toString())
         return sorted(names)
 
