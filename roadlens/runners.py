@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import analyses, batch, profiles, quality, reports
+from roadlens.plans import analyses, batch, graph, models, profiles, quality, reports, sketches
 from roadlens.schemas import EXTRACT_TABLES, REPORT_TABLE
 from roadlens.sources.sinks import read_written, write_table
 from roadlens.sources.tables import (
@@ -23,7 +23,7 @@ from roadlens.sources.tables import (
     table_path,
 )
 from roadlens.streaming import feeds
-from roadlens.workspace import new_folder
+from roadlens.workspace import new_folder, shared_root
 
 
 def _distinct(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -371,3 +371,43 @@ def stream_daily_report_volume(spark: SparkSession, root: str) -> DataFrame:
     for query in feeds.daily_report_volume(spark, _stream_of(spark, root, REPORT_TABLE), work):
         feeds.run_available(query)
     return feeds.daily_volume_result(spark, work)
+
+
+def approx_distinct_vins_by_make(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct valid VINs per make."""
+    return sketches.approx_distinct_vins_by_make(read_table(spark, table_path(root, "units")))
+
+
+def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile age per person type."""
+    (persons,) = _distinct(spark, root, "primary_person")
+    return sketches.approx_age_quantiles(persons)
+
+
+def approx_frequent_zips(spark: SparkSession, root: str) -> DataFrame:
+    """Driver ZIPs with about one percent or more of persons, in one bounded-memory pass."""
+    return sketches.approx_frequent_zips(read_table(spark, table_path(root, "primary_person")))
+
+
+def sample_units_by_body_style(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable ten-percent sample of distinct units in every body style."""
+    (units,) = _distinct(spark, root, "units")
+    return sketches.sample_units_by_body_style(units)
+
+
+def vehicle_linked_crash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes grouped by shared vehicles."""
+    shared_root(spark)
+    return graph.linked_crash_groups(read_table(spark, table_path(root, "units")))
+
+
+def unit_fatality_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the unit fatality score, save it, and score the hold-out units."""
+    (units,) = _distinct(spark, root, "units")
+    return models.unit_fatality_model(units, model_path=new_folder(spark, "fatality-model"))
+
+
+def crash_severity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes clustered into severity profiles."""
+    units, persons = _distinct(spark, root, "units", "primary_person")
+    return models.crash_severity_clusters(units, persons)
