@@ -317,11 +317,22 @@ def crash_fact_table(persons: DataFrame, units: DataFrame, reports: DataFrame) -
     )
 
 
-def write_crash_fact_table(facts: DataFrame, path: str) -> None:
-    """Write facts partitioned by crash month, replacing only the months present in ``facts``."""
+def write_crash_fact_table(
+    facts: DataFrame, path: str, tasks_per_month: int = 16, max_rows_per_file: int = 5_000_000
+) -> None:
+    """Write facts partitioned by crash month, replacing only the months present in ``facts``.
+
+    Rows are shuffled by (month, hash of crash id modulo ``tasks_per_month``):
+    each month's files come from at most that many tasks, so a busy month is
+    written in parallel and a quiet one does not leave a file per input task.
+    ``max_rows_per_file`` caps file size within a task.
+    """
+    spread = F.pmod(F.xxhash64("crash_id"), F.lit(tasks_per_month))
     (
-        facts.write.mode("overwrite")
+        facts.repartition(F.col("crash_month"), spread)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", str(max_rows_per_file))
         .partitionBy("crash_month")
         .parquet(path)
     )
