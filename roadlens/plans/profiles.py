@@ -144,7 +144,7 @@ def fatality_rate_by_make(units: DataFrame) -> DataFrame:
 
 
 FATALITY_RATE_BY_MAKE_SQL = f"""
-SELECT veh_make_id, count(*) AS units, count_if({_int_sql('death_cnt')} >= 1) AS fatal_units,
+SELECT veh_make_id, count(*) AS units, CAST(count_if({_int_sql('death_cnt')} >= 1) AS BIGINT) AS fatal_units,
   CAST(count_if({_int_sql('death_cnt')} >= 1) AS DOUBLE) / count(*) AS fatal_share
 FROM (SELECT DISTINCT * FROM units)
 WHERE {_int_sql('death_cnt')} IS NOT NULL
@@ -162,7 +162,7 @@ def airbag_outcome_rates(persons: DataFrame) -> DataFrame:
 
 
 AIRBAG_OUTCOME_RATES_SQL = f"""
-SELECT prsn_airbag_id, prsn_type_id, count(*) AS persons, count_if({_int_sql('death_cnt')} >= 1) AS dead,
+SELECT prsn_airbag_id, prsn_type_id, count(*) AS persons, CAST(count_if({_int_sql('death_cnt')} >= 1) AS BIGINT) AS dead,
   CAST(count_if({_int_sql('death_cnt')} >= 1) AS DOUBLE) / count(*) AS death_rate
 FROM (SELECT DISTINCT * FROM primary_person)
 GROUP BY prsn_airbag_id, prsn_type_id
@@ -220,7 +220,7 @@ cited AS (
   UNION SELECT rid, contrib_factr_2_id, death_cnt FROM u
   UNION SELECT rid, contrib_factr_p1_id, death_cnt FROM u
 )
-SELECT factor, count(*) AS units, count_if({_int_sql('death_cnt')} >= 1) AS fatal_units
+SELECT factor, count(*) AS units, CAST(count_if({_int_sql('death_cnt')} >= 1) AS BIGINT) AS fatal_units
 FROM cited WHERE factor IS NOT NULL AND factor NOT IN ('NA', 'NONE')
 GROUP BY factor
 """

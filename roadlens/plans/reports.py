@@ -158,7 +158,7 @@ deaths AS (
   SELECT crash_id, sum(coalesce(TRY_CAST(NULLIF(regexp_extract(death_cnt, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS BIGINT), 0)) AS d
   FROM (SELECT DISTINCT * FROM primary_person) GROUP BY crash_id
 )
-SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS crashes, count_if(fatal) AS fatal_crashes,
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS crashes, CAST(count_if(fatal) AS BIGINT) AS fatal_crashes,
   CAST(coalesce(sum(CASE WHEN fatal THEN d END), 0) AS BIGINT) AS deaths
 FROM dated LEFT JOIN deaths USING (crash_id)
 WHERE day IS NOT NULL
@@ -233,7 +233,7 @@ def crash_hour_profile(reports: DataFrame) -> DataFrame:
 CRASH_HOUR_PROFILE_SQL = f"""
 WITH {_LATEST_DATED_SQL}
 SELECT CAST(isodow(day) AS INTEGER) AS day_of_week, CAST(hour AS INTEGER) AS hour, count(*) AS crashes,
-  count_if(fatal) AS fatal_crashes
+  CAST(count_if(fatal) AS BIGINT) AS fatal_crashes
 FROM dated WHERE day IS NOT NULL AND hour IS NOT NULL
 GROUP BY 1, 2
 """

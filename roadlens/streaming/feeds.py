@@ -250,7 +250,7 @@ WITH v AS (
     DATE '1970-01-01' + CAST(epoch_us(reported_at) // 86400000000 AS INTEGER) AS day
   FROM crash_reports
 )
-SELECT day, count(*) AS versions, count(DISTINCT crash_id) AS crashes, count_if(report_version > 1) AS amendments
+SELECT day, count(*) AS versions, count(DISTINCT crash_id) AS crashes, CAST(count_if(report_version > 1) AS BIGINT) AS amendments
 FROM v GROUP BY day
 """
 
