@@ -63,3 +63,22 @@ def linked_crash_groups(units: DataFrame, max_rounds: int = 100) -> DataFrame:
         raise RuntimeError(f"crash groups did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("crash_id", F.col("label").alias("group_id"), "group_size")
+
+
+# Reference SQL: reachability over shared-VIN links (quadratic in group size, for checking only).
+VEHICLE_LINKED_CRASH_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT vin, crash_id FROM units
+  WHERE regexp_full_match(vin, '[0-9A-HJ-NPR-Z]{17}') AND crash_id <> '00000000'
+), shared AS (
+  SELECT vin FROM links GROUP BY vin HAVING count(*) >= 2
+), edges AS (
+  SELECT DISTINCT a.crash_id AS src, b.crash_id AS dst
+  FROM links a JOIN links b ON a.vin = b.vin WHERE a.vin IN (SELECT vin FROM shared)
+), reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src
+)
+SELECT src AS crash_id, min(dst) AS group_id, count(*) AS group_size FROM reach GROUP BY src
+"""

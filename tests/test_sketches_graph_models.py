@@ -125,6 +125,7 @@ def test_crash_groups_match_union_find(spark, folder):
         "AND crash_id <> '00000000'"
     ).fetchall()
     assert got == _union_find_groups(pairs)
+    assert got == {c: (g, n) for c, g, n in duck_for(root).execute(graph.VEHICLE_LINKED_CRASH_GROUPS_SQL).fetchall()}
 
 
 def test_chain_of_crashes_collapses_to_one_group(spark):
