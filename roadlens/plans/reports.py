@@ -40,17 +40,22 @@ WHERE r = 1
 class ReportTable:
     """A persistent table holding the latest version of every crash report.
 
-    Stored as numbered Parquet snapshots under one folder.  A merge writes the
-    next snapshot from the current one and the incoming batch; Spark's commit
-    marker (``_SUCCESS``) makes a snapshot visible only once fully written, so
-    a failed merge leaves the table as it was.  A stored row is replaced only
-    by a higher version, so merging the same batch again, or batches in any
-    order, gives the same rows.
+    Stored as numbered runs of Parquet under one folder.  A merge writes only
+    the incoming batch, reduced to its highest version per crash, as a new
+    run, so its cost follows the batch, not the table.  Reading resolves the
+    highest version per crash across the live runs (one aggregate with a
+    map-side partial step).  Every ``compact_every`` merges the live runs are
+    folded into one full run, which later reads start from.  A run counts
+    only once Spark's commit marker (``_SUCCESS``) is there, so an interrupted
+    merge leaves the table as it was.  A row is only ever superseded by a
+    higher version, so merging a batch again, or batches in any order, gives
+    the same rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -58,47 +63,55 @@ class ReportTable:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hadoop_path.getFileSystem(conf), jvm
 
-    def _snapshots(self) -> list[int]:
+    def _runs(self) -> list[tuple[int, str]]:
+        """Committed runs as (sequence number, kind), oldest first."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("snapshot=") and fs.exists(
+            parts = status.getPath().getName().split("-")
+            if len(parts) == 3 and parts[0] == "run" and fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             ):
-                found.append(int(name.split("=", 1)[1]))
+                found.append((int(parts[1]), parts[2]))
         return sorted(found)
 
+    def _live(self) -> list[tuple[int, str]]:
+        runs = self._runs()
+        fulls = [i for i, (_, kind) in enumerate(runs) if kind == "full"]
+        return runs[fulls[-1]:] if fulls else runs
+
+    def _folder(self, seq: int, kind: str) -> str:
+        return f"{self.path}/run-{seq:010d}-{kind}"
+
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first merge."""
-        snapshots = self._snapshots()
-        if not snapshots:
+        live = self._live()
+        if not live:
             return None
-        return self.spark.read.parquet(f"{self.path}/snapshot={snapshots[-1]:010d}")
+        if len(live) == 1 and live[0][1] == "full":
+            return self.spark.read.parquet(self._folder(*live[0]))
+        return latest_reports(self.spark.read.parquet(*[self._folder(*run) for run in live]))
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge a batch of report versions and return the new current rows.
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        runs = self._runs()
+        seq = runs[-1][0] + 1 if runs else 1
+        rows.write.mode("overwrite").parquet(self._folder(seq, kind))
 
-        Only crashes present in the batch can change: the rest of the current
-        snapshot is carried over by an anti join, and the touched crashes are
-        resolved by the highest version.
-        """
-        incoming = batch.select(*REPORT_COLUMNS)
+    def compact(self) -> None:
+        """Fold the live runs into one full run."""
         current = self.read()
-        if current is None:
-            merged = latest_reports(incoming)
-        else:
-            touched = incoming.select("crash_id").distinct()
-            kept = current.join(touched, "crash_id", "left_anti")
-            contested = current.join(touched, "crash_id", "left_semi").unionByName(incoming)
-            merged = kept.unionByName(latest_reports(contested))
-        snapshots = self._snapshots()
-        target = f"{self.path}/snapshot={(snapshots[-1] + 1 if snapshots else 1):010d}"
-        merged.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        if current is not None:
+            self._write(current, "full")
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Merge a batch of report versions and return the current rows (lazily)."""
+        self._write(latest_reports(batch.select(*REPORT_COLUMNS)), "delta")
+        if len(self._live()) > self.compact_every:
+            self.compact()
+        return self.read()
 
 
 def upsert_crash_reports(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:

@@ -38,3 +38,13 @@ def test_merge_in_any_split_and_order_is_idempotent(spark, scratch_dir):
     before = sorted(map(tuple, table.read().collect()))
     table.merge(parts[1])
     assert sorted(map(tuple, table.read().collect())) == before
+
+
+def test_compaction_keeps_the_latest_versions(spark, scratch_dir):
+    root = data_root() / "odd"
+    feed = read_table(spark, table_path(str(root), "crash_reports"))
+    table = reports.ReportTable(spark, f"{scratch_dir}/latest", compact_every=2)
+    for part in feed.randomSplit([1.0] * 5, seed=11):
+        table.merge(part)
+    assert any(kind == "full" for _, kind in table._runs())
+    assert_same_rows(table.read().select(*feed.columns), reports.LATEST_REPORTS_SQL, root)
