@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import valid_vin
+from roadlens.workspace import shared_root
 
 
 def approx_distinct_vins_by_make(units: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -95,10 +96,16 @@ def frequent_values(df: DataFrame, column: str, share: float = 0.01, counters: i
     which undercounts any value by at most the task's rows / (counters + 1);
     the summaries are summed across tasks, so an estimate is low by at most
     N / (counters + 1) in total.  Values whose estimate reaches ``share`` of N
-    are reported with that estimate.
+    are reported with that estimate.  Runs one Spark job over the data when
+    called (to checkpoint the summaries); the result reads only the summaries.
     """
-    summaries = df.select(F.col(column).cast("string").alias("value")).mapInPandas(
-        _summarise(counters), "value string, estimate long, rows long"
+    shared_root(df.sparkSession)
+    # The summaries are small (at most counters + 1 rows per task); checkpointing
+    # them lets the total and the merge both read one pass over the data.
+    summaries = (
+        df.select(F.col(column).cast("string").alias("value"))
+        .mapInPandas(_summarise(counters), "value string, estimate long, rows long")
+        .checkpoint()
     )
     total = summaries.agg(F.sum("rows")).scalar()
     merged = summaries.filter(F.col("value").isNotNull()).groupBy("value").agg(
