@@ -501,3 +501,32 @@ WHERE EXISTS (
     AND p.drvr_lic_type_id IN ('DRIVER LICENSE', 'COMMERCIAL DRIVER LIC.', 'OCCUPATIONAL')
 )
 """
+
+
+def helmet_outcomes_for_riders(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Deaths among motorcycle riders by helmet use.
+
+    A rider is a distinct person matched to their own unit (same crash and
+    unit number) whose body style contains ``MOTORCYCLE``; a person counts
+    once however many distinct rows the unit has.  ``dead`` counts riders
+    whose ``death_cnt`` is an integer of at least 1.
+    """
+    motorcycles = (
+        units.filter(F.col("veh_body_styl_id").contains("MOTORCYCLE")).select("crash_id", "unit_nbr").distinct()
+    )
+    riders = persons.join(motorcycles, ["crash_id", "unit_nbr"], "left_semi")
+    return (
+        riders.groupBy("prsn_helmet_id")
+        .agg(F.count(F.lit(1)).alias("riders"), _ones(int_text("death_cnt") >= 1).alias("dead"))
+        .withColumn("death_rate", F.col("dead") / F.col("riders"))
+    )
+
+
+HELMET_OUTCOMES_FOR_RIDERS_SQL = f"""
+SELECT prsn_helmet_id, count(*) AS riders, CAST(count_if({_int_sql('death_cnt')} >= 1) AS BIGINT) AS dead,
+  CAST(count_if({_int_sql('death_cnt')} >= 1) AS DOUBLE) / count(*) AS death_rate
+FROM (SELECT DISTINCT * FROM primary_person) p
+WHERE EXISTS (SELECT 1 FROM units u WHERE u.crash_id = p.crash_id AND u.unit_nbr = p.unit_nbr
+              AND strpos(u.veh_body_styl_id, 'MOTORCYCLE') > 0)
+GROUP BY prsn_helmet_id
+"""

@@ -388,3 +388,29 @@ FROM (SELECT DISTINCT * FROM primary_person) p
 LEFT JOIN own ON p.crash_id = own.crash_id AND p.unit_nbr = own.unit_nbr
 LEFT JOIN latest ON p.crash_id = latest.crash_id
 """
+
+
+def county_severity_profile(reports: DataFrame) -> DataFrame:
+    """Crashes and fatal crashes per reporting county, from each crash's latest report.
+
+    ``rpt_cnty_id`` is taken as stored (``'NA'`` and NULL are counties like
+    any other); ``fatal_share`` is fatal crashes over crashes.
+    """
+    latest = latest_reports(reports)
+    return (
+        latest.groupBy("rpt_cnty_id")
+        .agg(
+            F.count(F.lit(1)).alias("crashes"),
+            F.count(F.when(F.col("crash_sev_id") == "KILLED", F.lit(1))).alias("fatal_crashes"),
+        )
+        .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes"))
+    )
+
+
+COUNTY_SEVERITY_PROFILE_SQL = """
+SELECT rpt_cnty_id, count(*) AS crashes, CAST(count_if(crash_sev_id = 'KILLED') AS BIGINT) AS fatal_crashes,
+  CAST(count_if(crash_sev_id = 'KILLED') AS DOUBLE) / count(*) AS fatal_share
+FROM (SELECT *, row_number() OVER (PARTITION BY crash_id ORDER BY report_version DESC) AS r FROM crash_reports)
+WHERE r = 1
+GROUP BY rpt_cnty_id
+"""

@@ -411,3 +411,14 @@ def crash_severity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Crashes clustered into severity profiles."""
     units, persons = _distinct(spark, root, "units", "primary_person")
     return models.crash_severity_clusters(units, persons)
+
+
+def helmet_outcomes_for_riders(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths among motorcycle riders by helmet use."""
+    persons, units = _distinct(spark, root, "primary_person", "units")
+    return profiles.helmet_outcomes_for_riders(persons, units)
+
+
+def county_severity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes and fatal crashes per reporting county."""
+    return reports.county_severity_profile(_reports(spark, root))

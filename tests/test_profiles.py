@@ -9,6 +9,7 @@ from roadlens import runners
 from roadlens.plans import profiles
 
 CASES = [
+    ("helmet_outcomes_for_riders", profiles.HELMET_OUTCOMES_FOR_RIDERS_SQL),
     ("crash_summary", profiles.CRASH_SUMMARY_SQL),
     ("speeding_offences_by_state", profiles.SPEEDING_OFFENCES_BY_STATE_SQL),
     ("fatality_rate_by_make", profiles.FATALITY_RATE_BY_MAKE_SQL),

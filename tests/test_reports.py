@@ -11,6 +11,7 @@ from roadlens.sources.tables import read_table, table_path
 
 CASES = [
     ("upsert_crash_reports", reports.LATEST_REPORTS_SQL),
+    ("county_severity_profile", reports.COUNTY_SEVERITY_PROFILE_SQL),
     ("monthly_crash_trend", reports.MONTHLY_CRASH_TREND_SQL),
     ("report_delay_stats", reports.REPORT_DELAY_STATS_SQL),
     ("crash_hour_profile", reports.CRASH_HOUR_PROFILE_SQL),
