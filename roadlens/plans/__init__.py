@@ -1,0 +1 @@
+"""Queries over the extract and the report feed, as functions of DataFrames."""
