@@ -7,7 +7,6 @@ from roadlens.operators.ranking import (
     ranking_order,
     top_k,
     top_n_per_group,
-    with_rank,
 )
 from roadlens.operators.strings import ordered_join
 
@@ -19,5 +18,4 @@ __all__ = [
     "ranking_order",
     "top_k",
     "top_n_per_group",
-    "with_rank",
 ]

@@ -36,15 +36,6 @@ def rank_slice(
     return df.orderBy(*ranking_order(measure, keys)).offset(first - 1).limit(last - first + 1)
 
 
-def with_rank(df: DataFrame, measure: str, keys: str | Sequence[str], name: str = "rank") -> DataFrame:
-    """Number the rows of a small, already limited result in rank order.
-
-    Only for results bounded by a top-k: the window has no partition key, so
-    it runs in one task.
-    """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*ranking_order(measure, keys))))
-
-
 def top_n_per_group(
     df: DataFrame,
     group: str | Sequence[str],
