@@ -1,5 +1,6 @@
 """Command line: run the batch, or one query and write its result.
 
+    python -m roadlens stage --tables /data/extract --out /data/staged
     python -m roadlens batch --tables /data/extract --out /data/results [--format csv]
     python -m roadlens query top_alcohol_zips --tables /data/extract --out /data/zips [--format parquet]
     python -m roadlens list
@@ -18,8 +19,9 @@ from pyspark.sql import SparkSession
 
 from roadlens import runners, steps
 from roadlens.plans import batch
+from roadlens.plans.quality import load_summary
 from roadlens.sources.sinks import write_table
-from roadlens.sources.tables import read_extract
+from roadlens.sources.tables import distinct_rows, read_extract, stage_tables
 
 
 def available_queries() -> dict:
@@ -46,6 +48,10 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("--tables", required=True)
     one.add_argument("--out", required=True)
     one.add_argument("--format", default="csv")
+    stage = commands.add_parser("stage", help="check and de-duplicate the six tables once, for later queries")
+    stage.add_argument("--tables", required=True)
+    stage.add_argument("--input-format", default="parquet")
+    stage.add_argument("--out", required=True, help="folder for <table>.parquet; point queries' --tables here")
     commands.add_parser("list", help="list the query names")
     args = parser.parse_args(argv)
 
@@ -53,7 +59,11 @@ def main(argv: list[str] | None = None) -> None:
         print("\n".join(sorted(available_queries())))
         return
     spark = SparkSession.builder.appName(f"roadlens-{args.command}").getOrCreate()
-    if args.command == "batch":
+    if args.command == "stage":
+        raw = read_extract(spark, args.tables, fmt=args.input_format)
+        staged = stage_tables(spark, {name: distinct_rows(df) for name, df in raw.items()}, args.out)
+        load_summary(raw, staged).show(truncate=False)
+    elif args.command == "batch":
         tables = read_extract(spark, args.tables, fmt=args.input_format)
         batch.crash_batch_run(spark, tables, args.out, fmt=args.format).show(truncate=False)
     else:

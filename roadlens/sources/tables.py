@@ -77,6 +77,23 @@ def read_extract(
     return tables
 
 
+# Marker file written into a staged table's folder: its rows are already distinct.
+DISTINCT_MARKER = "_DISTINCT_ROWS"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def is_marked_distinct(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a staged table whose rows are known to be distinct."""
+    fs, folder = _hadoop_path(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, DISTINCT_MARKER)
+    return bool(fs.exists(marker))
+
+
 def distinct_extract(
     spark: SparkSession,
     root: str,
@@ -84,20 +101,32 @@ def distinct_extract(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """The named tables reduced to their distinct rows, as every analysis expects."""
-    return {n: distinct_rows(df) for n, df in read_extract(spark, root, names, fmt, options).items()}
+    """The named tables reduced to their distinct rows, as every analysis expects.
+
+    Tables staged by ``stage_tables`` carry a marker and are read as they
+    are; others are de-duplicated here, which costs a shuffle of the table.
+    """
+    tables = read_extract(spark, root, names, fmt, options)
+    return {
+        name: df if is_marked_distinct(spark, table_path(root, name, fmt)) else distinct_rows(df)
+        for name, df in tables.items()
+    }
 
 
 def stage_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as Parquet under ``folder`` and read it back.
+    """Write each de-duplicated table to ``<folder>/<name>.parquet`` and read it back.
 
-    Staging cuts the lineage: later jobs read the de-duplicated rows from
-    shared storage instead of recomputing the de-duplication, and a lost
-    executor costs a re-read rather than a re-shuffle.
+    ``tables`` must already be reduced to distinct rows; each written folder
+    gets a marker so that ``distinct_extract`` over ``folder`` skips the
+    de-duplication.  Staging once lets every later query read the distinct
+    rows from shared storage instead of shuffling the raw table again, and a
+    lost executor costs a re-read rather than a re-shuffle.
     """
     staged = {}
     for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
+        path = table_path(folder, name)
         df.write.mode("overwrite").parquet(path)
+        fs, target = _hadoop_path(spark, path)
+        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, DISTINCT_MARKER), True).close()
         staged[name] = spark.read.parquet(path)
     return staged

@@ -9,11 +9,13 @@ from pathlib import Path
 
 import pytest
 
+from conftest import data_root
+from roadlens import runners
 from roadlens.plans import batch
 from roadlens.sources.csv import read_csv_inferred, read_csv_text
 from roadlens.sources.incremental import IncrementalLoader
 from roadlens.sources.sinks import read_written, write_table
-from roadlens.sources.tables import require_columns
+from roadlens.sources.tables import distinct_rows, read_extract, require_columns, stage_tables
 from roadlens.sources.zipped import read_zipped_csv
 
 HEADER = ["CRASH_ID", "VEH_BODY_STYL_ID", "OWNR_ZIP", "VEH_MAKE_ID"]
@@ -117,3 +119,15 @@ def test_incremental_load_resumes_without_double_loading(spark, scratch_dir):
     assert len(resumed.load(str(arrivals))) == 2
     assert resumed.load(str(arrivals)) == []
     assert sorted(map(tuple, resumed.table().collect()), key=str) == sorted({("1", "A"), ("2", None), ("3", "C")}, key=str)
+
+
+def test_staged_tables_skip_deduplication(spark, scratch_dir):
+    raw_root = str(data_root() / "odd")
+    raw = read_extract(spark, raw_root)
+    stage_tables(spark, {n: distinct_rows(df) for n, df in raw.items()}, f"{scratch_dir}/staged")
+    for name in ("two_wheelers", "top_alcohol_zips", "crash_summary"):
+        direct = getattr(runners, name)(spark, raw_root)
+        staged = getattr(runners, name)(spark, f"{scratch_dir}/staged")
+        assert sorted(map(tuple, direct.collect()), key=str) == sorted(map(tuple, staged.collect()), key=str)
+    plan = runners.two_wheelers(spark, f"{scratch_dir}/staged")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
