@@ -239,7 +239,8 @@ WITH v AS (
   SELECT DISTINCT crash_id, report_version, epoch_us(reported_at) // 3600000000 * 3600000000 AS start_us
   FROM crash_reports WHERE crash_sev_id = 'KILLED'
 )
-SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 3600000000) AS window_end,
+SELECT to_timestamp(CAST(start_us // 1000000 AS DOUBLE)) AS window_start,
+  to_timestamp(CAST((start_us + 3600000000) // 1000000 AS DOUBLE)) AS window_end,
   count(*) AS fatal_versions, count(DISTINCT crash_id) AS fatal_crashes
 FROM v GROUP BY start_us
 """
