@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root
 from roadlens import runners
 from roadlens.plans import batch, quality
+from roadlens.sources.tables import read_extract
 
 CASES = [
     ("crash_batch_run", batch.CRASH_BATCH_RUN_SQL),
@@ -29,3 +31,23 @@ def test_matches_reference_sql(spark, folder, name, sql):
     root = data_root() / folder
     df = getattr(runners, name)(spark, str(root))
     assert_same_rows(df, sql, root)
+
+
+def test_quarantine_holds_every_violation(spark, scratch_dir):
+    raw = read_extract(spark, str(data_root() / "odd"))
+    counts = quality.validate_crash_tables(raw, quarantine=f"{scratch_dir}/q", valid=f"{scratch_dir}/v")
+    expected = {(r.table_name, r.rule): r.violations for r in counts.collect()}
+    for name in raw:
+        held = spark.read.parquet(f"{scratch_dir}/q/{name}")
+        got = {
+            r.rule: r.n
+            for r in held.groupBy("rule")
+            .agg(F.sum(F.coalesce("extra_copies", F.lit(1))).alias("n"))
+            .collect()
+        }
+        for (table, rule), n in expected.items():
+            if table == name:
+                assert got.get(rule, 0) == n, (table, rule)
+        valid = spark.read.parquet(f"{scratch_dir}/v/{name}")
+        assert valid.count() == valid.distinct().count()
+        assert valid.filter(~F.col("crash_id").rlike(r"^[0-9]{1,12}$")).count() == 0
