@@ -6,24 +6,34 @@ appends the rest; only then does it append the files' names to the log.  If
 a run stops between those two writes, the next run reads the same files
 again, and the anti join against the staged rows keeps them from being
 added twice.  Both the staged table and the log live on shared storage.
+
+The staged table is partitioned by a prefix of the crash id.  A load compares
+its new rows only with the staged partitions of the prefixes it brings, so
+the work of a load follows the crash ids it touches rather than the size of
+everything staged so far (arriving files mostly carry recent crashes).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType([T.StructField("file", T.StringType(), False)])
+_PREFIX = "crash_prefix"
 
 
 class IncrementalLoader:
     """Keeps a staged table in step with a folder of arriving files."""
 
-    def __init__(self, spark: SparkSession, staged: str, log: str, fmt: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, staged: str, log: str, fmt: str = "parquet", prefix_length: int = 5
+    ):
         self.spark = spark
         self.staged = staged.rstrip("/")
         self.log = log.rstrip("/")
         self.fmt = fmt
+        self.prefix_length = prefix_length
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -51,8 +61,8 @@ class IncrementalLoader:
         return [r.file for r in self.spark.read.schema(_LOG_SCHEMA).parquet(self.log).collect()]
 
     def table(self) -> DataFrame:
-        """The staged table."""
-        return self.spark.read.parquet(self.staged)
+        """The staged table, in its source columns."""
+        return self.spark.read.parquet(self.staged).drop(_PREFIX)
 
     def load(self, source: str, max_files: int | None = None) -> list[str]:
         """Load files not loaded before, oldest name first; returns the files loaded.
@@ -66,10 +76,17 @@ class IncrementalLoader:
             pending = pending[:max_files]
         if not pending:
             return []
-        incoming = self.spark.read.format(self.fmt).load(pending).distinct()
+        raw = self.spark.read.format(self.fmt).load(pending)
+        columns = raw.columns
+        # A letter in front keeps the partition value text when Spark infers partition types.
+        prefix = F.concat(F.lit("c"), F.coalesce(F.substring("crash_id", 1, self.prefix_length), F.lit("")))
+        incoming = raw.distinct().withColumn(_PREFIX, prefix)
         if self._exists(self.staged):
-            incoming = incoming.subtract(self.table().select(*incoming.columns))
-        incoming.write.mode("append").parquet(self.staged)
+            # The prefixes of one load are few (at most 10 ** prefix_length); reading
+            # only their partitions keeps the comparison to the crashes touched.
+            touched = [r[0] for r in incoming.select(_PREFIX).distinct().collect()]
+            existing = self.spark.read.parquet(self.staged).filter(F.col(_PREFIX).isin(touched))
+            incoming = incoming.subtract(existing.select(*columns, _PREFIX))
+        incoming.write.mode("append").partitionBy(_PREFIX).parquet(self.staged)
         self.spark.createDataFrame([(f,) for f in pending], _LOG_SCHEMA).write.mode("append").parquet(self.log)
         return pending
-

@@ -131,3 +131,16 @@ def test_staged_tables_skip_deduplication(spark, scratch_dir):
         assert sorted(map(tuple, direct.collect()), key=str) == sorted(map(tuple, staged.collect()), key=str)
     plan = runners.two_wheelers(spark, f"{scratch_dir}/staged")._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_incremental_load_keeps_leading_zero_prefixes_apart(spark, scratch_dir):
+    arrivals = Path(scratch_dir) / "arrivals"
+    arrivals.mkdir()
+    batches = [[("00012345", "1"), ("12345000", "1")], [("00012345", "1"), ("00012346", "2")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "crash_id string, unit_nbr string").coalesce(1).write.parquet(f"{scratch_dir}/t{i}")
+        next(Path(f"{scratch_dir}/t{i}").glob("part-*.parquet")).rename(arrivals / f"units_{i:03d}.parquet")
+    loader = IncrementalLoader(spark, f"{scratch_dir}/staged", f"{scratch_dir}/log", prefix_length=3)
+    loader.load(str(arrivals), max_files=1)
+    loader.load(str(arrivals))
+    assert sorted(map(tuple, loader.table().collect())) == [("00012345", "1"), ("00012346", "2"), ("12345000", "1")]
