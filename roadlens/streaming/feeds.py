@@ -1,7 +1,9 @@
 """Structured Streaming jobs over arriving extract files and the crash-report feed.
 
 Every job reads a folder of arriving Parquet files as a stream, keeps its
-progress in a checkpoint folder and writes to a sink that tolerates replays:
+progress in a checkpoint folder and writes to a sink that tolerates replays.
+By default a job processes what has arrived and stops (for scheduled runs);
+pass ``trigger={"processingTime": "1 minute"}`` to keep it running.
 
 * de-duplicating jobs use Spark's stateful ``dropDuplicates`` and the file
   sink, which commits each micro-batch exactly once;
@@ -76,36 +78,51 @@ class UpdateLog:
         return rows.groupBy(*keys).agg(latest).select(*keys, *[f"latest.{c}" for c in values])
 
 
-def _start(stream: DataFrame, checkpoint: str, sink=None, path: str | None = None, mode: str = "append"):
+# Default trigger: process what has arrived, then stop (for scheduled runs).
+DRAIN = {"availableNow": True}
+
+
+def _start(
+    stream: DataFrame,
+    checkpoint: str,
+    sink=None,
+    path: str | None = None,
+    mode: str = "append",
+    trigger: dict | None = None,
+):
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if sink is not None:
         writer = writer.foreachBatch(sink)
     else:
         writer = writer.format("parquet").option("path", path)
-    return writer.trigger(availableNow=True).start()
+    return writer.trigger(**(trigger or DRAIN)).start()
 
 
-def ingest_units(units: DataFrame, staged: str, checkpoint: str) -> StreamingQuery:
+def ingest_units(units: DataFrame, staged: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct units row to ``staged`` once, whenever and however often it arrives."""
-    return _start(units.dropDuplicates(), checkpoint, path=staged)
+    return _start(units.dropDuplicates(), checkpoint, path=staged, trigger=trigger)
 
 
-def dedup_reports(reports: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def dedup_reports(reports: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Forward each (crash_id, report_version) once to an append-only Parquet sink."""
-    return _start(reports.dropDuplicates(["crash_id", "report_version"]), checkpoint, path=sink)
+    return _start(reports.dropDuplicates(["crash_id", "report_version"]), checkpoint, path=sink, trigger=trigger)
 
 
-def upsert_reports(spark: SparkSession, reports: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def upsert_reports(
+    spark: SparkSession, reports: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep the latest version of every crash report in ``target`` as versions arrive."""
     table = ReportTable(spark, target)
-    return _start(reports, checkpoint, sink=lambda batch, _: table.merge(batch))
+    return _start(reports, checkpoint, sink=lambda batch, _: table.merge(batch), trigger=trigger)
 
 
-def running_make_counts(spark: SparkSession, units: DataFrame, log: str, checkpoint: str) -> StreamingQuery:
+def running_make_counts(
+    spark: SparkSession, units: DataFrame, log: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Running count of distinct units rows per make, repeated rows counted once."""
     counts = units.dropDuplicates().groupBy("veh_make_id").agg(F.count(F.lit(1)).alias("units"))
     updates = UpdateLog(spark, log)
-    return _start(counts, checkpoint, sink=updates.append, mode="update")
+    return _start(counts, checkpoint, sink=updates.append, mode="update", trigger=trigger)
 
 
 def _windowed_counts(
@@ -115,23 +132,32 @@ def _windowed_counts(
     measures: dict,
     log: str,
     checkpoint: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     counts = versions.dropDuplicates(["crash_id", "report_version"]).groupBy(bucket).agg(
         *[expr.alias(name) for name, expr in measures.items()]
     )
-    return _start(counts, checkpoint, sink=UpdateLog(spark, log).append, mode="update")
+    return _start(counts, checkpoint, sink=UpdateLog(spark, log).append, mode="update", trigger=trigger)
 
 
 def _distinct_crashes(
-    spark: SparkSession, versions: DataFrame, bucket, name: str, log: str, checkpoint: str
+    spark: SparkSession,
+    versions: DataFrame,
+    bucket,
+    name: str,
+    log: str,
+    checkpoint: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     pairs = versions.select(bucket, "crash_id")
     key = pairs.columns[0]
     counts = pairs.dropDuplicates([key, "crash_id"]).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return _start(counts, checkpoint, sink=UpdateLog(spark, log).append, mode="update")
+    return _start(counts, checkpoint, sink=UpdateLog(spark, log).append, mode="update", trigger=trigger)
 
 
-def hourly_fatal_reports(spark: SparkSession, reports: DataFrame, folder: str) -> list[StreamingQuery]:
+def hourly_fatal_reports(
+    spark: SparkSession, reports: DataFrame, folder: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
     """Fatal report versions and distinct fatal crashes per UTC clock hour of arrival.
 
     Two queries share the source: one counts distinct versions per hour, the
@@ -143,10 +169,11 @@ def hourly_fatal_reports(spark: SparkSession, reports: DataFrame, folder: str) -
     return [
         _windowed_counts(
             spark, fatal, "window_start", {"fatal_versions": F.count(F.lit(1))},
-            f"{folder}/versions", f"{folder}/checkpoints/versions",
+            f"{folder}/versions", f"{folder}/checkpoints/versions", trigger,
         ),
         _distinct_crashes(
-            spark, fatal, "window_start", "fatal_crashes", f"{folder}/crashes", f"{folder}/checkpoints/crashes"
+            spark, fatal, "window_start", "fatal_crashes", f"{folder}/crashes", f"{folder}/checkpoints/crashes",
+            trigger,
         ),
     ]
 
@@ -163,7 +190,9 @@ def hourly_fatal_result(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def daily_report_volume(spark: SparkSession, reports: DataFrame, folder: str) -> list[StreamingQuery]:
+def daily_report_volume(
+    spark: SparkSession, reports: DataFrame, folder: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
     """Versions, distinct crashes and amendments per UTC day of arrival."""
     dated = reports.withColumn("day", utc_day("reported_at"))
     return [
@@ -177,8 +206,11 @@ def daily_report_volume(spark: SparkSession, reports: DataFrame, folder: str) ->
             },
             f"{folder}/versions",
             f"{folder}/checkpoints/versions",
+            trigger,
+        ),
+        _distinct_crashes(
+            spark, dated, "day", "crashes", f"{folder}/crashes", f"{folder}/checkpoints/crashes", trigger
         ),
-        _distinct_crashes(spark, dated, "day", "crashes", f"{folder}/crashes", f"{folder}/checkpoints/crashes"),
     ]
 
 
@@ -209,7 +241,7 @@ def _first_fatal_version(
         yield pd.DataFrame([best], columns=["crash_id", "alert_version", "alert_reported_at"])
 
 
-def fatal_crash_alerts(reports: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def fatal_crash_alerts(reports: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """One alert per crash, the first time a version with severity ``KILLED`` arrives.
 
     Per-crash state remembers that the alert went out, across restarts; the
@@ -222,7 +254,7 @@ def fatal_crash_alerts(reports: DataFrame, sink: str, checkpoint: str) -> Stream
     alerts = killed.groupBy("crash_id").applyInPandasWithState(
         _first_fatal_version, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout
     )
-    return _start(alerts, checkpoint, path=sink)
+    return _start(alerts, checkpoint, path=sink, trigger=trigger)
 
 
 # Reference SQL for the final state of each stream, over the whole tables.

@@ -86,3 +86,23 @@ def test_units_ingest_and_make_counts_survive_a_restart(spark, scratch_dir):
     assert_same_rows(spark.read.parquet(f"{work}/staged"), feeds.STREAM_UNITS_INGEST_SQL, root)
     counts = feeds.UpdateLog(spark, f"{work}/makes").current(["veh_make_id"])
     assert_same_rows(counts, feeds.STREAM_RUNNING_MAKE_COUNTS_SQL, root)
+
+
+def test_continuous_trigger_picks_up_new_files(spark, scratch_dir):
+    work = Path(scratch_dir)
+    files = _split_feed(spark, work, "crash_reports", parts=2)
+    inbox = work / "inbox"
+    schema = read_table(spark, table_path(str(data_root() / "odd"), "crash_reports")).schema
+    _deliver(files[:1], inbox)
+    stream = feeds.arriving_files(spark, str(inbox), schema)
+    query = feeds.dedup_reports(stream, f"{work}/forwarded", f"{work}/ck", trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        first = spark.read.parquet(f"{work}/forwarded").count()
+        _deliver(files[1:], inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    forwarded = spark.read.parquet(f"{work}/forwarded")
+    assert 0 < first < forwarded.count()
+    assert_same_rows(forwarded, feeds.STREAM_DEDUP_REPORTS_SQL, data_root() / "odd")
