@@ -44,9 +44,9 @@ WHERE regexp_full_match(vin, '[0-9A-HJ-NPR-Z]{17}') GROUP BY veh_make_id
 
 
 def _age() -> Column:
-    text = F.col("prsn_age")
-    value = F.trim(text).try_cast("int")
-    return F.when(text.rlike(r"^\s*[0-9]+\s*$") & value.between(0, 110), value)
+    digits = F.regexp_extract(F.col("prsn_age"), r"^\s*([0-9]+)\s*$", 1)
+    value = F.when(digits != "", digits.try_cast("int"))
+    return F.when(value.between(0, 110), value)
 
 
 def approx_age_quantiles(persons: DataFrame, accuracy: int = 10_000) -> DataFrame:
