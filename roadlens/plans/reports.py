@@ -132,9 +132,9 @@ def _latest_dated(reports: DataFrame) -> DataFrame:
 def monthly_crash_trend(reports: DataFrame, persons: DataFrame) -> DataFrame:
     """Crashes, fatal crashes and reported deaths per month of the latest report's crash date.
 
-    ``persons`` are distinct person rows; deaths sum their integer
-    ``death_cnt`` values over fatal crashes.  Crashes without a readable date
-    are left out.
+    ``persons`` are distinct person rows; ``deaths`` sums their integer
+    ``death_cnt`` values over all of the month's crashes, whatever their
+    severity label.  Crashes without a readable date are left out.
     """
     dated = _latest_dated(reports).filter(F.col("day").isNotNull())
     deaths = persons.groupBy("crash_id").agg(F.sum(F.coalesce(int_text("death_cnt"), F.lit(0))).alias("deaths"))
@@ -142,7 +142,7 @@ def monthly_crash_trend(reports: DataFrame, persons: DataFrame) -> DataFrame:
     return joined.groupBy(month_start("day").alias("month")).agg(
         F.count(F.lit(1)).alias("crashes"),
         F.count(F.when(F.col("fatal"), F.lit(1))).alias("fatal_crashes"),
-        F.coalesce(F.sum(F.when(F.col("fatal"), F.col("deaths"))), F.lit(0)).cast("bigint").alias("deaths"),
+        F.coalesce(F.sum("deaths"), F.lit(0)).cast("bigint").alias("deaths"),
     )
 
 
@@ -172,7 +172,7 @@ deaths AS (
   FROM (SELECT DISTINCT * FROM primary_person) GROUP BY crash_id
 )
 SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS crashes, CAST(count_if(fatal) AS BIGINT) AS fatal_crashes,
-  CAST(coalesce(sum(CASE WHEN fatal THEN d END), 0) AS BIGINT) AS deaths
+  CAST(coalesce(sum(d), 0) AS BIGINT) AS deaths
 FROM dated LEFT JOIN deaths USING (crash_id)
 WHERE day IS NOT NULL
 GROUP BY 1
