@@ -279,6 +279,9 @@ def _severe_units_without_property_damage(
         kept = kept.filter(F.col("veh_dmag_scl_1_id").rlike("[5-9]") | F.col("veh_dmag_scl_2_id").rlike("[5-9]"))
     if insurance is not None:
         kept = kept.filter(F.col("fin_resp_type_id").isin(*insurance))
+    # The pairs are the result, so this join is materialised.  Both sides are
+    # filtered first; a crash id holding many units (the placeholder) is split
+    # across tasks by adaptive skew-join handling rather than landing in one.
     return kept.join(notes, "crash_id", "inner").select(*UNITS_COLUMNS, "damaged_property")
 
 
