@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_root
+from roadlens import runners
 from roadlens.plans import analyses, batch, reports
 from roadlens.schemas import CHARGE_COLUMNS, DAMAGE_COLUMNS, PERSON_COLUMNS, UNITS_COLUMNS
 from roadlens.sources.sinks import read_written, write_table
@@ -226,3 +228,13 @@ def test_fact_table_replaces_only_months_present(spark, scratch_dir):
     reports.write_crash_fact_table(facts.filter("crash_id = '2'").replace("KILLED", "NOT INJURED"), path)
     got = {(r.crash_id, r.crash_sev_id) for r in reports.read_crash_fact_table(spark, path).collect()}
     assert got == {("1", "KILLED"), ("2", "NOT INJURED")}
+
+
+def test_filters_reach_the_parquet_scan(spark):
+    plan = runners.two_wheelers(spark, str(data_root() / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "StringContains(veh_body_styl_id,MOTORCYCLE)" in plan
+    zips = runners.top_alcohol_zips(spark, str(data_root() / "sf0.001"))
+    optimized = zips._jdf.queryExecution().optimizedPlan().toString()
+    join_at = optimized.index("Join Inner")
+    below = optimized[join_at:]
+    assert below.count("Aggregate") >= 2
