@@ -530,3 +530,53 @@ WHERE EXISTS (SELECT 1 FROM units u WHERE u.crash_id = p.crash_id AND u.unit_nbr
               AND strpos(u.veh_body_styl_id, 'MOTORCYCLE') > 0)
 GROUP BY prsn_helmet_id
 """
+
+
+def road_user_outcomes(units: DataFrame) -> DataFrame:
+    """Units, units with a death, and deaths per road-user type (``unit_desc_id`` as stored).
+
+    Pedestrians, cyclists and parked cars are units too; this shows how often
+    each kind is involved in a fatal outcome.  Only integer ``death_cnt``
+    values count towards deaths.
+    """
+    deaths = int_text("death_cnt")
+    return units.groupBy("unit_desc_id").agg(
+        F.count(F.lit(1)).alias("units"),
+        _ones(deaths >= 1).alias("fatal_units"),
+        F.sum(F.coalesce(deaths, F.lit(0))).alias("deaths"),
+    )
+
+
+ROAD_USER_OUTCOMES_SQL = f"""
+SELECT unit_desc_id, count(*) AS units, CAST(count_if({_int_sql('death_cnt')} >= 1) AS BIGINT) AS fatal_units,
+  CAST(sum(coalesce({_int_sql('death_cnt')}, 0)) AS BIGINT) AS deaths
+FROM (SELECT DISTINCT * FROM units) GROUP BY unit_desc_id
+"""
+
+
+def age_band_fatality(persons: DataFrame, band_years: int = 10) -> DataFrame:
+    """Persons, deaths and death rate per age band (0-9, 10-19, ...; NULL for unreadable ages).
+
+    An age is ``prsn_age`` when it is plain digits from 0 to 110; the band is
+    its lower bound.
+    """
+    digits = F.regexp_extract("prsn_age", r"^\s*([0-9]+)\s*$", 1)
+    age = F.when(digits != "", digits.try_cast("int"))
+    band = F.when(age.between(0, 110), (F.floor(age / band_years) * band_years).cast("int"))
+    return (
+        persons.groupBy(band.alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("persons"), _ones(int_text("death_cnt") >= 1).alias("dead"))
+        .withColumn("death_rate", F.col("dead") / F.col("persons"))
+    )
+
+
+AGE_BAND_FATALITY_SQL = f"""
+WITH p AS (
+  SELECT *, TRY_CAST(NULLIF(regexp_extract(prsn_age, '^\\s*([0-9]+)\\s*$', 1), '') AS INTEGER) AS age
+  FROM (SELECT DISTINCT * FROM primary_person)
+)
+SELECT CASE WHEN age BETWEEN 0 AND 110 THEN CAST(age // 10 * 10 AS INTEGER) END AS age_band,
+  count(*) AS persons, CAST(count_if({_int_sql('death_cnt')} >= 1) AS BIGINT) AS dead,
+  CAST(count_if({_int_sql('death_cnt')} >= 1) AS DOUBLE) / count(*) AS death_rate
+FROM p GROUP BY 1
+"""

@@ -422,3 +422,15 @@ def helmet_outcomes_for_riders(spark: SparkSession, root: str) -> DataFrame:
 def county_severity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Crashes and fatal crashes per reporting county."""
     return reports.county_severity_profile(_reports(spark, root))
+
+
+def road_user_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Units, fatal units and deaths per road-user type."""
+    (units,) = _distinct(spark, root, "units")
+    return profiles.road_user_outcomes(units)
+
+
+def age_band_fatality(spark: SparkSession, root: str) -> DataFrame:
+    """Persons, deaths and death rate per ten-year age band."""
+    (persons,) = _distinct(spark, root, "primary_person")
+    return profiles.age_band_fatality(persons)

@@ -9,6 +9,8 @@ from roadlens import runners
 from roadlens.plans import profiles
 
 CASES = [
+    ("road_user_outcomes", profiles.ROAD_USER_OUTCOMES_SQL),
+    ("age_band_fatality", profiles.AGE_BAND_FATALITY_SQL),
     ("helmet_outcomes_for_riders", profiles.HELMET_OUTCOMES_FOR_RIDERS_SQL),
     ("crash_summary", profiles.CRASH_SUMMARY_SQL),
     ("speeding_offences_by_state", profiles.SPEEDING_OFFENCES_BY_STATE_SQL),
