@@ -34,30 +34,31 @@ def vehicle_links(units: DataFrame) -> DataFrame:
 
 
 def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """One propagation round; keeps each crash's previous label as ``old``."""
     vin_labels = links.join(labels, "crash_id").groupBy("vin").agg(F.min("label").alias("label"))
     via_vins = links.join(vin_labels, "vin").groupBy("crash_id").agg(F.min("label").alias("hop"))
-    hopped = labels.join(via_vins, "crash_id").select("crash_id", F.least("label", "hop").alias("label"))
+    hopped = labels.join(via_vins, "crash_id").select(
+        "crash_id", F.col("label").alias("old"), F.least("label", "hop").alias("label")
+    )
     jumps = hopped.select(F.col("crash_id").alias("target"), F.col("label").alias("jump"))
     return hopped.join(jumps, hopped["label"] == jumps["target"], "left").select(
-        "crash_id", F.least("label", F.coalesce("jump", "label")).alias("label")
+        "crash_id", "old", F.least("label", F.coalesce("jump", "label")).alias("label")
     )
 
 
 def linked_crash_groups(units: DataFrame, max_rounds: int = 100) -> DataFrame:
     """One row per crash sharing a valid VIN with another: its group's smallest crash id and size.
 
-    Runs Spark jobs while iterating (one count per round to detect
-    convergence); the returned DataFrame reads the checkpointed labels.
+    Runs Spark jobs while iterating: each round is checkpointed, and a check
+    on the checkpointed labels (did any label drop?) decides whether to go
+    on.  The returned DataFrame reads the final checkpointed labels.
     """
     links = vehicle_links(units).checkpoint()
     labels = links.select("crash_id").distinct().withColumn("label", F.col("crash_id")).checkpoint()
     for _ in range(max_rounds):
         updated = _round(links, labels).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "crash_id").filter(
-            F.col("label") < F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
+        labels = updated.select("crash_id", "label")
+        if updated.filter(F.col("label") < F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError(f"crash groups did not settle within {max_rounds} rounds")
