@@ -13,15 +13,21 @@ Spark driver.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import valid_vin
 from roadlens.workspace import shared_root
 
+# Functions of this module run on executors (pandas batches); shipping them by
+# value means executors need pandas, not an installed copy of this package.
+register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_vins_by_make(units: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct valid VINs per make (NULL a group); makes without a valid VIN are absent.

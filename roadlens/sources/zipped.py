@@ -16,14 +16,20 @@ import csv
 import fnmatch
 import io
 import posixpath
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import functions as F
 
+# Functions of this module run on executors (pandas batches); shipping them by
+# value means executors need pandas, not an installed copy of this package.
+register_pickle_by_value(sys.modules[__name__])
+
 _BATCH_ROWS = 10_000
 
 

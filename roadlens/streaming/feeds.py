@@ -21,9 +21,11 @@ local disk and in checkpoints rather than on the JVM heap.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +35,10 @@ from pyspark.sql.types import StructType
 from roadlens.functions import utc_day, utc_hour_start
 from roadlens.plans.reports import ReportTable
 
+# Functions of this module run on executors (pandas batches); shipping them by
+# value means executors need pandas, not an installed copy of this package.
+register_pickle_by_value(sys.modules[__name__])
+
 
 def arriving_files(
     spark: SparkSession,

@@ -144,3 +144,23 @@ def test_incremental_load_keeps_leading_zero_prefixes_apart(spark, scratch_dir):
     loader.load(str(arrivals), max_files=1)
     loader.load(str(arrivals))
     assert sorted(map(tuple, loader.table().collect())) == [("00012345", "1"), ("00012346", "2"), ("12345000", "1")]
+
+
+def test_executor_side_code_needs_no_installed_package(scratch_dir):
+    import os
+    import subprocess
+    import sys
+
+    repo = str(Path(__file__).resolve().parents[1])
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "from roadlens import runners\n"
+        "print('zips', runners.approx_frequent_zips(spark, %r).count())\n"
+    ) % (repo, str(data_root() / "sf0.001"))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, "-c", script], cwd=scratch_dir, env=env, capture_output=True, text=True, timeout=600
+    )
+    assert "zips " in done.stdout, done.stderr[-2000:]
