@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.schemas import EXTRACT_TABLES, REQUIRED_COLUMNS
+from roadlens.sources.sinks import CSV_READ_OPTIONS
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -33,11 +34,12 @@ def read_table(
     """Read one table in any Spark format, with lower-case column names.
 
     CSV is read with a header row and every column as text (no inference),
-    so codes such as ``07001`` keep their leading zeros.
+    so codes such as ``07001`` keep their leading zeros; quoted fields may
+    hold commas, doubled quotes and line breaks.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "false")
+        reader = reader.options(**CSV_READ_OPTIONS)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return lower_case_columns(reader.load(path))

@@ -164,3 +164,22 @@ def test_executor_side_code_needs_no_installed_package(scratch_dir):
         [sys.executable, "-c", script], cwd=scratch_dir, env=env, capture_output=True, text=True, timeout=600
     )
     assert "zips " in done.stdout, done.stderr[-2000:]
+
+
+def test_extract_tables_read_from_csv_files(spark, scratch_dir):
+    root = Path(scratch_dir)
+    (root / "units.csv").mkdir()
+    header = ["CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "TOT_INJRY_CNT", "DEATH_CNT"]
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator="\n")
+    writer.writerow(header)
+    # Made-up rows: a quoted comma, doubled quotes, a line break and an empty field.
+    writer.writerow(["1", "1", 'SAID "FORD"', "PASSENGER CAR, 4-DOOR", "", "0"])
+    writer.writerow(["1", "2", "NA", "LINE\nBREAK", "1", "1"])
+    (root / "units.csv" / "part-0.csv").write_text(out.getvalue())
+    units = read_extract(spark, str(root), ("units",), fmt="csv")["units"]
+    assert units.columns == [h.lower() for h in header]
+    assert {tuple(r) for r in units.collect()} == {
+        ("1", "1", 'SAID "FORD"', "PASSENGER CAR, 4-DOOR", None, "0"),
+        ("1", "2", "NA", "LINE\nBREAK", "1", "1"),
+    }
