@@ -12,7 +12,7 @@ from roadlens import runners
 from roadlens.plans import analyses, batch, reports
 from roadlens.schemas import CHARGE_COLUMNS, DAMAGE_COLUMNS, PERSON_COLUMNS, UNITS_COLUMNS
 from roadlens.sources.sinks import read_written, write_table
-from roadlens.sources.tables import distinct_rows
+from roadlens.sources.tables import distinct_rows, read_extract
 
 
 def _table(spark, columns, rows):
@@ -238,3 +238,20 @@ def test_filters_reach_the_parquet_scan(spark):
     join_at = optimized.index("Join Inner")
     below = optimized[join_at:]
     assert below.count("Aggregate") >= 2
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_duplicated_or_repartitioned_input_changes_nothing(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        raw = read_extract(spark, str(data_root() / "odd"), ("units", "primary_person", "charges", "damages"))
+        plain = {n: distinct_rows(df) for n, df in raw.items()}
+        doubled = {n: distinct_rows(df.unionByName(df).repartition(3)) for n, df in raw.items()}
+        first, second = batch.ten_analyses(plain), batch.ten_analyses(doubled)
+        for name in first:
+            a = sorted(map(tuple, first[name].collect()), key=str)
+            b = sorted(map(tuple, second[name].collect()), key=str)
+            assert a == b, name
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
