@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,7 @@ def crash_batch_run(
     fmt: str = "csv",
     staging: str | None = None,
     paths: Mapping[str, str] | None = None,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Load, de-duplicate once, run the ten analyses and write each to its own folder.
 
@@ -75,8 +77,9 @@ def crash_batch_run(
     ``staging`` (default ``<output_root>/_staged``); all ten analyses then read
     the staged copies, so the de-duplication shuffles run once.  Every
     analysis replaces its folder's previous output; CSV output gets a header,
-    also when empty.  Returns ``(analysis, rows_written)``, counted from what
-    was written.
+    also when empty.  Up to ``concurrent_writes`` outputs are written at
+    once.  Returns ``(analysis, rows_written)``, counted from what was
+    written.
     """
     targets = output_paths(output_root, paths)
     checked = {name: require_columns(name, df) for name, df in tables.items()}
@@ -86,9 +89,12 @@ def crash_batch_run(
         staging or f"{output_root.rstrip('/')}/_staged",
     )
     results = ten_analyses(staged)
+    # The ten writes are independent jobs; submitting them from a few threads
+    # lets small top-k jobs run beside the large ones instead of queueing.
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        list(pool.map(lambda name: write_table(results[name], targets[name], fmt), results))
     counts = []
-    for name, df in results.items():
-        write_table(df, targets[name], fmt)
+    for name in results:
         written = read_written(spark, targets[name], fmt)
         counts.append(written.agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("analysis"), "rows_written"
