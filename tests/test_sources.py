@@ -183,3 +183,12 @@ def test_extract_tables_read_from_csv_files(spark, scratch_dir):
         ("1", "1", 'SAID "FORD"', "PASSENGER CAR, 4-DOOR", None, "0"),
         ("1", "2", "NA", "LINE\nBREAK", "1", "1"),
     }
+
+
+def test_csv_round_trip_keeps_quotes_breaks_and_padding(spark, scratch_dir):
+    # Made-up values exercising the CSV dialect.
+    rows = [("1", 'he said "stop"', " padded "), ("2", "two\nlines", None), ("3", "a,b;c", "")]
+    df = spark.createDataFrame(rows, "k string, v string, w string")
+    write_table(df, f"{scratch_dir}/rt", "csv")
+    back = {tuple(r) for r in read_written(spark, f"{scratch_dir}/rt", "csv").collect()}
+    assert back == {("1", 'he said "stop"', " padded "), ("2", "two\nlines", None), ("3", "a,b;c", None)}
