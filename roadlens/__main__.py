@@ -3,6 +3,7 @@
     python -m roadlens stage --tables /data/extract --out /data/staged
     python -m roadlens batch --tables /data/extract --out /data/results [--format csv]
     python -m roadlens query top_alcohol_zips --tables /data/extract --out /data/zips [--format parquet]
+    python -m roadlens explain top_speeding_makes --tables /data/staged
     python -m roadlens list
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -52,6 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     stage.add_argument("--tables", required=True)
     stage.add_argument("--input-format", default="parquet")
     stage.add_argument("--out", required=True, help="folder for <table>.parquet; point queries' --tables here")
+    plan = commands.add_parser("explain", help="print a query's formatted physical plan without running it")
+    plan.add_argument("name")
+    plan.add_argument("--tables", required=True)
     commands.add_parser("list", help="list the query names")
     args = parser.parse_args(argv)
 
@@ -70,7 +74,11 @@ def main(argv: list[str] | None = None) -> None:
         queries = available_queries()
         if args.name not in queries:
             parser.error(f"unknown query {args.name!r}; see 'roadlens list'")
-        write_table(queries[args.name](spark, args.tables), args.out, args.format)
+        result = queries[args.name](spark, args.tables)
+        if args.command == "explain":
+            result.explain("formatted")
+        else:
+            write_table(result, args.out, args.format)
 
 
 if __name__ == "__main__":

@@ -22,3 +22,9 @@ def test_stage_then_query_and_batch(spark, scratch_dir):
     assert zips.columns == ["drvr_zip", "count"] and zips.count() == 5
     main(["batch", "--tables", f"{scratch_dir}/staged", "--out", f"{scratch_dir}/batch", "--format", "parquet"])
     assert read_written(spark, f"{scratch_dir}/batch/two_wheelers", "parquet").count() > 0
+
+
+def test_explain_prints_the_plan(spark, capsys):
+    main(["explain", "top_alcohol_zips", "--tables", str(data_root() / "sf0.001")])
+    out = capsys.readouterr().out
+    assert "TakeOrderedAndProject" in out and "PushedFilters" in out
