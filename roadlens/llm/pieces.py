@@ -1,0 +1,93 @@
+"""Tokenising large amounts of text by encoding each distinct word once.
+
+Byte-pair merges cost microseconds a word, and most words of a corpus are
+repeats.  A text is cut where its tokenizer never joins characters: before
+white space that follows a visible character, and after a letter that
+punctuation or a digit follows.  Each part is encoded alone by the
+``tokenizers`` library and remembered, so the ids equal those of the whole text.
+
+Characters outside ASCII and the Latin letters, runs of several blanks and the
+tokenizer's special strings could be joined across such cuts; texts holding
+them are encoded whole.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+import sys
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark import Broadcast
+from pyspark.cloudpickle import register_pickle_by_value
+from pyspark.sql import SparkSession
+
+register_pickle_by_value(sys.modules[__name__])
+
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+UNUSUAL = re.compile(rf"[^ -~\n{LETTERS}]")
+PART = re.compile(rf"[ \n]?(?:[^ \n{LETTERS}]*[{LETTERS}]+|[^ \n{LETTERS}]+)|[ \n]")
+BLANKS = ("  ", " \n", "\n ", "\n\n")
+REMEMBERED = 1_000_000  # words a worker process remembers; beyond that it starts afresh
+
+
+def load(path: str):
+    """The tokenizer of a ``tokenizers`` JSON file, without padding or truncation."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+def shared(spark: SparkSession, tokenizer, known: dict[str, Any] | None = None) -> Broadcast:
+    """The tokenizer and the workers' memory, for ``Pieces``.
+
+    A worker process unpacks a broadcast value once and keeps it for all its
+    tasks, so what one task has encoded the next ones find.
+    """
+    return spark.sparkContext.broadcast({"tokenizer": tokenizer, "known": known or {}, "parts": {}, "words": {}})
+
+
+class Pieces:
+    """Encodes texts part by part.
+
+    ``value`` turns the ids of a part into what is wanted of them (a count,
+    bytes) and ``total`` joins such values in order.  ``blanks`` says whether
+    the tokenizer keeps white space as part of its tokens.
+    """
+
+    def __init__(self, memory: dict, value: Callable[[list[int]], Any], total: Callable[[Sequence], Any], blanks: bool):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.known = memory["tokenizer"], memory["known"]
+        self.parts, self.words = memory["parts"], memory["words"]
+        self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + list(BLANKS)
+        self.value, self.total, self.blanks = value, total, blanks
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the value of each of these words, as it stands after a space."""
+        cut = [PART.findall(" " + w if self.blanks else w) for w in words]
+        new = list(dict.fromkeys(p for parts in cut for p in parts if p not in self.known and p not in self.parts))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()
+        self.parts.update(zip(new, (self.value(e.ids) for e in encoded)))
+        for word, parts in zip(words, cut):
+            self.words[word] = self.total([self.known[p] if p in self.known else self.parts[p] for p in parts])
+
+    def encode(self, text: str) -> Any:
+        """The joined value of the whole text."""
+        if not text:
+            return self.total([])
+        if text[0] in " \n" or UNUSUAL.search(text) or any(s in text for s in self.whole):
+            return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        words = text.split(" ") if self.blanks else text.split()
+        start = [self.value(self.tokenizer.encode(words.pop(0), add_special_tokens=False).ids)] if self.blanks else []
+        found = list(map(self.words.get, words))
+        if None in found:
+            for memory in (self.words, self.parts):
+                if len(memory) > REMEMBERED:
+                    memory.clear()
+            self._learn([w for w in dict.fromkeys(words) if w not in self.words])
+            found = list(map(self.words.__getitem__, words))
+        return self.total(start + found)
