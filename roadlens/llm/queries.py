@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import exact_dedup, mixing, near_dedup, packing, quality, token_counts, token_files, toxicity
+from roadlens.llm import exact_dedup, mixing, near_dedup, packing, quality, repeats, token_counts, token_files, toxicity
 from roadlens.workspace import new_folder
 
 
@@ -61,6 +61,19 @@ def text_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.token_counts(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document without strings of 100 bytes that occur earlier in the corpus."""
+    cut = repeats.without_repeats(_table(spark, root, "documents"))
+    removed = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("lengths").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The pieces of all documents in sequences of 4096 tokens, with a checksum of each piece's ids."""
     pieces = packing.packed_sequences(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
