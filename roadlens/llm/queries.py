@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import exact_dedup, mixing, near_dedup, packing, quality, repeats, token_counts, token_files, toxicity
+from roadlens.llm import exact_dedup, main_text, mixing, near_dedup, packing, quality, repeats, token_counts, token_files, toxicity
 from roadlens.workspace import new_folder
 
 
@@ -56,6 +56,11 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_verdicts(docs).select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of each web page."""
+    return main_text.page_texts(_table(spark, root, "pages"))
+
+
 def text_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 512 tokens."""
     return token_counts.token_counts(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
