@@ -37,6 +37,7 @@ register_pickle_by_value(sys.modules[__name__])
 
 GRAM = 24  # bytes of the substrings whose hashes are compared
 CHUNK_BYTES = 4 << 20
+PART_BYTES = 1 << 20  # text whose suffixes are sorted at once
 PLACE = np.uint64((1 << 30) - 1)  # room for a substring's place, beside the upper half of its hash
 CHUNK = "chunk long, doc_ids array<long>, offsets array<long>, text binary"
 
@@ -47,7 +48,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id")
         for first, end, data, offsets in runs(batch.column("text"), CHUNK_BYTES):
-            row = [[number], [ids.slice(first, end - first).to_pylist()], [offsets], [data.tobytes()]]
+            packed = pa.compress(data.tobytes(), "zstd", asbytes=True)
+            row = [[number], [ids.slice(first, end - first).to_pylist()], [offsets], [packed]]
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(v, k) for v, k in zip(row, kinds)], ["chunk", "doc_ids", "offsets", "text"]
@@ -94,13 +96,17 @@ def _chunk_stretches(data: np.ndarray, offsets: np.ndarray, length: int):
     return [np.concatenate(x) for x in zip(*found)]
 
 
+def _unpacked(packed: pa.Scalar, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed.as_buffer(), size, "zstd"), np.uint8)
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1)
             values = {n: row.column(n)[0].as_py() for n in batch.schema.names if n not in ("text", "offsets")}
-            text = np.frombuffer(row.column("text")[0].as_buffer(), np.uint8)
-            yield values, text, row.column("offsets").flatten().to_numpy(zero_copy_only=False)
+            offsets = row.column("offsets").flatten().to_numpy(zero_copy_only=False)
+            yield values, _unpacked(row.column("text")[0], int(offsets[-1])), offsets
 
 
 def _batch(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
@@ -183,6 +189,7 @@ def _send(length: int, buckets: int):
             for bucket in np.unique(home).tolist():
                 own = order[home == bucket]
                 ends = starts[own] + sizes[own] + length - 1
+                texts = [text[a:b].tobytes() for a, b in zip(starts[own], ends)]
                 yield _batch(
                     {
                         "bucket": ([bucket], pa.int32()),
@@ -192,7 +199,8 @@ def _send(length: int, buckets: int):
                         "docs": ([doc[own].astype(np.int64).tobytes()], pa.binary()),
                         "starts": ([(starts[own] - offsets[doc[own]]).astype(np.int64).tobytes()], pa.binary()),
                         "sizes": ([sizes[own].tobytes()], pa.binary()),
-                        "texts": ([b"".join(text[a:b].tobytes() for a, b in zip(starts[own], ends))], pa.binary()),
+                        "keys": ([keys[own].tobytes()], pa.binary()),
+                        "texts": ([pa.compress(b"".join(texts), "zstd", asbytes=True)], pa.binary()),
                     }
                 )
 
@@ -223,32 +231,39 @@ def _earlier(length: int) -> Callable[[pa.Table], pa.Table]:
         lead = np.ones(len(order), bool)
         lead[1:] = prints[order][1:] != prints[order][:-1]
         leaders = order[lead]
-        # Their texts, with a byte between them; windows never reach it.
-        joined = np.concatenate(numbers("texts", np.uint8))
         spans = sizes + length - 1
+        cuts = np.cumsum([0, *counts])
+        joined = np.concatenate(
+            [_unpacked(t, int(spans[a:b].sum())) for t, a, b in zip(table.column("texts"), cuts[:-1], cuts[1:])]
+        )
         begins = np.cumsum(spans) - spans
-        wide = spans[leaders] + 1
-        at = np.cumsum(wide) - wide
-        text = np.zeros(wide.sum(), np.uint8)
-        inner = np.arange(len(text)) - np.repeat(at, wide)
-        real = inner < np.repeat(spans[leaders], wide)
-        text[real] = joined[(inner + np.repeat(begins[leaders], wide))[real]]
-        suffix, group = long_matches(text, length)
-        window = (inner < np.repeat(sizes[leaders], wide))[suffix]
-        suffix, group = suffix[window], group[window]
-        when = (inner + np.repeat(place[leaders], wide))[suffix]
-        heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        first = np.repeat(np.minimum.reduceat(when, heads), np.diff(np.append(heads, len(when))))
-        later = np.zeros(len(text), bool)
-        later[suffix] = when > first
         # All windows of a stretch that is not the earliest of its kind are repeats.
-        width = length - GRAM + 1
-        marks = np.ones((len(prints), width), bool)
-        column = np.arange(width)
-        marks[leaders] = later[np.minimum(at[:, None] + column, len(later) - 1)]
+        column = np.arange(length - GRAM + 1)
+        marks = np.ones((len(prints), len(column)), bool)
+        # Equal windows have equal hashes, so a bucket can be judged a part of the hashes at a time.
+        parts = max(1, int(spans[leaders].sum()) // PART_BYTES)
+        part = mix(np.concatenate(numbers("keys", np.uint64))[leaders]) % np.uint64(parts)
+        for own in (leaders[part == i] for i in range(parts)):
+            if not len(own):
+                continue
+            # Their texts, with a byte between them; windows never reach it.
+            wide = spans[own] + 1
+            at = np.cumsum(wide) - wide
+            inner = np.arange(wide.sum()) - np.repeat(at, wide)
+            text = np.zeros(len(inner), np.uint8)
+            real = inner < np.repeat(spans[own], wide)
+            text[real] = joined[(inner + np.repeat(begins[own], wide))[real]]
+            suffix, group = long_matches(text, length)
+            window = (inner < np.repeat(sizes[own], wide))[suffix]
+            suffix, group = suffix[window], group[window]
+            when = (inner + np.repeat(place[own], wide))[suffix]
+            heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+            first = np.repeat(np.minimum.reduceat(when, heads), np.diff(np.append(heads, len(when))))
+            later = np.zeros(len(text), bool)
+            later[suffix] = when > first
+            marks[own] = later[np.minimum(at[:, None] + column, len(later) - 1)]
         marks &= column < sizes[:, None]
         packed = np.packbits(marks, axis=1)
-        cuts = np.cumsum([0, *counts])
         pairs = list(zip(cuts[:-1], cuts[1:]))
         return pa.table(
             {
@@ -326,7 +341,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     asked = chunks.join(shared, "chunk")
     sent = asked.mapInArrow(
         _send(length, buckets),
-        "bucket int, chunk long, prints binary, ids binary, docs binary, starts binary, sizes binary, texts binary",
+        "bucket int, chunk long, prints binary, ids binary, docs binary, starts binary, sizes binary, keys binary, texts binary",
     )
     judged = sent.groupBy("bucket").applyInArrow(_earlier(length), "chunk long, prints binary, ids binary, marks binary")
     verdicts = judged.groupBy("chunk").agg(*[F.collect_list(c).alias(c) for c in ("prints", "ids", "marks")])
