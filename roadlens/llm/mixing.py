@@ -82,7 +82,7 @@ def mixed(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     block_chars: int = 100_000,
-    rows_together: int = 20_000,
+    rows_together: int = 5_000,
 ) -> DataFrame:
     """``docs`` (text, source and any other columns) with mix_block, mix_slot and mix_place added.
 
