@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
     run_batch = commands.add_parser("batch", help="run the ten analyses and write each to its own folder")
     run_batch.add_argument("--tables", required=True, help="folder holding <table>.<format> for each table")
-    run_batch.add_argument("--input-format", default="parquet")
+    run_batch.add_argument("--input-format", default="parquet", help="parquet, csv, ..., or zip for archives of CSV files")
     run_batch.add_argument("--out", required=True, help="output root; one folder per analysis")
     run_batch.add_argument("--format", default="csv", help="output format (csv, parquet, orc, json)")
     one = commands.add_parser("query", help="run one query and write its result")
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("--format", default="csv")
     stage = commands.add_parser("stage", help="check and de-duplicate the six tables once, for later queries")
     stage.add_argument("--tables", required=True)
-    stage.add_argument("--input-format", default="parquet")
+    stage.add_argument("--input-format", default="parquet", help="parquet, csv, ..., or zip for archives of CSV files")
     stage.add_argument("--out", required=True, help="folder for <table>.parquet; point queries' --tables here")
     plan = commands.add_parser("explain", help="print a query's formatted physical plan without running it")
     plan.add_argument("name")

@@ -77,7 +77,7 @@ def fatal_no_airbag_make_counts(persons: DataFrame, units: DataFrame) -> DataFra
         (int_text("death_cnt") == 1)
         & (F.col("prsn_airbag_id") == "NOT DEPLOYED")
         & (F.col("prsn_type_id") == "DRIVER")
-    ).select("crash_id")
+    ).select("crash_id").distinct()
     makes = units.select("crash_id", "veh_make_id").distinct().join(crashes, "crash_id", "left_semi")
     return makes.groupBy("veh_make_id").agg(F.count(F.lit(1)).alias("count"))
 

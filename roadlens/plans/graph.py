@@ -1,16 +1,8 @@
 """Groups of crashes linked through shared vehicles (connected components).
 
-Crashes and valid VINs form a bipartite graph.  Every crash starts labelled
-with its own id; each round gives every VIN the smallest label among its
-crashes, gives every crash the smallest label among its VINs, and then lets
-every crash adopt the label of the crash its label names (pointer jumping),
-which shortens long chains quickly.  Labels only ever decrease and always
-name a crash of the same group, so when a round changes nothing each crash
-carries the smallest crash id of its group.
-
-Every step is a join or a min-aggregate with a map-side partial step, so a
-VIN seen in a huge number of crashes is reduced before any shuffle, and the
-labels are checkpointed each round to keep the plan from growing.
+Every crash with a valid VIN is linked to the smallest crash id that VIN was
+seen in, so a VIN of very many crashes gives as many links, not all pairs.
+The groups are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -19,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import valid_vin
+from roadlens.operators.components import connected_components
 from roadlens.schemas import PLACEHOLDER_CRASH_ID
+from roadlens.workspace import shared_root
 
 
 def vehicle_links(units: DataFrame) -> DataFrame:
@@ -33,37 +27,21 @@ def vehicle_links(units: DataFrame) -> DataFrame:
     return sightings.join(shared.select("vin"), "vin", "left_semi")
 
 
-def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """One propagation round; keeps each crash's previous label as ``old``."""
-    vin_labels = links.join(labels, "crash_id").groupBy("vin").agg(F.min("label").alias("label"))
-    via_vins = links.join(vin_labels, "vin").groupBy("crash_id").agg(F.min("label").alias("hop"))
-    hopped = labels.join(via_vins, "crash_id").select(
-        "crash_id", F.col("label").alias("old"), F.least("label", "hop").alias("label")
-    )
-    jumps = hopped.select(F.col("crash_id").alias("target"), F.col("label").alias("jump"))
-    return hopped.join(jumps, hopped["label"] == jumps["target"], "left").select(
-        "crash_id", "old", F.least("label", F.coalesce("jump", "label")).alias("label")
-    )
-
-
-def linked_crash_groups(units: DataFrame, max_rounds: int = 100) -> DataFrame:
+def linked_crash_groups(units: DataFrame) -> DataFrame:
     """One row per crash sharing a valid VIN with another: its group's smallest crash id and size.
 
-    Runs Spark jobs while iterating: each round is checkpointed, and a check
-    on the checkpointed labels (did any label drop?) decides whether to go
-    on.  The returned DataFrame reads the final checkpointed labels.
+    Runs Spark jobs when called; the returned DataFrame reads stored labels
+    and group sizes.
     """
+    shared_root(units.sparkSession)
     links = vehicle_links(units).checkpoint()
-    labels = links.select("crash_id").distinct().withColumn("label", F.col("crash_id")).checkpoint()
-    for _ in range(max_rounds):
-        updated = _round(links, labels).checkpoint()
-        labels = updated.select("crash_id", "label")
-        if updated.filter(F.col("label") < F.col("old")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"crash groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("crash_id", F.col("label").alias("group_id"), "group_size")
+    first = links.groupBy("vin").agg(F.min("crash_id").alias("dst"))
+    labels = connected_components(links.join(first, "vin").select(F.col("crash_id").alias("src"), "dst"))
+    # Stored sizes make this a join of two plain tables, which Spark splits where one group is huge.
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).checkpoint()
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("crash_id"), F.col("component").alias("group_id"), "group_size"
+    )
 
 
 # Reference SQL: reachability over shared-VIN links (quadratic in group size, for checking only).

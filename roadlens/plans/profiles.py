@@ -387,7 +387,7 @@ def crashes_without_female_by_state(persons: DataFrame) -> DataFrame:
 
     Each such crash counts once per distinct non-NULL state among its persons.
     """
-    female_crashes = persons.filter(F.col("prsn_gndr_id") == "FEMALE").select("crash_id")
+    female_crashes = persons.filter(F.col("prsn_gndr_id") == "FEMALE").select("crash_id").distinct()
     states = (
         persons.filter(F.col("drvr_lic_state_id").isNotNull())
         .select("crash_id", "drvr_lic_state_id")
@@ -452,7 +452,7 @@ def alcohol_crashes_by_zip(units: DataFrame, persons: DataFrame, k: int = 5) ->
     crash counts the crash once.
     """
     factor_text = F.upper(F.concat_ws("\n", "contrib_factr_1_id", "contrib_factr_2_id", "contrib_factr_p1_id"))
-    alcohol = units.filter(factor_text.contains("ALCOHOL") | factor_text.contains("DRINKING")).select("crash_id")
+    alcohol = units.filter(factor_text.contains("ALCOHOL") | factor_text.contains("DRINKING")).select("crash_id").distinct()
     zips = (
         persons.filter((F.col("prsn_type_id") == "DRIVER") & F.col("drvr_zip").isNotNull())
         .select("crash_id", "drvr_zip")
@@ -489,7 +489,7 @@ def hit_and_run_vehicles_licensed(units: DataFrame, persons: DataFrame) -> DataF
     licensed = persons.filter(
         (F.col("prsn_type_id") == "DRIVER")
         & F.col("drvr_lic_type_id").isin(*FULL_LICENCE_TYPES, "OCCUPATIONAL")
-    ).select("crash_id", "unit_nbr")
+    ).select("crash_id", "unit_nbr").distinct()
     return vehicles.join(licensed, ["crash_id", "unit_nbr"], "left_semi").agg(F.count(F.lit(1)).alias("vehicles"))
 
 

@@ -98,8 +98,8 @@ def validate_crash_tables(
     an earlier identical row) and ``orphan`` (no units row shares the crash
     id; all tables but units).  When ``quarantine`` is given, each table's
     violating rows are written there with their rule, repeats as one row with
-    an ``extra_copies`` count.  When ``valid`` is given, the distinct rows
-    with a well-formed crash id and counts are written there for loading.
+    an ``extra_copies`` count.  When ``valid`` is given, the rows that break
+    no rule are written there for loading, repeats once.
     """
     unit_crashes = raw["units"].select("crash_id").distinct()
     parts = []
@@ -122,10 +122,8 @@ def validate_crash_tables(
         if quarantine is not None:
             _quarantine(name, df, flagged, row_rules, f"{quarantine.rstrip('/')}/{name}")
         if valid is not None:
-            keep = ~F.col("bad_crash_id")
-            if "bad_count" in row_rules:
-                keep = keep & ~F.col("bad_count")
-            clean = flagged.filter(keep).select(*df.columns)
+            broken = reduce(lambda a, b: a | b, [F.col(r) for r in row_rules])
+            clean = flagged.filter(~broken).select(*df.columns)
             distinct_rows(clean).write.mode("overwrite").parquet(f"{valid.rstrip('/')}/{name}")
     return _union(parts)
 

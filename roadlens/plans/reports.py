@@ -3,8 +3,9 @@
 Rows with equal (crash_id, report_version) are copies.  The latest report of
 a crash is its highest version, whatever its ``reported_at`` or arrival order.
 Picking it is written as a ``max`` over a struct led by the version: one
-aggregate per crash with a map-side partial step, so no window sort and no
-single task holding a crash with many versions.
+aggregate per crash with a map-side partial step, so no single task holds a
+crash with many versions.  Spark sorts the rows for it, so queries first select
+the few columns they need; narratives are long.
 """
 
 from __future__ import annotations
@@ -120,8 +121,8 @@ def upsert_crash_reports(spark: SparkSession, feed: DataFrame, target: str) -> D
 
 
 def _latest_dated(reports: DataFrame) -> DataFrame:
-    latest = latest_reports(reports)
-    return latest.select(
+    needed = reports.select("crash_id", "report_version", "crash_date", "crash_time", "crash_sev_id")
+    return latest_reports(needed).select(
         "crash_id",
         crash_date("crash_date").alias("day"),
         crash_hour("crash_time").alias("hour"),
@@ -195,9 +196,10 @@ def report_delay_stats(reports: DataFrame) -> DataFrame:
         (F.unix_micros("reported_at") - crash_timestamp("crash_date", "crash_time")).alias("delay_us"),
     ).filter(F.col("delay_us").isNotNull())
     hours = F.lit(float(_MICROS_PER_HOUR))
+    total = F.sum(F.col("delay_us").cast("decimal(20,0)"))  # a month's microseconds can exceed a BIGINT
     return timed.groupBy(month_start("day").alias("month")).agg(
         F.count(F.lit(1)).alias("crashes"),
-        (F.sum("delay_us") / F.count(F.lit(1)) / hours).alias("mean_delay_hours"),
+        (total.cast("double") / F.count(F.lit(1)) / hours).alias("mean_delay_hours"),
         (F.max("delay_us") / hours).alias("max_delay_hours"),
         (F.count(F.when(F.col("delay_us") > _LATE_HOURS * _MICROS_PER_HOUR, F.lit(1))) / F.count(F.lit(1))).alias(
             "late_share"
@@ -308,7 +310,8 @@ def crash_fact_table(persons: DataFrame, units: DataFrame, reports: DataFrame) -
             )
         ).alias("unit")
     )
-    latest = latest_reports(reports).select(
+    needed = reports.select("crash_id", "report_version", "crash_date", "crash_sev_id")
+    latest = latest_reports(needed).select(
         "crash_id", "crash_sev_id", month_start(crash_date("crash_date")).alias("crash_month")
     )
     return (
@@ -330,19 +333,15 @@ def crash_fact_table(persons: DataFrame, units: DataFrame, reports: DataFrame) -
     )
 
 
-def write_crash_fact_table(
-    facts: DataFrame, path: str, tasks_per_month: int = 16, max_rows_per_file: int = 5_000_000
-) -> None:
+def write_crash_fact_table(facts: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:
     """Write facts partitioned by crash month, replacing only the months present in ``facts``.
 
-    Rows are shuffled by (month, hash of crash id modulo ``tasks_per_month``):
-    each month's files come from at most that many tasks, so a busy month is
-    written in parallel and a quiet one does not leave a file per input task.
-    ``max_rows_per_file`` caps file size within a task.
+    Rows are gathered by month, and a month too large for one task is split
+    over as many as its size asks for, so a quiet month does not leave a file
+    for every input task.  ``max_rows_per_file`` bounds a file's size.
     """
-    spread = F.pmod(F.xxhash64("crash_id"), F.lit(tasks_per_month))
     (
-        facts.repartition(F.col("crash_month"), spread)
+        facts.hint("rebalance", F.col("crash_month"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", str(max_rows_per_file))
@@ -351,9 +350,13 @@ def write_crash_fact_table(
     )
 
 
+_FACT_COLUMNS = ("crash_id", "unit_nbr", "prsn_nbr", "prsn_type_id", "prsn_gndr_id", "death_cnt", "veh_make_id")
+_FACT_SCHEMA = ", ".join(f"{c} string" for c in (*_FACT_COLUMNS, "veh_body_styl_id", "crash_sev_id"))
+
+
 def read_crash_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a fact table written by ``write_crash_fact_table``, columns in their usual order."""
-    facts = spark.read.parquet(path)
+    facts = spark.read.schema(f"{_FACT_SCHEMA}, crash_month date").parquet(path)
     return facts.select(
         "crash_id",
         "unit_nbr",
@@ -364,7 +367,7 @@ def read_crash_fact_table(spark: SparkSession, path: str) -> DataFrame:
         "veh_make_id",
         "veh_body_styl_id",
         "crash_sev_id",
-        F.col("crash_month").cast("date").alias("crash_month"),
+        "crash_month",
     )
 
 
@@ -396,7 +399,7 @@ def county_severity_profile(reports: DataFrame) -> DataFrame:
     ``rpt_cnty_id`` is taken as stored (``'NA'`` and NULL are counties like
     any other); ``fatal_share`` is fatal crashes over crashes.
     """
-    latest = latest_reports(reports)
+    latest = latest_reports(reports.select("crash_id", "report_version", "rpt_cnty_id", "crash_sev_id"))
     return (
         latest.groupBy("rpt_cnty_id")
         .agg(

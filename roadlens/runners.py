@@ -88,7 +88,10 @@ def insured_severe_no_property_damage(spark: SparkSession, root: str) -> DataFra
 def top_speeding_makes(spark: SparkSession, root: str) -> DataFrame:
     """Top five makes by speeding charges in top-colour, top-state units."""
     units, persons, charges = _distinct(spark, root, "units", "primary_person", "charges")
-    return analyses.top_speeding_makes(units, persons, charges)
+    shared_root(spark)
+    # Read three times: reduced to its distinct rows once, keeping only what the analysis needs.
+    listed = units.select("crash_id", "veh_lic_state_id", "veh_color_id", "veh_make_id").checkpoint()
+    return analyses.top_speeding_makes(listed, persons, charges)
 
 
 def ethnicity_for_body_style(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +120,8 @@ def crash_batch_run(spark: SparkSession, root: str) -> DataFrame:
 
 def headline_report(spark: SparkSession, root: str) -> DataFrame:
     """One headline per batch analysis."""
-    return batch.headline_report(distinct_extract(spark, root, ("units", "primary_person", "charges", "damages")))
+    tables = distinct_extract(spark, root, ("units", "primary_person", "charges", "damages"))
+    return batch.headline_report(stage_tables(spark, tables, new_folder(spark, "staged")))
 
 
 def load_crash_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -2,32 +2,32 @@
 
 A load lists the source folder, skips the files its log names, reads the new
 ones, drops rows already staged (whole-row comparison, NULLs equal) and
-appends the rest; only then does it append the files' names to the log.  If
-a run stops between those two writes, the next run reads the same files
-again, and the anti join against the staged rows keeps them from being
-added twice.  Both the staged table and the log live on shared storage.
-
-The staged table is partitioned by a prefix of the crash id.  A load compares
-its new rows only with the staged partitions of the prefixes it brings, so
-the work of a load follows the crash ids it touches rather than the size of
-everything staged so far (arriving files mostly carry recent crashes).
+writes the rest to a folder of its own; only then does it log that folder and
+the files' names.  Readers see logged folders alone, so a load stopped at any
+point leaves nothing behind that counts, and the next one takes the same files
+again.  Both the staged table and the log live on shared storage.
+
+Each load's rows are partitioned by a prefix of the crash id, and new rows are
+compared only with the staged partitions of the prefixes they bring.  The
+names of the source folder's files are listed on the Spark driver; no rows are.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("file", T.StringType(), False)])
-_PREFIX = "crash_prefix"
+_LOG_SCHEMA = "file string, folder string"
+_LOAD, _PREFIX = "load", "crash_prefix"
 
 
 class IncrementalLoader:
     """Keeps a staged table in step with a folder of arriving files."""
 
     def __init__(
-        self, spark: SparkSession, staged: str, log: str, fmt: str = "parquet", prefix_length: int = 5
+        self, spark: SparkSession, staged: str, log: str, fmt: str = "parquet", prefix_length: int = 2
     ):
         self.spark = spark
         self.staged = staged.rstrip("/")
@@ -54,15 +54,31 @@ class IncrementalLoader:
                 names.append(status.getPath().toString())
         return sorted(names)
 
-    def loaded(self) -> list[str]:
-        """Files already loaded, as recorded in the log."""
+    def _entries(self) -> list[tuple[str, str]]:
+        """(file, staged folder) of every finished load; a log entry counts once Spark has committed it."""
         if not self._exists(self.log):
             return []
-        return [r.file for r in self.spark.read.schema(_LOG_SCHEMA).parquet(self.log).collect()]
+        fs, root = self._fs(self.log)
+        entries = [status.getPath().toString() for status in fs.listStatus(root) if status.isDirectory()]
+        done = [entry for entry in entries if self._exists(f"{entry}/_SUCCESS")]
+        return [tuple(r) for r in self.spark.read.schema(_LOG_SCHEMA).parquet(*done).collect()] if done else []
+
+    def loaded(self) -> list[str]:
+        """Files already loaded, as recorded in the log."""
+        return [file for file, _ in self._entries()]
+
+    def _staged(self) -> DataFrame | None:
+        folders = sorted({f"{self.staged}/{folder}" for _, folder in self._entries()})
+        if not folders:
+            return None
+        return self.spark.read.option("basePath", self.staged).parquet(*folders).drop(_LOAD)
 
     def table(self) -> DataFrame:
-        """The staged table, in its source columns."""
-        return self.spark.read.parquet(self.staged).drop(_PREFIX)
+        """The staged table, in its source columns; an error before the first load."""
+        staged = self._staged()
+        if staged is None:
+            raise ValueError(f"nothing has been loaded into {self.staged} yet")
+        return staged.drop(_PREFIX)
 
     def load(self, source: str, max_files: int | None = None) -> list[str]:
         """Load files not loaded before, oldest name first; returns the files loaded.
@@ -77,16 +93,18 @@ class IncrementalLoader:
         if not pending:
             return []
         raw = self.spark.read.format(self.fmt).load(pending)
-        columns = raw.columns
         # A letter in front keeps the partition value text when Spark infers partition types.
         prefix = F.concat(F.lit("c"), F.coalesce(F.substring("crash_id", 1, self.prefix_length), F.lit("")))
         incoming = raw.distinct().withColumn(_PREFIX, prefix)
-        if self._exists(self.staged):
-            # The prefixes of one load are few (at most 10 ** prefix_length); reading
-            # only their partitions keeps the comparison to the crashes touched.
-            touched = [r[0] for r in incoming.select(_PREFIX).distinct().collect()]
-            existing = self.spark.read.parquet(self.staged).filter(F.col(_PREFIX).isin(touched))
-            incoming = incoming.subtract(existing.select(*columns, _PREFIX))
-        incoming.write.mode("append").partitionBy(_PREFIX).parquet(self.staged)
-        self.spark.createDataFrame([(f,) for f in pending], _LOG_SCHEMA).write.mode("append").parquet(self.log)
+        existing = self._staged()
+        if existing is not None:
+            touched = incoming.select(_PREFIX).distinct()
+            known = existing.join(touched, _PREFIX, "left_semi").select(*incoming.columns)
+            incoming = incoming.subtract(known)
+        name = f"{_LOAD}=run-{uuid.uuid4().hex}"
+        # About one file for each prefix, more where a prefix holds much.
+        spread = incoming.hint("rebalance", F.col(_PREFIX))
+        spread.write.partitionBy(_PREFIX).parquet(f"{self.staged}/{name}")
+        entry = self.spark.createDataFrame([(f, name) for f in pending], _LOG_SCHEMA)
+        entry.coalesce(1).write.parquet(f"{self.log}/{name}")
         return pending

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # CSV dialect used for every CSV this library writes.
 CSV_WRITE_OPTIONS = {
@@ -38,8 +39,13 @@ def write_table(
     """Replace whatever ``path`` holds with ``df`` in format ``fmt``.
 
     The write runs in parallel, one file per partition; nothing is collected
-    on the Spark driver.
+    on the Spark driver.  A NULL in a CSV of one column would be a blank line,
+    which readers skip, so it is written as quoted empty text, which reads
+    back as NULL.
     """
+    if fmt == "csv" and len(df.columns) == 1:
+        name = df.columns[0]
+        df = df.select(F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("")).alias(name))
     writer = df.write.format(fmt).mode("overwrite")
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)

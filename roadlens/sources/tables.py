@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.schemas import EXTRACT_TABLES, REQUIRED_COLUMNS
 from roadlens.sources.sinks import CSV_READ_OPTIONS
+from roadlens.sources.zipped import read_zipped_csv
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -71,10 +72,17 @@ def read_extract(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """The named tables as read from ``<root>/<name>.<fmt>``, checked, duplicates kept."""
+    """The named tables as read from ``<root>/<name>.<fmt>``, checked, duplicates kept.
+
+    With ``fmt="zip"``, ``root`` holds zip archives (at any depth) whose CSV
+    members begin with the table's name, in any case.
+    """
     tables = {}
     for name in names:
-        df = read_table(spark, table_path(root, name, fmt), fmt, options)
+        if fmt == "zip":
+            df = read_zipped_csv(spark, root, f"{name}*.csv")
+        else:
+            df = read_table(spark, table_path(root, name, fmt), fmt, options)
         tables[name] = require_columns(name, df)
     return tables
 

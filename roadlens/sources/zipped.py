@@ -19,6 +19,7 @@ import posixpath
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
@@ -53,41 +54,46 @@ def _member_lister(pattern: str):
                     for info in archive.infolist():
                         if info.is_dir():
                             continue
-                        if fnmatch.fnmatchcase(posixpath.basename(info.filename), pattern):
+                        if fnmatch.fnmatchcase(posixpath.basename(info.filename).lower(), pattern.lower()):
                             rows.append((path, info.filename, info.file_size))
             yield pd.DataFrame(rows, columns=["path", "member", "size"])
 
     return list_members
 
 
+def _records(path: str, member: str, encoding: str) -> Iterator[list[str]]:
+    """The member's records, header first; blank lines are no records, and a byte-order mark is skipped."""
+    with _open(path) as handle, zipfile.ZipFile(handle) as archive, archive.open(member) as raw:
+        text = io.TextIOWrapper(raw, encoding="utf-8-sig" if encoding == "utf-8" else encoding, newline="")
+        yield from (record for record in csv.reader(text) if record)
+
+
+def _header_reader(encoding: str):
+    def read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, member in zip(batch["path"], batch["member"]):
+                names = [name.strip().lower() for name in next(_records(path, member, encoding), [])]
+                yield pd.DataFrame({"place": range(len(names)), "name": names})
+
+    return read_headers
+
+
 def _member_reader(columns: Sequence[str], encoding: str):
     wanted = [c.lower() for c in columns]
 
     def read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, member in zip(batch["path"], batch["member"]):
-                with _open(path) as handle, zipfile.ZipFile(handle) as archive:
-                    with archive.open(member) as raw:
-                        text = io.TextIOWrapper(raw, encoding=encoding, newline="")
-                        reader = csv.reader(text)
-                        header = next(reader, None)
-                        if header is None:
-                            continue
-                        position = {name.strip().lower(): i for i, name in enumerate(header)}
-                        picks = [position.get(c) for c in wanted]
-                        rows = []
-                        for record in reader:
-                            rows.append(
-                                [
-                                    (record[i] if i is not None and i < len(record) and record[i] != "" else None)
-                                    for i in picks
-                                ]
-                            )
-                            if len(rows) >= _BATCH_ROWS:
-                                yield pd.DataFrame(rows, columns=wanted, dtype=object)
-                                rows = []
-                        if rows:
-                            yield pd.DataFrame(rows, columns=wanted, dtype=object)
+                records = _records(path, member, encoding)
+                header = [name.strip().lower() for name in next(records, [])]
+                if not header:
+                    continue
+                if missing := [c for c in wanted if c not in header]:
+                    raise ValueError(f"{member} in {path} lacks the columns {', '.join(missing)}")
+                picks = [header.index(c) for c in wanted]
+                while rows := list(islice(records, _BATCH_ROWS)):
+                    values = [[(r[i] or None) if i < len(r) else None for i in picks] for r in rows]
+                    yield pd.DataFrame(values, columns=wanted, dtype=object)
 
     return read_members
 
@@ -96,7 +102,7 @@ def read_zipped_csv(
     spark: SparkSession,
     archives: str,
     member_pattern: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | None = None,
     archive_glob: str = "*.zip",
     encoding: str = "utf-8",
 ) -> DataFrame:
@@ -104,7 +110,9 @@ def read_zipped_csv(
 
     ``archives`` is a folder (searched recursively) or glob of zip files;
     ``columns`` names the table's columns, matched to each member's header
-    without regard to case.  Every value is text; empty fields are NULL.
+    without regard to case; a member that lacks one is an error.  By default
+    all columns that any header names are read, and every member must have
+    them.  Every value is text; empty fields are NULL.
     """
     paths = (
         spark.read.format("binaryFile")
@@ -115,5 +123,12 @@ def read_zipped_csv(
     )
     members = paths.mapInPandas(_member_lister(member_pattern), "path string, member string, size long")
     spread = members.repartition(F.col("path"), F.col("member"))
+    if columns is None:
+        headers = members.mapInPandas(_header_reader(encoding), "place long, name string")
+        # One row for each column of the table.
+        found = headers.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()
+        if not found:
+            raise ValueError(f"no member {member_pattern} with a header under {archives}")
+        columns = [r["name"] for r in found]
     schema = ", ".join(f"`{c.lower()}` string" for c in columns)
     return spread.mapInPandas(_member_reader(columns, encoding), schema)

@@ -71,12 +71,19 @@ def drop_columns(spark: SparkSession, root: str) -> DataFrame:
 DROP_COLUMNS_SQL = "SELECT crash_id, unit_nbr, prsn_nbr, charge FROM (SELECT DISTINCT * FROM charges)"
 
 
+# Counts are text: ' 1' and '01' are one death too.
+ONE_MALE_DEATH = r"prsn_gndr_id = 'MALE' AND death_cnt RLIKE r'^\s*[+]?0*1\s*$'"
+
+
 def filter_sql(spark: SparkSession, root: str) -> DataFrame:
     """Persons selected by a SQL predicate string (males recorded with one death)."""
-    return _persons(spark, root).filter("prsn_gndr_id = 'MALE' AND death_cnt = '1'")
+    return _persons(spark, root).filter(ONE_MALE_DEATH)
 
 
-FILTER_SQL_SQL = "SELECT DISTINCT * FROM primary_person WHERE prsn_gndr_id = 'MALE' AND death_cnt = '1'"
+FILTER_SQL_SQL = r"""
+SELECT DISTINCT * FROM primary_person
+WHERE prsn_gndr_id = 'MALE' AND regexp_full_match(death_cnt, '\s*[+]?0*1\s*')
+"""
 
 
 def filter_compare(spark: SparkSession, root: str) -> DataFrame:
