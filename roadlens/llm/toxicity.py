@@ -87,7 +87,7 @@ def train(texts: list[str], labels: np.ndarray, prior: float, epochs: int = 6, s
     target = np.stack([1 - labels, labels], 1)
     share = labels.mean()
     scale = 30.0  # rare words must be able to decide a long text, although they are averaged in
-    for _ in range(epochs):
+    for _ in range(max(epochs, 400 * 64 // len(texts))):  # few texts need more passes
         order = random.permutation(len(texts))
         for batch in np.array_split(order, max(1, len(order) // 64)):
             spans = [np.arange(firsts[i], firsts[i + 1]) for i in batch]
