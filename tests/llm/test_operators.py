@@ -220,13 +220,15 @@ def test_mixture_keeps_every_row(docs):
 
 def test_toxicity_on_held_out_and_misspelt_words(spark):
     # Made-up insults: two invented words stand for toxic language.
-    texts = [_prose(i, 60) + (" you grumblehead" if i % 3 == 0 else " you snarkwit" if i % 3 == 1 else "") for i in range(300)]
-    labels = np.array([i % 3 < 2 for i in range(300)], int)
-    model = toxicity.train(texts[:240], labels[:240], 0.5)
-    rows = [(i, t) for i, t in enumerate([*texts[240:], _prose(999, 60) + " you grumblehaed", None, ""])]
+    random, vocabulary = np.random.default_rng(5), LONG.split()
+    clean = [" ".join(random.choice(vocabulary, 60)) for _ in range(1501)]
+    texts = [clean[i] + (" you grumblehead" if i % 3 == 0 else " you snarkwit" if i % 3 == 1 else "") for i in range(1500)]
+    labels = np.array([i % 3 < 2 for i in range(1500)], int)
+    model = toxicity.train(texts[:1440], labels[:1440], 2 / 3)
+    rows = [(i, t) for i, t in enumerate([*texts[1440:], clean[1500] + " you grumblehaed", None, ""])]
     got = {r["doc_id"]: r for r in toxicity.toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
-    assert np.mean([got[i]["predicted"] == labels[240 + i] for i in range(60)]) > 0.9
-    assert got[60]["score"] > np.median([got[i]["score"] for i in range(60) if not labels[240 + i]])
+    assert np.mean([got[i]["predicted"] == labels[1440 + i] for i in range(60)]) > 0.9
+    assert got[60]["score"] > np.median([got[i]["score"] for i in range(60) if not labels[1440 + i]])
     assert got[61]["score"] == got[62]["score"]
 
 
