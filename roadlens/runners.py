@@ -9,9 +9,11 @@ checkpoint folder (see ``roadlens.workspace``).
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import analyses, batch, graph, models, profiles, quality, reports, sketches
+from roadlens.plans import analyses, batch, graph, models, profiles, quality, reports, safety, sketches
 from roadlens.schemas import EXTRACT_TABLES, REPORT_TABLE
 from roadlens.sources.sinks import read_written, write_table
 from roadlens.sources.tables import (
@@ -438,3 +440,40 @@ def age_band_fatality(spark: SparkSession, root: str) -> DataFrame:
     """Persons, deaths and death rate per ten-year age band."""
     (persons,) = _distinct(spark, root, "primary_person")
     return profiles.age_band_fatality(persons)
+
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, table_path(root, "crash_reports"))
+
+
+def restraint_outcomes_by_seat(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths and injuries of occupants by seat and restraint use."""
+    (persons,) = _distinct(spark, root, "primary_person")
+    return safety.restraint_outcomes_by_seat(persons, read_table(spark, table_path(root, "person_restraints")))
+
+
+def crash_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """Report versions with the periods in which they were in effect."""
+    return safety.crash_report_history(_feed(spark, root))
+
+
+def crash_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Cells where crashes cluster more than chance would explain."""
+    return safety.crash_hotspots(_feed(spark, root))
+
+
+def county_crash_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which a county had far more crashes than in the year before."""
+    return safety.county_crash_surges(_feed(spark, root))
+
+
+def uncoded_alcohol_crashes(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes whose narrative speaks of drink while nothing records it."""
+    tables = [read_table(spark, table_path(root, n)) for n in ("units", "primary_person", "charges")]
+    return safety.uncoded_alcohol_crashes(_feed(spark, root), *tables)
+
+
+def public_person_release(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Persons prepared for publication; without a ``secret`` a random one is used and forgotten."""
+    (persons,) = _distinct(spark, root, "primary_person")
+    return safety.public_person_release(persons, secret or secrets.token_hex(32))

@@ -65,6 +65,10 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# How archive members' names begin where that is not the table's name.
+ARCHIVE_STEMS = {"endorsements": "endorse", "restrictions": "restrict"}
+
+
 def read_extract(
     spark: SparkSession,
     root: str,
@@ -80,7 +84,7 @@ def read_extract(
     tables = {}
     for name in names:
         if fmt == "zip":
-            df = read_zipped_csv(spark, root, f"{name}*.csv")
+            df = read_zipped_csv(spark, root, f"{ARCHIVE_STEMS.get(name, name)}*.csv")
         else:
             df = read_table(spark, table_path(root, name, fmt), fmt, options)
         tables[name] = require_columns(name, df)
