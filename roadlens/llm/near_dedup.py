@@ -6,11 +6,14 @@ Four neighbouring registers make a band, and documents sharing a band are
 candidates.  A collision-corrected Jaccard estimate from the sketches sorts out
 the distant ones; the rest are confirmed on their full shingle sets.
 
-Only components matter, not every pair, so a bucket of many similar documents
-is first compared with one member.  Documents that this leaves unconnected
-are compared with ever more members of their buckets, up to all of them; pairs
-already in one component are skipped.  Every candidate pair is thereby either
-confirmed, refuted or known to be connected.
+Only components matter, not every pair, so no pairs are written out.  The
+documents of a bucket gather at its hub, the smallest row in it; as similar
+documents share most of their hubs, each is sent to few places.  A task
+compares the documents of one place and returns only links that join
+components.  Hubs with more documents than a task holds are split: documents
+first meet one part, and then those outside the hub's largest component meet
+all other parts.  Every candidate pair is thereby either confirmed, refuted or
+known to be connected.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.blocks import Spans, lower_ascii, mix, runs, windows, word_mask, word_spans
@@ -33,6 +36,8 @@ register_pickle_by_value(sys.modules[__name__])
 BANDS, BAND_WIDTH = 25, 4  # a pair at 0.8 shares no band with a chance of two in a million
 MANTISSA = 10
 CHANCE = 0.17 / 2**MANTISSA  # registers of different minima that agree all the same
+MARGIN = 0.2  # five standard errors of an estimate from all registers
+PART_ROWS, PART_SHINGLES = 2048, 1 << 21  # what a task compares at once
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 63, (BANDS * BAND_WIDTH, 2), dtype=np.uint64)
 
 
@@ -87,7 +92,7 @@ def _sketch(words: int):
                     prints[0, filled] = np.add.reduceat(keys, begins).view(np.int64)
                     prints[1, filled] = np.bitwise_xor.reduceat(mix(keys), begins).view(np.int64)
                 flat = pa.array(bands.ravel())
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, flat.__len__() + 1, BANDS, dtype=np.int32)), flat)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)), flat)
                 part = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(sizes.astype(np.int64)), pa.array(prints[0]), pa.array(prints[1]), lists],
@@ -97,92 +102,149 @@ def _sketch(words: int):
     return sketch
 
 
-def _bands(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, BANDS).view(np.uint16)
+class _Sets:
+    """Shingle sets and sketches of some rows, compared a row at a time with all the others."""
+
+    def __init__(self, keys: np.ndarray, begins: np.ndarray, sketches: np.ndarray):
+        self.begins, self.sizes = begins[:-1], np.diff(begins)
+        distinct, self.ids = np.unique(keys, return_inverse=True)
+        self.marks = np.zeros(len(distinct), bool)
+        self.sketches = sketches
+
+    def similar(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Those of ``others`` whose sets overlap with that of row ``one`` by ``percent``."""
+        equal = (self.sketches[others] == self.sketches[one]).mean(1)
+        others = others[(equal - CHANCE) / (1 - CHANCE) >= percent / 100 - MARGIN]
+        if not len(others):
+            return others
+        own = self.ids[self.begins[one] : self.begins[one] + self.sizes[one]]
+        self.marks[own] = True
+        both = np.add.reduceat(self.marks[self.ids], self.begins, dtype=np.int64)[others]
+        self.marks[own] = False
+        return others[100 * both >= percent * (self.sizes[others] + self.sizes[one] - both)]
+
+
+def _links(words: int, percent: int):
+    """Links that join the components of the rows of each ``place``; rows come sorted by it."""
+
+    def of_place(sets: _Sets, row, component, asks, settled) -> Iterator[tuple[int, int]]:
+        for one in np.flatnonzero(asks):
+            others = np.flatnonzero((component != component[one]) & (settled | (row > row[one])))
+            for other in sets.similar(one, others, percent) if len(others) else ():
+                if component[other] != component[one]:
+                    component[component == component[other]] = component[one]
+                    yield row[one], row[other]
+
+    def of_rows(rows: pa.Table) -> pa.RecordBatch:
+        place, row, component, asks, settled = (
+            rows.column(c).to_numpy() for c in ("place", "row", "component", "asks", "settled")
+        )
+        bounds = np.flatnonzero(np.diff(place)) + 1
+        component, found = component.copy(), []
+        text, bands = rows.column("text").combine_chunks(), rows.column("bands").combine_chunks()
+        sketches = bands.flatten().to_numpy(zero_copy_only=False).reshape(-1, BANDS).view(np.uint16)
+        parts = [shingles(data, offsets, words) for _, _, data, offsets in runs(text)]
+        keys = np.concatenate([k for k, _ in parts])
+        begins = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(firsts) for _, firsts in parts]))])
+        for a, b in zip([0, *bounds.tolist()], [*bounds.tolist(), len(row)]):
+            if b - a > 1:
+                sets = _Sets(keys[begins[a] : begins[b]], begins[a : b + 1] - begins[a], sketches[a:b])
+                found += of_place(sets, row[a:b], component[a:b], asks[a:b], settled[a:b])
+        src, dst = zip(*found) if found else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # rows of a place that may go on in the next batch
+        for batch in batches:
+            if batch.num_rows:
+                rows = pa.Table.from_batches([batch])
+                rows = pa.concat_tables([held, rows]) if held else rows
+                place = rows.column("place").to_numpy()
+                last = int(np.searchsorted(place, place[-1]))
+                if last:
+                    yield of_rows(rows.slice(0, last))
+                held = rows.slice(last)
+        if held:
+            yield of_rows(held)
 
+    return links
 
-def _promising(least: float):
-    """Keep pairs whose estimated similarity reaches ``least``."""
 
-    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                equal = (_bands(batch.column("bands_a")) == _bands(batch.column("bands_b"))).mean(1)
-                keep = pa.array((equal - CHANCE) / (1 - CHANCE) >= least)
-                yield batch.select(["src", "dst"]).filter(keep)
+def _parts(rows: Column, shingles: Column) -> Column:
+    """In how many parts to split so many rows with so many shingles, for one task to hold any of them."""
+    return F.ceil(F.greatest(rows / PART_ROWS, shingles / PART_SHINGLES)).cast("long")
 
-    return promising
 
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("row"), F.col(parts))
 
-def _confirmed(words: int, percent: int):
-    """Keep pairs whose full shingle sets overlap by ``percent``."""
 
-    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = 64  # pairs at a time
-            for first in range(0, batch.num_rows, step):
-                part = batch.slice(first, step)
-                keep = []
-                sides = []
-                for name in ("text_a", "text_b"):
-                    sets = []
-                    for _, _, data, offsets in runs(part.column(name)):
-                        keys, firsts = shingles(data, offsets, words)
-                        sets += [keys[a:b] for a, b in zip(firsts[:-1], firsts[1:])]
-                    sides.append(sets)
-                for a, b in zip(*sides):
-                    both = len(np.intersect1d(a, b, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(a) + len(b) - both))
-                yield part.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
-
-    return confirmed
-
-
-def similar_links(nodes: DataFrame, words: int, percent: int) -> DataFrame:
+def similar_links(nodes: DataFrame, sketched: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of every document linked with another, directly or through others.
 
-    ``nodes`` is a stored table with row, text and bands, one row for each
-    distinct shingle set.
+    ``nodes`` has row, n_shingles and bands, one row for each distinct shingle
+    set; ``sketched`` is a stored table with the text and bands of these rows.
     """
-    banded = nodes.select("row", F.posexplode("bands").alias("band", "key"))
-    shared = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), F.min("row").alias("first"))
-    members = stored(banded.join(shared.filter("size > 1"), ["band", "key"]), "bucket-members")
-    involved = stored(
-        nodes.select("row", "text", "bands").join(members.select("row").distinct(), "row", "left_semi"), "candidates"
+    banded = nodes.select("row", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    shared = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), F.min("row").alias("hub"))
+    shared = stored(shared.filter("size > 1"), "shared-buckets")
+    members = banded.join(shared, ["band", "key"]).select("hub", "row", "n_shingles").distinct()
+    members = stored(members, "hub-members")
+
+    def compare(placed: DataFrame) -> DataFrame:
+        rows = sketched.select("row", "text", "bands").join(placed, "row")
+        ordered = rows.repartition("place").sortWithinPartitions("place")
+        return stored(ordered.mapInArrow(_links(words, percent), "src long, dst long"), "confirmed-links")
+
+    # First each document meets the others of its smallest hub, or of a part of them.
+    homes = members.groupBy("row", "n_shingles").agg(F.min("hub").alias("home"))
+    sizes = homes.groupBy("home").agg(_parts(F.count(F.lit(1)), F.sum("n_shingles")).alias("parts"))
+    homes = homes.join(stored(sizes, "home-sizes"), "home")
+    homes = stored(homes.select("row", F.xxhash64("home", _part("parts")).alias("place")), "homes")
+    links = compare(
+        homes.select(
+            "row", "place", F.col("row").alias("component"), F.lit(True).alias("asks"), F.lit(False).alias("settled")
+        )
     )
+    found = connected_components(links).withColumnRenamed("node", "row")
+
+    # Then, around each hub, all documents outside the largest component meet all others.
+    known = members.join(homes, "row").join(found, "row", "left")
+    known = stored(known.withColumn("component", F.coalesce("component", "row")), "placed-members")
+    counts = known.groupBy("hub", "component").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("n_shingles").alias("shingles"),
+        F.min("place").alias("least"),
+        F.max("place").alias("most"),
+    )
+    largest = F.max(F.struct("rows", "shingles", "component"))
+    hubs = counts.groupBy("hub").agg(
+        largest.alias("largest"),
+        F.sum("rows").alias("rows"),
+        F.sum("shingles").alias("shingles"),
+        F.count(F.lit(1)).alias("components"),
+        F.min("least").alias("least"),
+        F.max("most").alias("most"),
+    )
+    # Where all documents of a hub have met in one place, nothing is left to compare.
+    hubs = hubs.filter("components > 1 AND least < most").select(
+        "hub",
+        F.col("largest.component").alias("main"),
+        _parts(F.col("rows"), F.col("shingles")).alias("parts"),
+        _parts(F.col("rows") - F.col("largest.rows"), F.col("shingles") - F.col("largest.shingles")).alias("ask_parts"),
+    )
+    unsettled = known.join(stored(hubs, "open-hubs"), "hub").withColumn("settled", F.col("component") == F.col("main"))
 
-    def side(name: str, column: str, end: str) -> DataFrame:
-        return involved.select(F.col("row").alias(end), F.col(column).alias(name))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        sketched = pairs.distinct().join(side("bands_a", "bands", "src"), "src").join(side("bands_b", "bands", "dst"), "dst")
-        near = sketched.mapInArrow(_promising(percent / 100 - 0.2), "src long, dst long")
-        texts = near.join(side("text_a", "text", "src"), "src").join(side("text_b", "text", "dst"), "dst")
-        return stored(texts.mapInArrow(_confirmed(words, percent), "src long, dst long"), "confirmed-links")
-
-    links = confirm(members.filter("row != first").select(F.col("first").alias("src"), F.col("row").alias("dst")))
-    compared = 16
-    while True:
-        found = connected_components(links)
-        known = members.join(found.withColumnRenamed("node", "row"), "row", "left").withColumn(
-            "component", F.coalesce("component", "row")
-        )
-        ends = known.groupBy("band", "key").agg(
-            F.min("component").alias("lowest"), F.max("component").alias("highest")
-        )
-        mixed = stored(known.join(ends.filter("lowest < highest"), ["band", "key"]), "open-buckets")
-        # Each member is compared with the others with this chance, so about ``compared`` of a bucket are.
-        draw = F.pmod(F.xxhash64("row", F.lit(compared)), F.lit(1 << 30)) * F.col("size") < compared * (1 << 30)
-        chosen = mixed.filter(draw).select("band", "key", F.col("row").alias("src"), F.col("component").alias("other"))
-        pairs = chosen.join(mixed, ["band", "key"]).filter(F.col("other") != F.col("component"))
-        pairs = pairs.select(F.least("src", "row").alias("src"), F.greatest("src", "row").alias("dst"))
-        largest = mixed.agg(F.max("size")).first()[0]
-        if largest is None:
-            return found
-        links = links.unionByName(confirm(pairs))
-        if compared >= largest:
-            return connected_components(links)
-        compared *= 16
+    def meeting(rows: DataFrame, asks: bool, own: str, across: str) -> DataFrame:
+        """One row for each part of the other side that the documents meet."""
+        met = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(across) - 1)))
+        pair = (_part(own), F.col("other")) if asks else (F.col("other"), _part(own))
+        place = F.xxhash64("hub", *pair).alias("place")
+        return met.select("row", place, "component", F.lit(asks).alias("asks"), "settled")
+
+    asking = meeting(unsettled.filter("NOT settled"), True, "ask_parts", "parts")
+    more = compare(asking.unionByName(meeting(unsettled, False, "parts", "ask_parts")))
+    return connected_components(links.unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -205,8 +267,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     filled = sketched.filter("n_shingles > 0")
     # One row stands for all rows with the same set.
     same = stored(filled.groupBy(*sets).agg(F.min("row").alias("leader")), "distinct-sets")
-    nodes = sketched.join(same.select(F.col("leader").alias("row")), "row", "left_semi")
-    found = similar_links(nodes, words, percent).select(F.col("node").alias("leader"), "component")
+    leaders = same.select(F.col("leader").alias("row"))
+    nodes = sketched.select("row", "n_shingles", "bands").join(leaders, "row", "left_semi")
+    found = similar_links(nodes, sketched, words, percent).select(F.col("node").alias("leader"), "component")
     plain = [c for c in sketched.columns if c not in ("text", "bands")]
     lone = sketched.filter("n_shingles = 0").select(*plain, F.col("row").alias("component"))
     placed = filled.select(*plain).join(same, sets).join(found, "leader", "left")
