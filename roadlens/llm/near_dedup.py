@@ -36,6 +36,7 @@ register_pickle_by_value(sys.modules[__name__])
 BANDS, BAND_WIDTH = 25, 4  # a pair at 0.8 shares no band with a chance of two in a million
 MANTISSA = 10
 CHANCE = 0.17 / 2**MANTISSA  # registers of different minima that agree all the same
+FILTER_SLOTS = 1 << 20
 MARGIN = 0.2  # five standard errors of an estimate from all registers
 PART_ROWS, PART_SHINGLES = 2048, 1 << 21  # what a task compares at once
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 63, (BANDS * BAND_WIDTH, 2), dtype=np.uint64)
@@ -170,6 +171,19 @@ def _links(words: int, percent: int):
     return links
 
 
+def _likely(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is in ``keys``, and a few others, found before any shuffle.
+
+    The keys become single bits of at most FILTER_SLOTS numbers, so what is
+    broadcast has a fixed largest size.  The more keys, the more other rows pass.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS))
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({column}), 58) AS int))")
+    bits = keys.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    found = rows.withColumn("slot", slot).join(F.broadcast(bits), "slot")
+    return found.filter(F.col("bits").bitwiseAND(bit) != 0).drop("slot", "bits")
+
+
 def _parts(rows: Column, shingles: Column) -> Column:
     """In how many parts to split so many rows with so many shingles, for one task to hold any of them."""
     return F.ceil(F.greatest(rows / PART_ROWS, shingles / PART_SHINGLES)).cast("long")
@@ -182,17 +196,18 @@ def _part(parts: str) -> Column:
 def similar_links(nodes: DataFrame, sketched: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of every document linked with another, directly or through others.
 
-    ``nodes`` has row, n_shingles and bands, one row for each distinct shingle
-    set; ``sketched`` is a stored table with the text and bands of these rows.
+    ``nodes`` is a stored table with row, n_shingles and bands, one row for each
+    distinct shingle set; ``sketched`` is a stored table with the text and bands of these rows.
     """
-    banded = nodes.select("row", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    shared = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), F.min("row").alias("hub"))
-    shared = stored(shared.filter("size > 1"), "shared-buckets")
-    members = banded.join(shared, ["band", "key"]).select("hub", "row", "n_shingles").distinct()
-    members = stored(members, "hub-members")
+    banded = nodes.select("row", F.posexplode("bands").alias("band", "key"))
+    banded = banded.select("row", F.xxhash64("band", "key").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.min("row").alias("hub"), F.max("row").alias("last"))
+    shared = stored(shared.filter("hub < last").select("bucket", "hub"), "shared-buckets")
+    members = _likely(banded, shared, "bucket").join(shared, "bucket").select("hub", "row").distinct()
+    members = stored(members.join(nodes.select("row", "n_shingles"), "row"), "hub-members")
 
     def compare(placed: DataFrame) -> DataFrame:
-        rows = sketched.select("row", "text", "bands").join(placed, "row")
+        rows = _likely(sketched.select("row", "text", "bands"), placed, "row").join(placed, "row")
         ordered = rows.repartition("place").sortWithinPartitions("place")
         return stored(ordered.mapInArrow(_links(words, percent), "src long, dst long"), "confirmed-links")
 
@@ -268,7 +283,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # One row stands for all rows with the same set.
     same = stored(filled.groupBy(*sets).agg(F.min("row").alias("leader")), "distinct-sets")
     leaders = same.select(F.col("leader").alias("row"))
-    nodes = sketched.select("row", "n_shingles", "bands").join(leaders, "row", "left_semi")
+    nodes = stored(sketched.select("row", "n_shingles", "bands").join(leaders, "row", "left_semi"), "sketches")
     found = similar_links(nodes, sketched, words, percent).select(F.col("node").alias("leader"), "component")
     plain = [c for c in sketched.columns if c not in ("text", "bands")]
     lone = sketched.filter("n_shingles = 0").select(*plain, F.col("row").alias("component"))
