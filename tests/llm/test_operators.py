@@ -94,7 +94,9 @@ def test_quality_rejects_outliers_of_their_source(spark):
     assert got[2000]["base_failed"] and not got[1000]["base_failed"]
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("part_rows", [near_dedup.PART_ROWS, 8])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(near_dedup, "PART_ROWS", part_rows)  # 8: groups are split over many tasks
     base = _prose(8, 200).split()
     random = np.random.default_rng(0)
     texts = []
@@ -122,6 +124,11 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_near_duplicates_of_nothing(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string, row long")
+    assert near_dedup.near_duplicates(empty).count() == 0
+
+
 def test_token_counts_and_ids_are_the_librarys(docs):
     for path, blanks in ((BYTE_BPE, True), (WORD_BPE, False)):
         tokenizer = pieces.load(path)
