@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +61,23 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return mixture.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_place").select("whole.*")
 
 
+def _as_stored(docs: DataFrame) -> DataFrame:
+    """Id and text in the order of the files' names and rows, which Spark does not keep: it reads large files first.
+
+    Rows that do not come straight from files are in order already.
+    """
+    try:
+        file = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        return docs
+    # Part numbers have five digits or more, so longer names come later.
+    order = [F.length("file"), F.col("file"), F.col("place")]
+    return file.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+
+
 def packing_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents' tokens in sequences of 4096, piece by piece."""
-    return packing.packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The documents' tokens in sequences of 4096, piece by piece, numbered in the documents' order."""
+    return packing.packed_sequences(_as_stored(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

@@ -8,8 +8,9 @@ each one so that together they use up the histogram of classes.  Rounding down
 leaves a few documents over; these are cut freely to fill the small gaps of the
 combinations, and the rest of them follow each other in windows of their own.
 
-Documents stay near their neighbours, so an order given to them beforehand
-(a mixture of sources) survives packing.
+Documents stay near their neighbours and sequences are numbered in the order of
+their earliest document, so an order given to the documents beforehand (a
+mixture of sources) survives packing.
 """
 
 from __future__ import annotations
@@ -78,60 +79,82 @@ def repeats(shapes: np.ndarray, histogram: np.ndarray, steps: int = 200) -> np.n
     return counts
 
 
-def pack(lengths: list[int], window: int, shapes: np.ndarray) -> Iterator[list[Piece]]:
+def neighbours(shapes: np.ndarray, counts: np.ndarray, rest: list[list[Piece]]) -> list[list[Piece]]:
+    """The pieces of each planned combination, taken out of ``rest`` so that those put together lie close together.
+
+    Each combination in turn gets the earliest piece left, with the combination
+    whose other pieces come soonest.  Pieces that none needs stay in ``rest``,
+    evenly spread.
+    """
+    chosen = []
+    for c, needed in enumerate((counts @ shapes).tolist()):
+        picked = {(2 * k + 1) * len(rest[c]) // (2 * needed) for k in range(needed)}
+        chosen.append([p for i, p in enumerate(rest[c]) if i in picked][::-1])
+        rest[c] = [p for i, p in enumerate(rest[c]) if i not in picked]
+    kinds = np.flatnonzero(counts)
+    used, left = shapes[kinds] > 0, counts[kinds].copy()
+    soonest = np.array([pieces[-1][0] if pieces else np.inf for pieces in chosen], float)
+    planned = []
+    for _ in range(left.sum()):
+        fitting = np.flatnonzero(used[:, soonest.argmin()] & (left > 0))
+        kind = fitting[np.where(used[fitting], soonest, -1).max(axis=1).argmin()]
+        left[kind] -= 1
+        planned.append([chosen[c].pop() for c in np.flatnonzero(used[kind]) for _ in range(shapes[kinds[kind]][c])])
+        for c in np.flatnonzero(used[kind]):
+            soonest[c] = chosen[c][-1][0] if chosen[c] else np.inf
+    return planned
+
+
+def pack(lengths: list[int], window: int, shapes: np.ndarray) -> list[list[Piece]]:
     """The sequences for documents of these lengths; each token is in exactly one piece.
 
-    All sequences are full except for the last ones, whose lengths are falling
-    powers of two, which need no padding either.
+    Full sequences come in the order of their earliest document.  What does not
+    fill one follows in sequences whose lengths are falling powers of two,
+    which need no padding either.
     """
     classes = shapes.shape[1]
     rest: list[list[Piece]] = [[] for _ in range(classes)]
+    full: list[list[Piece]] = []
     for doc, length in enumerate(lengths):
         whole = length - length % window
-        for start in range(0, whole, window):
-            yield [(doc, start, window)]
+        full.extend([(doc, start, window)] for start in range(0, whole, window))
         if length > whole:
             rest[-(-(length - whole) * classes // window) - 1].append((doc, whole, length - whole))
-    for pieces in rest:
-        pieces.reverse()  # taken from the end, so in the order they came
-    counts = repeats(shapes, np.array([len(r) for r in rest]))
-    planned = [
-        [rest[c].pop() for c in np.flatnonzero(shapes[i]) for _ in range(shapes[i][c])]
-        for i in np.flatnonzero(counts)
-        for _ in range(counts[i])
-    ]
+    own = sum(p[2] for pieces in rest for p in pieces) // window
+    planned = neighbours(shapes, repeats(shapes, np.array([len(r) for r in rest])), rest)
     loose = [p for pieces in rest for p in pieces]
-
-    def fill(sequence: list[Piece], room: int) -> int:
-        """Move up to ``room`` tokens of the loose pieces into the sequence; returns the room left."""
-        while room and loose:
+    if (excess := len(planned) - own) > 0:  # too little is loose to fill all gaps: take some combinations apart
+        apart = {(2 * k + 1) * len(planned) // (2 * excess) for k in range(excess)}
+        loose.extend(p for i in apart for p in planned[i])
+        planned = [pieces for i, pieces in enumerate(planned) if i not in apart]
+    own -= len(planned)  # sequences of loose pieces only
+    loose.sort(reverse=True)  # taken from the end, so in the order they came
+
+    def fill(sequence: list[Piece], room: int) -> list[Piece]:
+        """The sequence with ``room`` tokens of the loose pieces moved into it."""
+        while room:
             doc, start, length = loose.pop()
             taken = min(room, length)
             sequence.append((doc, start, taken))
             if taken < length:
                 loose.append((doc, start + taken, length - taken))
             room -= taken
-        return room
-
-    at, last = 0, len(planned)
-    while at < last:
-        room = window - sum(p[2] for p in planned[at])
-        while room and sum(p[2] for p in loose) < room and last - 1 > at:
-            last -= 1  # too little is loose to fill the gap: take the last combination apart
-            loose.extend(planned[last])
-        if fill(planned[at], room):
-            loose.extend(planned[at])
-        else:
-            yield planned[at]
-        at += 1
+        return sequence
+
+    for pieces in planned:
+        while own and loose[-1] < min(pieces):
+            full.append(fill([], window))
+            own -= 1
+        full.append(fill(pieces, window - sum(p[2] for p in pieces)))
+    full.extend(fill([], window) for _ in range(own))
+    full.sort(key=min)
     left, size = sum(p[2] for p in loose), window
     while left:
         while size > left:
             size //= 2
-        sequence: list[Piece] = []
-        fill(sequence, size)
-        yield sequence
+        full.append(fill([], size))
         left -= size
+    return full
 
 
 def _pack(memory: Broadcast, window: int, end_id: int):

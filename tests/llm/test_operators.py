@@ -180,6 +180,45 @@ def test_packing_covers_every_token_once(unique):
         assert at <= 256 and at & (at - 1) == 0
 
 
+def test_packing_keeps_the_order_of_documents():
+    random, shapes = np.random.default_rng(4), packing.combinations()
+    # Long and short documents take turns, as two sources with such documents would.
+    lengths = [int(random.integers(3000, 9000) if i % 4 == 0 else random.integers(20, 2500)) for i in range(1200)]
+    sequences = packing.pack(lengths, 4096, shapes)
+    pieces = sorted(p for s in sequences for p in s)
+    assert [sum(n for d, _, n in pieces if d == doc) for doc in range(0, 1200, 50)] == lengths[::50]
+    assert sum(n for _, _, n in pieces) == sum(lengths)
+    full = [s for s in sequences if sum(p[2] for p in s) == 4096]
+    assert full == sequences[: len(full)] and len(sequences) - len(full) <= 12
+    firsts = [min(s)[0] for s in full]
+    assert firsts == sorted(firsts)
+    share = sum(lengths[::4]) / sum(lengths)
+    for part in np.array_split(np.arange(len(full)), 8):
+        long = sum(n for i in part for d, _, n in full[i] if d % 4 == 0)
+        assert abs(long / (4096 * len(part)) - share) < 0.1
+
+
+def test_pipeline_packs_stored_documents_in_order(spark, scratch_dir):
+    import corpus_pipeline
+
+    # Later files are larger, and Spark reads the largest first.
+    rows = [(i, _prose(i, 20 + 300 * (i // 50))) for i in range(200)]
+    for part in range(4):
+        table = spark.createDataFrame(rows[50 * part : 50 * part + 50], "doc_id long, text string").coalesce(1)
+        table.write.mode("append").parquet(f"{scratch_dir}/{part}")
+    names = [next(n for n in os.listdir(f"{scratch_dir}/{p}") if n.endswith(".parquet")) for p in range(4)]
+    os.mkdir(f"{scratch_dir}/docs")
+    for part, name in enumerate(names):
+        os.link(f"{scratch_dir}/{part}/{name}", f"{scratch_dir}/docs/part-{part:05}.parquet")
+    packed = corpus_pipeline.packing_stage(spark, spark.read.parquet(f"{scratch_dir}/docs"), "").collect()
+    firsts: dict[int, int] = {}
+    for row in packed:
+        firsts[row["sequence_id"]] = min(row["doc_id"], firsts.get(row["sequence_id"], 200))
+    first_of_task = [firsts[s] for s in sorted(firsts) if s % (1 << 40) == 0]
+    assert first_of_task == sorted(first_of_task) and first_of_task[0] == 0
+    assert {r["doc_id"] for r in packed} == set(range(200))
+
+
 def test_repeats_match_brute_force(unique):
     seen: set[bytes] = set()
     want = {}
