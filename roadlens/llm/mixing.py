@@ -1,76 +1,54 @@
 """Interleaving sources so that every stretch of the corpus holds them at their target weights.
 
-Each source is cut into blocks of about equal size.  A source of weight ``w``
-must have placed its k-th block (from 0) no earlier than slot ``k / w`` and
-before slot ``(k + 1) / w``: those are the block's release time and deadline.
-Taking, for every slot, the released block with the earliest deadline keeps
-each source within one block of its exact share at all times.
-
-Weights are rounded to whole slots of a cycle, so one cycle is scheduled and
-then repeated.  When a source runs out, the others go on at the same relative
-weights; no document is dropped or repeated.
+Each source is cut into blocks of about equal size.  If sources could be poured
+together, a source of weight ``w`` would give its k-th block (from 0) between
+the times ``k / w`` and ``(k + 1) / w``, on a clock that runs faster whenever a
+source has run out and the others share its place.  Taking, for every slot, the
+block with the earliest end among those whose time has begun keeps each source
+within one block of its exact share at all times, however long the corpus is.
+
+No document is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CYCLE = 1024  # slots in a cycle; more if there are very many sources
-
 
-def cycle_slots(units: list[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in one cycle of ``sum(units)`` slots.
+def schedule(blocks: Sequence[int], weights: Sequence[float]) -> Iterator[tuple[int, int]]:
+    """(source, block) for every slot in turn, with sources by their place in ``blocks``.
 
-    Source i places ``units[i]`` blocks.  Earliest deadline first over the
-    blocks released so far; ties go to the earlier source.
+    Weights count relative to each other; a source of weight 0 follows the
+    others.  Ties go to the earlier source.
     """
-    cycle = sum(units)
-    waiting = [(0, i) for i, u in enumerate(units) if u]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int]] = []
-    slots: list[list[int]] = [[] for _ in units]
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
+    count, weight = np.array(blocks, float), np.maximum(weights, max(weights, default=0) * 1e-9 or 1)
+    weights = weight.tolist()
+    # The clock's time and the slot at which each source runs out, and the weight of those still there before that.
+    ends = count / weight
+    order = np.argsort(ends, kind="stable")
+    ends, active = ends[order], np.cumsum(weight[order][::-1])[::-1]
+    slots = np.cumsum(np.diff(ends, prepend=0) * active)
+    waiting = [(0.0, i) for i, n in enumerate(blocks) if n]
+    ready: list[tuple[float, int]] = []
+    placed, stretch = [0] * len(blocks), 0
+    for slot in range(1, sum(blocks) + 1):
+        while stretch < len(slots) - 1 and slots[stretch] < slot:
+            stretch += 1
+        clock = ends[stretch] - (slots[stretch] - slot) / active[stretch]
+        # Rounding must not let a block in whose time begins just when the slot ends.
+        while waiting and (waiting[0][0] < clock * (1 - 1e-12) or not ready):
             _, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * cycle // units[i]), i))
+            heapq.heappush(ready, ((placed[i] + 1) / weights[i], i))
         _, i = heapq.heappop(ready)
-        slots[i].append(slot)
-        if len(slots[i]) < units[i]:
-            heapq.heappush(waiting, (len(slots[i]) * cycle // units[i], i))
-    return slots
-
-
-def whole_units(weights: np.ndarray, cycle: int) -> list[int]:
-    """Weights as whole slots of a cycle: at least one each, largest remainders first."""
-    exact = weights / weights.sum() * (cycle - len(weights))
-    units = np.floor(exact).astype(int) + 1
-    for i in np.argsort(units - 1 - exact, kind="stable")[: cycle - units.sum()]:
-        units[i] += 1
-    return units.tolist()
-
-
-def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> list[tuple]:
-    """(source, first_block, units, first_slot, cycle, slots) for each stretch until a source runs out.
-
-    Block b of a source lies in its last stretch with first_block <= b, at
-    ``first_slot + (b - first_block) // units * cycle + slots[(b - first_block) % units]``.
-    """
-    left, placed, first_slot, plan = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while active := [s for s, n in left.items() if n > 0]:
-        units = whole_units(np.array([weights[s] for s in active]), max(CYCLE, 4 * len(active)))
-        slots = cycle_slots(units)
-        cycles = min(-(-left[s] // u) for s, u in zip(active, units))
-        for source, u, own in zip(active, units, slots):
-            plan.append((source, placed[source], u, first_slot, sum(units), own))
-            placed[source] += min(left[source], cycles * u)
-            left[source] = max(0, left[source] - cycles * u)
-        first_slot += cycles * sum(units)
-    return plan
+        yield i, placed[i]
+        placed[i] += 1
+        if placed[i] < blocks[i]:
+            heapq.heappush(waiting, (placed[i] / weights[i], i))
 
 
 def target_weights(sizes: Mapping[str | None, int], power: float = 0.7) -> dict[str | None, float]:
@@ -105,10 +83,11 @@ def mixed(
     weights = weights or target_weights({s: chars for s, (chars, _) in totals.items()})
     if missing := [s for s in blocks if s not in weights]:
         raise ValueError(f"no target weight for sources {missing[:5]}")
-    spark = docs.sparkSession
-    plan = spark.createDataFrame(
-        schedule(blocks, weights),
-        "plan_source string, first_block long, units long, first_slot long, cycle long, slots array<int>",
+    names = list(blocks)
+    slots = schedule(list(blocks.values()), [weights[s] for s in names])
+    plan = docs.sparkSession.createDataFrame(
+        [(names[i], block, slot) for slot, (i, block) in enumerate(slots)],
+        "plan_source string, plan_block long, slot long",
     )
     order = F.xxhash64(F.lit("mix"), *[F.col(c).cast("string") for c in plain])
     keyed = docs.withColumns({"mix_size": size, "mix_order": order}).withColumn(
@@ -123,8 +102,17 @@ def mixed(
             F.col("source").alias("group_source"),
             F.col("mix_group").alias("group_number"),
             F.coalesce(F.sum("group_chars").over(upto), F.lit(0)).alias("group_start"),
+            "group_chars",
         )
     )
+    first, last = (F.floor(c / block_chars) for c in (F.col("group_start"), F.col("group_start") + F.col("group_chars") - 1))
+    # Each group with the slots of its blocks; a source's later blocks have later slots.
+    offsets = (
+        offsets.withColumn("group_block", F.explode(F.sequence(first, last)))
+        .join(plan, F.col("group_source").eqNullSafe(F.col("plan_source")) & (F.col("group_block") == F.col("plan_block")))
+        .groupBy("group_source", "group_number", "group_start")
+        .agg(F.min("group_block").alias("first_block"), F.array_sort(F.collect_list("slot")).alias("slots"))
+    )
     running = F.sum("mix_size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("mix_size")
     placed = (
         keyed.withColumn("mix_place", running)
@@ -135,22 +123,5 @@ def mixed(
         .withColumn("mix_place", F.col("mix_place") + F.col("group_start"))
         .withColumn("mix_block", F.floor(F.col("mix_place") / block_chars))
     )
-    # The plan has one row for each source and stretch, at most the square of the number of sources.
-    stretch = (
-        plan.withColumn(
-            "next_block", F.lead("first_block").over(Window.partitionBy("plan_source").orderBy("first_block"))
-        )
-    )
-    step = F.col("mix_block") - F.col("first_block")
-    slot = (
-        F.col("first_slot")
-        + F.floor(step / F.col("units")) * F.col("cycle")
-        + F.element_at("slots", (F.pmod(step, F.col("units")) + 1).cast("int"))
-    )
-    found = placed.join(
-        F.broadcast(stretch),
-        F.col("source").eqNullSafe(F.col("plan_source"))
-        & (F.col("mix_block") >= F.col("first_block"))
-        & (F.col("next_block").isNull() | (F.col("mix_block") < F.col("next_block"))),
-    )
-    return found.withColumn("mix_slot", slot).select(*docs.columns, "mix_block", "mix_slot", "mix_place")
+    slot = F.element_at("slots", (F.col("mix_block") - F.col("first_block") + 1).cast("int"))
+    return placed.withColumn("mix_slot", slot).select(*docs.columns, "mix_block", "mix_slot", "mix_place")

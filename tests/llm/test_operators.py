@@ -246,13 +246,22 @@ def test_common_prefixes_match_sorted_suffixes():
             assert same == (len(os.path.commonprefix([data[a:], data[b:]])) >= length)
 
 
-def test_sources_stay_within_a_block_of_their_share():
-    units = mixing.whole_units(np.array([5.0, 3.0, 1.0, 0.01]), 64)
-    slots = mixing.cycle_slots(units)
-    assert sorted(s for own in slots for s in own) == list(range(64))
-    for own, unit in zip(slots, units):
-        for time in range(65):
-            assert abs(sum(s < time for s in own) - time * unit / 64) < 1
+@pytest.mark.parametrize("weights", [[0.7, 0.3], [5.0, 3.0, 1.0, 0.01], [0.6, 0.3999, 0.0001]])
+def test_sources_stay_within_a_block_of_their_share(weights):
+    share = np.array(weights) / sum(weights)
+    blocks = np.ceil(share * 50_000).astype(int).tolist()
+    slots = list(mixing.schedule(blocks, weights))
+    for i, own in enumerate(share):
+        assert [block for source, block in slots if source == i] == list(range(blocks[i]))
+        placed = np.cumsum([source == i for source, _ in slots[:49_900]])
+        assert np.abs(placed - own * np.arange(1, 49_901)).max() < 1 + 1e-6
+
+
+def test_sources_left_share_the_place_of_those_that_ran_out():
+    order = [source for source, _ in mixing.schedule([100, 4000, 2000, 5], [0.5, 0.3, 0.2, 0])]
+    assert order[-5:] == [3] * 5 and sorted(order[:200]).count(0) in (99, 100)
+    for time in range(200, 5100, 50):
+        assert abs(order[200:time].count(1) - 0.6 * (time - 200)) < 2
 
 
 def test_mixture_keeps_every_row(docs):
