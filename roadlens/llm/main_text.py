@@ -33,12 +33,19 @@ TAG = re.compile(
 )
 HINT = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-INLINE = frozenset(
+UNQUOTED = re.compile(r"""=\s*[^\s"'>]+$""")  # a last value without quotes, which may end in "/"
+FORMULA = frozenset(
+    "annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+    "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover "
+    "none semantics".split()
+)
+INLINE = FORMULA | frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template svg math head title iframe object canvas textarea select".split())
+APART = frozenset(["annotation", "annotation-xml", "mtd"])  # inline, but not joined to the text before
+HIDDEN = frozenset("script style noscript template svg head title iframe object canvas textarea select".split())
 # A start tag ends an open element of its group, up to the nearest of the enclosing ones.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -103,7 +110,7 @@ def parse(source: str) -> Page:
         if not tag:
             continue
         tag = tag.lower()
-        if tag not in INLINE:
+        if tag not in INLINE or tag in APART:
             page.texts.append((stack[-1][1], " "))
         if end:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
@@ -114,6 +121,9 @@ def parse(source: str) -> Page:
             continue
         if tag in VOID:
             continue
+        # Only drawings and formulas have start tags that close themselves.
+        if (tag == "svg" or tag in FORMULA) and rest.endswith("/") and not UNQUOTED.search(rest):
+            continue
         if tag in HIDDEN:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             at = close.end() if close else (size if tag in ("script", "style", "textarea", "title") else at)

@@ -297,6 +297,17 @@ def test_main_text_of_pages(spark):
     assert {(r["page_id"], r["text"], r["n_chars"]) for r in got if r["page_id"] != 1} == {(2, "", 0), (None, "", 0)}
 
 
+def test_main_text_keeps_formulas_and_what_follows_a_closed_drawing():
+    page = """<html><body><header><svg class="icon" href="#menu"/></header><article><h1>Falling stones</h1>
+    <p>A stone falls <math><mi>s</mi><mo>=</mo><mn>5</mn><mspace width="1em"/><msup><mi>t</mi><mn>2</mn></msup></math>
+    metres in its first seconds, <math/>if nothing holds it up.</p><svg width=10/><text>a drawing</text></svg>
+    <p>Feathers take longer, as everyone knows who has dropped one.</p></article><svg><path d="M0"/></svg></body></html>"""
+    assert main_text.main_text(page, main_text.train()) == (
+        "Falling stones A stone falls s=5t2 metres in its first seconds, if nothing holds it up. "
+        "Feathers take longer, as everyone knows who has dropped one."
+    )
+
+
 def test_pipeline_on_small_and_empty_tables(spark, docs):
     import corpus_pipeline
 
