@@ -11,6 +11,9 @@ that hash serves as their meeting place:
 2. the stretches of text around those, each once per chunk, meet by hash.
    There the Burrows-Wheeler transform of all stretches is expanded up to the
    wanted length, which groups equal strings, and the earliest of each stays;
+   A hash with too many stretches for one sort (those around a very common
+   line, say) is left out: its windows meet one by one, by a hash of all their
+   bytes, which spreads them over all tasks;
 3. every chunk gets its verdicts back and cuts its documents.
 
 Only hashes of the whole corpus are shuffled, and text only where something
@@ -114,11 +117,12 @@ def _batch(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
 
 
 def _report(length: int, buckets: int):
-    """Each chunk's smallest hashes, dealt to buckets; those it holds twice come with a mark."""
+    """Each chunk's smallest hashes, dealt to buckets, and how often it holds each: the power of two, rounded up."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, offsets in _rows(batches):
             keys, counts = np.unique(_chunk_stretches(text, offsets, length)[0], return_counts=True)
+            powers = np.ceil(np.log2(counts)).astype(np.uint8)
             home = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(home, kind="stable")
             cuts = np.searchsorted(home[order], np.arange(buckets + 1))
@@ -128,45 +132,76 @@ def _report(length: int, buckets: int):
                     "bucket": (list(range(buckets)), pa.int32()),
                     "chunk": ([row["chunk"]] * buckets, pa.int64()),
                     "keys": ([keys[s].tobytes() for s in spans], pa.binary()),
-                    "twice": ([(counts[s] > 1).tobytes() for s in spans], pa.binary()),
+                    "powers": ([powers[s].tobytes() for s in spans], pa.binary()),
                 }
             )
 
     return report
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """For each chunk of one bucket, those of its hashes that occur at least twice in the corpus."""
-    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")]
-    twice = [np.frombuffer(t.as_buffer(), bool) for t in table.column("twice")]
-    every, double = np.concatenate(keys), np.concatenate(twice)
-    order = np.argsort(every)
-    ranked = every[order]
-    repeated = np.zeros(len(every), bool)
-    repeated[order[1:]] = ranked[1:] == ranked[:-1]
-    repeated[order[:-1]] |= ranked[1:] == ranked[:-1]
-    repeated |= double
-    cuts = np.cumsum([0] + [len(k) for k in keys])
-    found = [k[repeated[a:b]].tobytes() for k, a, b in zip(keys, cuts[:-1], cuts[1:])]
-    return pa.table({"chunk": table.column("chunk"), "shared": pa.array(found, pa.binary())})
+def _shared(length: int) -> Callable[[pa.Table], pa.Table]:
+    """For each chunk of one bucket, those of its hashes that occur at least twice in the corpus.
 
+    Hashes with more stretches than can be sorted at once are listed apart, as common.
+    """
+    most = PART_BYTES // (2 * length - GRAM)
+
+    def shared(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")]
+        powers = np.concatenate([np.frombuffer(p.as_buffer(), np.uint8) for p in table.column("powers")])
+        every = np.concatenate(keys)
+        order = np.argsort(every)
+        heads = np.flatnonzero(np.append(True, every[order][1:] != every[order][:-1])[: len(every)])
+        totals = np.add.reduceat(np.exp2(powers[order], dtype=np.float32), heads) if len(heads) else np.zeros(0)
+        count = np.zeros(len(every), np.float32)
+        count[order] = np.repeat(totals, np.diff(np.append(heads, len(every))))
+        common = count > most
+        cuts = np.cumsum([0] + [len(k) for k in keys])
+        pairs = list(zip(keys, cuts[:-1], cuts[1:]))
+        repeated = (count > 1) & ~common
+        return pa.table(
+            {
+                "chunk": table.column("chunk"),
+                "shared": pa.array([k[repeated[a:b]].tobytes() for k, a, b in pairs], pa.binary()),
+                "common": pa.array([k[common[a:b]].tobytes() for k, a, b in pairs], pa.binary()),
+            }
+        )
 
-def _candidates(row: dict, text: np.ndarray, offsets: np.ndarray, length: int):
-    """The chunk's stretches at shared hashes: hash, start, windows and a hash of their bytes."""
-    shared = np.sort(np.frombuffer(b"".join(row["shared"]), np.uint64))
-    keys, starts, sizes = _chunk_stretches(text, offsets, length)
-    if len(shared):
-        keep = shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys
-    else:
-        keep = np.zeros(len(keys), bool)
-    keys, starts, sizes = keys[keep], starts[keep], sizes[keep]
-    prints = np.zeros(len(keys), np.uint64)
+    return shared
+
+
+def _among(keys: np.ndarray, packed: list[bytes]) -> np.ndarray:
+    """Which of the hashes are in the packed lists."""
+    wanted = np.sort(np.frombuffer(b"".join(packed), np.uint64))
+    if not len(wanted):
+        return np.zeros(len(keys), bool)
+    return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+
+
+def _prints(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the bytes of each run of windows; ``starts`` ascend."""
+    prints = np.zeros(len(starts), np.uint64)
     for first in range(0, len(text), 1 << 20):  # a part at a time, to save memory
         a, b = np.searchsorted(starts, [first, first + (1 << 20)])
         if a < b:
             spans = Spans(text[first : first + (1 << 20) + 2 * length])
             prints[a:b] = spans.hashes(starts[a:b] - first, starts[a:b] - first + sizes[a:b] + length - 1)
-    return keys, starts, sizes, prints
+    return prints
+
+
+def _candidates(row: dict, text: np.ndarray, offsets: np.ndarray, length: int):
+    """The chunk's stretches at shared hashes, and the single windows at common ones.
+
+    Stretches are hash, start, windows and a hash of their bytes; windows are start and a hash of their bytes.
+    """
+    keys, starts, sizes = _chunk_stretches(text, offsets, length)
+    common = _among(keys, row["common"])
+    wide = sizes[common]
+    single = np.arange(wide.sum()) + np.repeat(starts[common] - np.cumsum(wide) + wide, wide)
+    keep = _among(keys, row["shared"])
+    keys, starts, sizes = keys[keep], starts[keep], sizes[keep]
+    windows = single, _prints(text, single, np.ones(len(single), np.int64), length)
+    return (keys, starts, sizes, _prints(text, starts, sizes, length)), windows
 
 
 def _order(doc_ids: list, row: np.ndarray) -> np.ndarray:
@@ -175,19 +210,32 @@ def _order(doc_ids: list, row: np.ndarray) -> np.ndarray:
     return ids[row]
 
 
+def _earliest(prints: np.ndarray, ids: np.ndarray, doc: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where each distinct hash comes first in its chunk."""
+    order = np.lexsort((starts, doc, ids, prints))
+    return order[np.concatenate([[True], prints[order][1:] != prints[order][:-1]])[: len(order)]]
+
+
 def _send(length: int, buckets: int):
-    """The distinct candidate stretches of each chunk, each where it is earliest, dealt to buckets."""
+    """The distinct candidate stretches and windows of each chunk, each where it is earliest, dealt to buckets."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, offsets in _rows(batches):
-            keys, starts, sizes, prints = _candidates(row, text, offsets, length)
+            (keys, starts, sizes, prints), (single, windows) = _candidates(row, text, offsets, length)
+            doc = np.searchsorted(offsets, single, "right") - 1
+            window_ids = _order(row["doc_ids"], doc)
+            first = _earliest(windows, window_ids, doc, single)
+            windows, window_ids = windows[first], window_ids[first]
+            window_home = (windows % np.uint64(buckets)).astype(np.int64)
+            by = np.argsort(window_home, kind="stable")
+            windows, window_ids = windows[by], window_ids[by]
+            cuts = np.searchsorted(window_home[by], np.arange(buckets + 1))
             doc = np.searchsorted(offsets, starts, "right") - 1
             ids = _order(row["doc_ids"], doc)
-            order = np.lexsort((starts, doc, ids, prints))
-            order = order[np.concatenate([[True], prints[order][1:] != prints[order][:-1]])[: len(order)]]
+            order = _earliest(prints, ids, doc, starts)
             home = (keys[order] % np.uint64(buckets)).astype(np.int64)
-            for bucket in np.unique(home).tolist():
-                own = order[home == bucket]
+            for bucket in np.union1d(home, window_home).tolist():
+                own, apart = order[home == bucket], slice(cuts[bucket], cuts[bucket + 1])
                 ends = starts[own] + sizes[own] + length - 1
                 texts = [text[a:b].tobytes() for a, b in zip(starts[own], ends)]
                 yield _batch(
@@ -201,12 +249,26 @@ def _send(length: int, buckets: int):
                         "sizes": ([sizes[own].tobytes()], pa.binary()),
                         "keys": ([keys[own].tobytes()], pa.binary()),
                         "texts": ([pa.compress(b"".join(texts), "zstd", asbytes=True)], pa.binary()),
+                        "windows": ([windows[apart].tobytes()], pa.binary()),
+                        "window_ids": ([window_ids[apart].tobytes()], pa.binary()),
                     }
                 )
 
     return send
 
 
+def _later_windows(table: pa.Table) -> list[bytes]:
+    """For each chunk of one bucket, the hashes of those single windows that another chunk holds earlier."""
+    windows = [np.frombuffer(w.as_buffer(), np.uint64) for w in table.column("windows")]
+    ids = np.concatenate([np.frombuffer(i.as_buffer(), np.int64) for i in table.column("window_ids")])
+    every, counts = np.concatenate(windows), [len(w) for w in windows]
+    order = np.lexsort((np.repeat(table.column("chunk").to_numpy(), counts), ids, every))
+    later = np.zeros(len(every), bool)
+    later[order[1:]] = every[order][1:] == every[order][:-1]
+    cuts = np.cumsum([0, *counts])
+    return [w[later[a:b]].tobytes() for w, a, b in zip(windows, cuts[:-1], cuts[1:])]
+
+
 def _earlier(length: int) -> Callable[[pa.Table], pa.Table]:
     """Marks, for every stretch of one bucket, the windows whose bytes also start earlier in the corpus."""
 
@@ -223,7 +285,7 @@ def _earlier(length: int) -> Callable[[pa.Table], pa.Table]:
         fresh = np.ones(len(by), bool)
         for x in (ids, chunk, docs):
             fresh[1:] = fresh[1:] & (x[by][1:] == x[by][:-1])
-        fresh[0] = False
+        fresh[:1] = False
         place = np.empty(len(by), np.int64)
         place[by] = np.cumsum(~fresh)
         place = (place << 36) + starts
@@ -271,6 +333,7 @@ def _earlier(length: int) -> Callable[[pa.Table], pa.Table]:
                 "prints": pa.array([prints[a:b].tobytes() for a, b in pairs], pa.binary()),
                 "ids": pa.array([((docs[a:b] << 36) + starts[a:b]).tobytes() for a, b in pairs], pa.binary()),
                 "marks": pa.array([packed[a:b].tobytes() for a, b in pairs], pa.binary()),
+                "later": pa.array(_later_windows(table), pa.binary()),
             }
         )
 
@@ -285,12 +348,18 @@ def _cut(length: int):
         for row, text, offsets in _rows(batches):
             gone = np.zeros(len(text) + 1, np.int64)
             if row["prints"]:
-                _, starts, sizes, prints = _candidates(row, text, offsets, length)
+                (_, starts, sizes, prints), (single, windows) = _candidates(row, text, offsets, length)
+                doc = np.searchsorted(offsets, single, "right") - 1
+                again = np.ones(len(single), bool)
+                again[_earliest(windows, _order(row["doc_ids"], doc), doc, single)] = False
+                again |= _among(windows, row["later"])
+                gone[single[again]] += 1
+                gone -= np.bincount(single[again] + length, minlength=len(gone))
                 judged = np.frombuffer(b"".join(row["prints"]), np.uint64)
                 where = np.frombuffer(b"".join(row["ids"]), np.int64)
                 marks = np.frombuffer(b"".join(row["marks"]), np.uint8).reshape(len(judged), -1)
                 order = np.argsort(judged)
-                match = order[np.searchsorted(judged[order], prints)]
+                match = order[np.searchsorted(judged[order], prints)] if len(prints) else order[:0]
                 doc = np.searchsorted(offsets, starts, "right") - 1
                 column = np.arange(width)
                 sent = where[match] == (doc << 36) + starts - offsets[doc]
@@ -334,17 +403,21 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chunks = stored(rows.mapInArrow(_chunks, CHUNK), "text-chunks")
     reported = chunks.select("chunk", "offsets", "text").mapInArrow(
-        _report(length, buckets), "bucket int, chunk long, keys binary, twice binary"
+        _report(length, buckets), "bucket int, chunk long, keys binary, powers binary"
     )
-    shared = reported.groupBy("bucket").applyInArrow(_shared, "chunk long, shared binary")
-    shared = stored(shared.groupBy("chunk").agg(F.collect_list("shared").alias("shared")), "shared-hashes")
+    shared = reported.groupBy("bucket").applyInArrow(_shared(length), "chunk long, shared binary, common binary")
+    shared = shared.groupBy("chunk").agg(*[F.collect_list(c).alias(c) for c in ("shared", "common")])
+    shared = stored(shared, "shared-hashes")
     asked = chunks.join(shared, "chunk")
     sent = asked.mapInArrow(
         _send(length, buckets),
-        "bucket int, chunk long, prints binary, ids binary, docs binary, starts binary, sizes binary, keys binary, texts binary",
+        "bucket int, chunk long, prints binary, ids binary, docs binary, starts binary, sizes binary, keys binary, texts binary, "
+        "windows binary, window_ids binary",
+    )
+    judged = sent.groupBy("bucket").applyInArrow(
+        _earlier(length), "chunk long, prints binary, ids binary, marks binary, later binary"
     )
-    judged = sent.groupBy("bucket").applyInArrow(_earlier(length), "chunk long, prints binary, ids binary, marks binary")
-    verdicts = judged.groupBy("chunk").agg(*[F.collect_list(c).alias(c) for c in ("prints", "ids", "marks")])
+    verdicts = judged.groupBy("chunk").agg(*[F.collect_list(c).alias(c) for c in ("prints", "ids", "marks", "later")])
     verdicts = stored(verdicts, "repeat-verdicts")
     return asked.join(verdicts, "chunk", "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, starts array<long>, lengths array<long>, kept binary"

@@ -219,10 +219,10 @@ def test_pipeline_packs_stored_documents_in_order(spark, scratch_dir):
     assert {r["doc_id"] for r in packed} == set(range(200))
 
 
-def test_repeats_match_brute_force(unique):
+def _without_repeats(texts: list[str | None]) -> dict[int, bytes]:
     seen: set[bytes] = set()
     want = {}
-    for doc_id, text in enumerate(TEXTS):
+    for doc_id, text in enumerate(texts):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for p in range(len(data) - 99):
@@ -230,11 +230,33 @@ def test_repeats_match_brute_force(unique):
                 gone[p : p + 100] = True
             seen.add(data[p : p + 100])
         want[doc_id] = np.frombuffer(data, np.uint8)[~gone].tobytes()
+    return want
+
+
+@pytest.mark.parametrize("part_bytes", [repeats.PART_BYTES, 400])
+def test_repeats_match_brute_force(unique, monkeypatch, part_bytes):
+    monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)  # 400: most passages count as very common
     got = repeats.without_repeats(unique).collect()
-    assert {r["doc_id"]: bytes(r["kept"]) for r in got} == want
+    assert {r["doc_id"]: bytes(r["kept"]) for r in got} == _without_repeats(TEXTS)
     assert all(sum(r["lengths"]) == r["n_bytes"] - len(r["kept"]) for r in got)
 
 
+def test_a_line_in_most_documents_is_not_sorted_at_once(spark, monkeypatch):
+    part, sort = 20_000, repeats.long_matches
+
+    def bounded(text, length):
+        assert len(text) < 3 * part
+        return sort(text, length)
+
+    monkeypatch.setattr(repeats, "PART_BYTES", part)
+    monkeypatch.setattr(repeats, "long_matches", bounded)
+    line = _prose(50, 14)
+    texts = [f"{_prose(100 + i % 900, 30)} {line} {_prose(2000 + i % 700, 30)}" for i in range(1000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = repeats.without_repeats(rows).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in got} == _without_repeats(texts)
+
+
 def test_common_prefixes_match_sorted_suffixes():
     random = np.random.default_rng(3)
     for _ in range(60):
