@@ -7,7 +7,8 @@ centre and spread of its ordinary texts: starting from medians, each
 concentration step keeps the three quarters of the rows nearest to the current
 centre and takes mean and covariance of those, which never raises the
 determinant.  Texts far from their cell's centre by Mahalanobis distance are
-rejected.
+rejected.  A cell with few texts says little about what is ordinary, so its
+texts are held against all texts of their language, or against all there are.
 
 Each step is a grouped quantile and grouped sums over one narrow stored table,
 both pre-aggregated before the shuffle, so a source that holds most of the
@@ -24,7 +25,7 @@ from operator import add
 import numpy as np
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.staging import stored
@@ -124,8 +125,9 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 60.0, least_rows: int = 50
 
     Adds base_failed, distance (squared; NULL if the fixed limits already
     failed) and kept.  A NULL text has no words and fails.  NULL languages and
-    sources form cells of their own.  Cells with fewer than ``least_rows``
-    texts are pooled by language.  Equal rows get equal verdicts, and an empty
+    sources form cells of their own.  Texts of cells with fewer than
+    ``least_rows`` are judged by all texts of their language, and where the
+    language has fewer too, by all texts.  Equal rows get equal verdicts, and an empty
     input an empty result.
     """
     counted = stored(
@@ -133,15 +135,36 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 60.0, least_rows: int = 50
     )
     own = F.to_json(F.struct("lang", "source"))
     passed = counted.filter(~F.col("base_failed")).withColumns(_statistics()).withColumn("own_cell", own)
-    sizes = passed.groupBy("own_cell").agg(F.count(F.lit(1)).alias("cell_rows"))
-    shared = F.to_json(F.struct("lang"))
+    by_language = Window.partitionBy("lang")
+    sizes = stored(
+        passed.groupBy("own_cell", "lang")
+        .agg(F.count(F.lit(1)).alias("cell_rows"))
+        .withColumn("language_rows", F.sum("cell_rows").over(by_language))
+        .withColumn("least_cell", F.min("cell_rows").over(by_language))
+        .drop("lang"),
+        "cell-sizes",
+    )
+    language, everything = F.concat(F.lit("language "), F.to_json(F.struct("lang"))), F.lit("all")
+    large, large_language = F.col("cell_rows") >= least_rows, F.col("language_rows") >= least_rows
+    some_rare = not sizes.filter(~large_language).isEmpty()
+    # Each text is judged by one cell, and counts towards all those it belongs to that judge any.
     described = stored(
-        passed.join(sizes, "own_cell").withColumn(
-            "cell", F.when(F.col("cell_rows") >= least_rows, F.col("own_cell")).otherwise(shared)
+        passed.join(sizes, "own_cell").withColumns(
+            {
+                "cell": F.when(large, F.col("own_cell")).when(large_language, language).otherwise(everything),
+                "cells": F.array_compact(
+                    F.array(
+                        F.when(large, F.col("own_cell")),
+                        F.when(large_language & (F.col("least_cell") < least_rows), language),
+                        F.when(F.lit(some_rare), everything),
+                    )
+                ),
+            }
         ),
         "text-statistics",
     )
-    judged = described.join(ordinary_texts(described), "cell").withColumn("distance", _distance())
+    estimates = ordinary_texts(described.select(F.explode("cells").alias("cell"), *STATISTICS))
+    judged = described.join(estimates, "cell").withColumn("distance", _distance())
     judged = judged.withColumn("kept", F.col("distance") <= cutoff)
     failed = counted.filter("base_failed").withColumns(
         {"distance": F.lit(None).cast("double"), "kept": F.lit(False)}

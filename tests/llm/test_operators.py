@@ -94,6 +94,17 @@ def test_quality_rejects_outliers_of_their_source(spark):
     assert got[2000]["base_failed"] and not got[1000]["base_failed"]
 
 
+def test_quality_judges_rare_sources_by_other_texts(spark):
+    def junk(seed: int) -> str:  # made-up: words with symbols stuck to them
+        return " ".join(w + "%%%" for w in _prose(seed, 60).split())
+
+    rows = [(i, _prose(i, 60 + i), "en", None) for i in range(120)]
+    rows += [(200, junk(1), "en", "rare"), (201, _prose(201, 80), "en", "small")]
+    rows += [(202, junk(2), "xx", "rare"), (203, _prose(203, 80), None, "small")]
+    got = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(got) == len(rows) and {r["doc_id"] for r in got if not r["kept"]} == {200, 202}
+
+
 @pytest.mark.parametrize("part_rows", [near_dedup.PART_ROWS, 8])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, part_rows):
     monkeypatch.setattr(near_dedup, "PART_ROWS", part_rows)  # 8: groups are split over many tasks
