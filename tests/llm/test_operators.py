@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from roadlens.llm import (
@@ -306,6 +307,20 @@ def test_mixture_keeps_every_row(docs):
         mixing.mixed(docs, {"s0": 1.0})
 
 
+def test_mixture_of_thousands_of_sources_is_scheduled_in_a_task(spark, monkeypatch):
+    plain = mixing.schedule
+
+    def inside_task(blocks, weights):
+        assert TaskContext.get() is not None
+        return plain(blocks, weights)
+
+    monkeypatch.setattr(mixing, "schedule", inside_task)
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "repeat('x', id % 40) AS text", "concat('site', id * id % 7919) AS source")
+    rows = mixing.mixed(docs, block_chars=20).collect()
+    blocks = {(r["source"], r["mix_block"], r["mix_slot"]) for r in rows}
+    assert len(rows) == 12_000 and len({b[:2] for b in blocks}) == len({b[2] for b in blocks}) == len(blocks)
+
+
 def test_toxicity_on_held_out_and_misspelt_words(spark):
     # Made-up insults: two invented words stand for toxic language.
     random, vocabulary = np.random.default_rng(5), LONG.split()
