@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.pieces import Pieces, load, shared
+from roadlens.llm.encoding import Encoder, load, shared
 
 register_pickle_by_value(sys.modules[__name__])
 
@@ -162,8 +163,7 @@ def _pack(memory: Broadcast, window: int, end_id: int):
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(memory.value, lambda ids: np.array(ids, "<u4").tobytes(), b"".join, blanks=False)
-        end, shapes = np.array([end_id], "<u4").tobytes(), combinations()
+        encoder, shapes = Encoder(memory.value), combinations()
         sequence_id = TaskContext.get().partitionId() << 40
 
         def sequences(doc_ids: list, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -184,10 +184,11 @@ def _pack(memory: Broadcast, window: int, end_id: int):
 
         doc_ids, texts, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                doc_ids.append(doc_id)
-                texts.append(pieces.encode(text.as_py() or "") + end)
-                held += len(texts[-1]) // 4
+            for first, last, ids, bounds in encoder.encode(batch.column("text"), end_id):
+                doc_ids.extend(batch.column("doc_id")[first:last].to_pylist())
+                raw = ids.astype("<u4").tobytes()
+                texts.extend(raw[4 * a : 4 * b] for a, b in pairwise(bounds.tolist()))
+                held += len(ids)
                 if held >= GROUP_TOKENS:
                     yield from sequences(doc_ids, texts)
                     doc_ids, texts, held = [], [], 0

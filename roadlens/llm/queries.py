@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import exact_dedup, main_text, mixing, near_dedup, packing, quality, repeats, token_counts, token_files, toxicity
+from roadlens.llm import bin_packing, exact_dedup, main_text, mixing, near_dedup, packing, quality, repeats, token_counts, token_files, toxicity
 from roadlens.workspace import new_folder
 
 
@@ -87,6 +87,12 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def best_fit_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Whole documents in as few sequences of 2048 tokens as they fit, with a checksum of each piece's ids."""
+    pieces = bin_packing.best_fit_sequences(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def held_out() -> Column:
     """One row in five, by its id, is kept from training."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0

@@ -13,31 +13,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.pieces import Pieces, load, shared
+from roadlens.llm.encoding import Encoder, load, shared
 
 register_pickle_by_value(sys.modules[__name__])
 
 
-def single_tokens(tokenizer) -> list[str]:
-    """Every string of the vocabulary that encodes, alone, as exactly one token."""
+def single_tokens(tokenizer) -> dict[str, int]:
+    """Every string of the vocabulary that encodes, alone, as exactly one token, with that token."""
     strings = tokenizer.decode_batch([[i] for i in range(tokenizer.get_vocab_size())], skip_special_tokens=False)
     encoded = tokenizer.encode_batch(strings, add_special_tokens=False)
-    return [s for s, e in zip(strings, encoded) if len(e.ids) == 1]
+    return {s: e.ids[0] for s, e in zip(strings, encoded) if len(e.ids) == 1}
 
 
 def _count(memory: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(memory.value, len, sum, blanks=True)
+        encoder = Encoder(memory.value)
         for batch in batches:
-            texts = (t.as_py() or "" for t in batch.column("text"))
-            sizes = np.array([(len(t.encode()), pieces.encode(t)) for t in texts], np.int64).reshape(-1, 2)
+            texts = batch.column("text")
+            sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
+            tokens = [np.diff(offsets) - 1 for _, _, _, offsets in encoder.encode(texts, end_id=0)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes[:, 0]), pa.array(sizes[:, 1])],
+                [batch.column("doc_id"), sizes, pa.array(np.concatenate([np.zeros(0, np.int64), *tokens]))],
                 ["doc_id", "n_bytes", "n_tokens"],
             )
 
@@ -54,7 +56,7 @@ def token_counts(
     tokens; repeated rows and NULL ids are counted like any other.
     """
     tokenizer = load(tokenizer_file)
-    memory = shared(docs.sparkSession, tokenizer, dict.fromkeys(single_tokens(tokenizer), 1))
+    memory = shared(docs.sparkSession, tokenizer, single_tokens(tokenizer))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     counted = rows.mapInArrow(_count(memory), "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

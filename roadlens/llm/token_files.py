@@ -1,7 +1,7 @@
 """Token ids of a corpus in one long array, with Elias-Fano coded document boundaries.
 
 The ids of all documents follow one another in ascending id order.  They are
-kept in blocks, each a self-contained record: the documents' ids, where each
+kept in blocks of a few megabytes of text, each a self-contained record: the documents' ids, where each
 document starts (a rising sequence, coded in about two bits plus the logarithm
 of the mean length a document), and the token ids as 16 or 32 bits each.
 A block's select structure finds any document's span without decoding the
@@ -12,7 +12,7 @@ will do, and a lost task rewrites only its own blocks.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,10 @@ from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.pieces import Pieces, load, shared
+from roadlens.llm.encoding import Encoder, load, shared
 
 register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_TOKENS = 1 << 20  # a block is closed once it has so many; a longer document has a block of its own
 SAMPLE = 64  # one select sample for so many boundaries
 BLOCK_SCHEMA = "part int, part_offset long, doc_ids array<long>, n_tokens long, boundaries binary, width int, ids binary"
 
@@ -84,31 +83,18 @@ class EliasFano:
 
 def _encode(memory: Broadcast, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = max(memory.value["tokenizer"].get_vocab_size(), end_id + 1)
+        encoder, part, written = Encoder(memory.value), TaskContext.get().partitionId(), 0
+        vocabulary = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
-        pieces = Pieces(memory.value, lambda ids: np.array(ids, kind).tobytes(), b"".join, blanks=True)
-        part, written, end = TaskContext.get().partitionId(), 0, np.array([end_id], kind).tobytes()
-        doc_ids, texts, held = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            starts = np.cumsum([0] + [len(t) // kind.itemsize for t in texts])
-            row = {
-                "part": part, "part_offset": written, "doc_ids": doc_ids, "n_tokens": int(starts[-1]),
-                "boundaries": EliasFano.encode(starts), "width": kind.itemsize, "ids": b"".join(texts),
-            }
-            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
-
+        kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                doc_ids.append(doc_id)
-                texts.append(pieces.encode(text.as_py() or "") + end)
-                held += len(texts[-1]) // kind.itemsize
-                if held >= BLOCK_TOKENS:
-                    yield block()
-                    doc_ids, texts, held, written = [], [], 0, written + held
-        if texts:
-            yield block()
+            for first, end, ids, starts in encoder.encode(batch.column("text"), end_id):
+                row = {
+                    "part": part, "part_offset": written, "doc_ids": batch.column("doc_id")[first:end].to_pylist(), "n_tokens": len(ids),
+                    "boundaries": EliasFano.encode(starts), "width": kind.itemsize, "ids": ids.astype(kind).tobytes(),
+                }
+                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
+                written += len(ids)
 
     return encode
 
@@ -126,33 +112,43 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     ordered.mapInArrow(_encode(memory, end_id), BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            starts = EliasFano(row["boundaries"]).all()
-            ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4").tobytes()
-            spans = [ids[4 * a : 4 * b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(row["doc_ids"], pa.int64()),
-                    pa.array(starts[:-1] + row["before"]),
-                    pa.array(np.diff(starts)),
-                    pa.array(spans, pa.binary()),
-                ],
-                ["doc_id", "start", "n_tokens", "ids"],
-            )
-
-
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def _decode(wanted: frozenset[int] | None):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                boundaries, doc_ids = EliasFano(row["boundaries"]), row["doc_ids"]
+                if wanted is None:
+                    bounds = boundaries.all()
+                    starts, ends = bounds[:-1], bounds[1:]
+                else:
+                    places = [i for i, doc_id in enumerate(doc_ids) if doc_id in wanted]
+                    doc_ids = [doc_ids[i] for i in places]
+                    starts, ends = (np.array([boundaries.select(i + k) for i in places], np.int64) for k in (0, 1))
+                ids = np.frombuffer(row["ids"], f"<u{row['width']}")
+                spans = [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids, pa.int64()), pa.array(starts + row["before"]), pa.array(ends - starts), pa.array(spans, pa.binary())],
+                    ["doc_id", "start", "n_tokens", "ids"],
+                )
+
+    return decode
+
+
+def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] | None = None) -> DataFrame:
     """doc_id, start, n_tokens and ids (little-endian 32-bit) of every document in the folder.
 
     ``start`` counts the ids of all documents before this one.  An empty
-    folder gives no rows.
+    folder gives no rows.  With ``doc_ids``, a short list, only those documents
+    are read: blocks without them are skipped, and in the others their spans
+    are selected without decoding the rest.
     """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     totals = blocks.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     upto = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = totals.select("part", F.coalesce(F.sum("total").over(upto), F.lit(0)).alias("part_start"))
+    if doc_ids is not None:
+        blocks = blocks.filter(F.arrays_overlap("doc_ids", F.array(*map(F.lit, doc_ids)).cast("array<long>")))
     # One row for each task that wrote the folder, so it stays small enough to broadcast.
     placed = blocks.join(F.broadcast(parts), "part").withColumn("before", F.col("part_start") + F.col("part_offset"))
-    return placed.mapInArrow(_decode, "doc_id long, start long, n_tokens long, ids binary")
+    wanted = None if doc_ids is None else frozenset(doc_ids)
+    return placed.mapInArrow(_decode(wanted), "doc_id long, start long, n_tokens long, ids binary")

@@ -6,19 +6,21 @@ import hashlib
 import os
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from roadlens.llm import (
+    encoding,
     exact_dedup,
     main_text,
     mixing,
     near_dedup,
     packing,
-    pieces,
     quality,
     repeats,
     suffixes,
@@ -141,13 +143,28 @@ def test_near_duplicates_of_nothing(spark):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
-def test_token_counts_and_ids_are_the_librarys(docs):
-    for path, blanks in ((BYTE_BPE, True), (WORD_BPE, False)):
-        tokenizer = pieces.load(path)
-        encoder = pieces.Pieces({"tokenizer": tokenizer, "known": {}, "parts": {}, "words": {}}, list, lambda x: sum(x, []), blanks)
-        for text in filter(None, TEXTS):
-            assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
-    tokenizer = pieces.load(BYTE_BPE)
+def _encoded(encoder, texts):
+    """The ids of each text, without the end token."""
+    runs = encoder.encode(pa.array(texts, pa.string()), end_id=7)
+    return [ids[a : b - 1].tolist() for _, _, ids, bounds in runs for a, b in pairwise(bounds.tolist())]
+
+
+@pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE])
+def test_ids_are_the_librarys(path, monkeypatch):
+    tokenizer, random = encoding.load(path), np.random.default_rng(5)
+    # Made-up texts of characters that tokenizers treat in special ways: white space of all kinds, marks, other scripts.
+    odd = [*" \n\t\x0b\x1c\x85\xa0\u2003\u3000\ufeffabB1'.<|>-éİÀ×÷ĀяΣ中가\u0301\u0338", "  ", "'s", "'S", "<|endoftext|>", "😀"]
+    texts = [None, *filter(None, TEXTS), *("".join(random.choice(odd, random.integers(0, 12))) for _ in range(5000))]
+    want = [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    encoder = encoding.Encoder({"tokenizer": tokenizer, "known": {}})
+    assert _encoded(encoder, texts) == want
+    monkeypatch.setattr(encoding, "REMEMBERED_CHARS", 100)
+    monkeypatch.setattr(encoding, "RUN_BYTES", 2000)
+    assert _encoded(encoder, texts) == want
+
+
+def test_token_counts_are_the_librarys(docs):
+    tokenizer = encoding.load(BYTE_BPE)
     sizes = {(len(t.encode()), len(tokenizer.encode(t, add_special_tokens=False).ids)) for t in filter(None, TEXTS)}
     got = token_counts.token_counts(docs.filter("doc_id <> 9"), BYTE_BPE).collect()
     assert {(r["n_bytes"], r["n_tokens"]) for r in got} == sizes | {(0, 0)}
@@ -163,20 +180,22 @@ def test_boundaries_round_trip():
 def test_token_files_round_trip(spark, docs, scratch_dir):
     token_files.write_token_files(docs, BYTE_BPE, f"{scratch_dir}/tokens")
     got = sorted(token_files.read_token_files(spark, f"{scratch_dir}/tokens").collect(), key=lambda r: r["start"])
-    tokenizer, start = pieces.load(BYTE_BPE), 0
+    tokenizer, start = encoding.load(BYTE_BPE), 0
     want = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
     for row, (doc_id, text) in zip(got, want, strict=True):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert (row["doc_id"], row["start"], row["n_tokens"]) == (doc_id, start, len(ids))
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids
         start += len(ids)
+    some = token_files.read_token_files(spark, f"{scratch_dir}/tokens", doc_ids=[6, 9, 77]).collect()
+    assert sorted(some) == sorted(r for r in got if r["doc_id"] in (6, 9))
     token_files.write_token_files(docs.limit(0), BYTE_BPE, f"{scratch_dir}/none")
     assert token_files.read_token_files(spark, f"{scratch_dir}/none").count() == 0
 
 
 def test_packing_covers_every_token_once(unique):
     got = packing.packed_sequences(unique, WORD_BPE, window=256).collect()
-    tokenizer = pieces.load(WORD_BPE)
+    tokenizer = encoding.load(WORD_BPE)
     for doc_id, text in enumerate(TEXTS):
         parts = sorted((r for r in got if r["doc_id"] == doc_id), key=lambda r: r["start"])
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
