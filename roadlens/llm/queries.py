@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bin_packing, exact_dedup, main_text, mixing, near_dedup, packing, quality, repeats, token_counts, token_files, toxicity
+from roadlens.llm import bin_packing, divergence, exact_dedup, main_text, mixing, near_dedup, packing, quality, repeats, token_counts, token_files, toxicity
 from roadlens.workspace import new_folder
 
 
@@ -93,6 +93,11 @@ def best_fit_documents(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def source_word_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and in which."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
+
+
 def held_out() -> Column:
     """One row in five, by its id, is kept from training."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
