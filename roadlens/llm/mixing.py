@@ -20,7 +20,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 register_pickle_by_value(sys.modules[__name__])
@@ -75,28 +75,42 @@ def target_weights(sizes: Mapping[str | None, int], power: float = 0.7) -> dict[
     return {s: float(max(1, n)) ** power for s, n in sizes.items()}
 
 
+RESULTS = ("mix_block", "mix_slot", "mix_place")
+
+
 def mixed(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     block_chars: int = 100_000,
     rows_together: int = 5_000,
+    size: Column | None = None,
 ) -> DataFrame:
-    """``docs`` (text, source and any other columns) with mix_block, mix_slot and mix_place added.
+    """``docs`` (source and any other columns) with mix_block, mix_slot and mix_place added.
 
     Within a source documents come in a fixed pseudo-random order and are cut
     into blocks of ``block_chars`` characters; sorting by (mix_slot, mix_place)
     gives the mixture.  ``weights`` maps sources to weights and defaults to
-    ``target_weights``; a source it lacks is an error.  A NULL source is a
-    source, and empty or NULL texts count one character.  Running totals are
-    taken over groups of about ``rows_together`` rows, so a source with most
-    of the rows is spread over many tasks.  The driver sees one row a source;
-    one task works out the slots, about a second for 30 GB.
+    ``target_weights``; a source it lacks is an error.  ``size`` is a document's
+    number of characters, by default that of its ``text``; all columns are
+    shuffled, so large tables should give ids and sizes and join their texts
+    afterwards.  A NULL source is a source, and empty or NULL texts count one
+    character.  Columns that have the names of the new ones are replaced.
+
+    Running totals are taken over groups of about ``rows_together`` rows, so a
+    source with most of the rows is spread over many tasks.  The driver sees one
+    row a source; one task works out the slots, about a second for 30 GB.
     """
-    size = F.greatest(F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))), F.lit(1)).cast("long")
-    plain = [c for c in docs.columns if c != "text"]
+    size = F.length(F.col("text").cast("string")) if size is None else size
+    size = F.greatest(F.coalesce(size, F.lit(1)), F.lit(1)).cast("long")
+    plain = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    text = F.xxhash64("text") if "text" in docs.columns else F.lit(0)
+    # The columns of ``docs`` stay apart, so that none clashes with those used here.
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole")
+    order = F.xxhash64(F.lit("mix"), *[c.cast("string") for c in plain])
+    keyed = docs.select(whole, F.col("source"), size.alias("size"), order.alias("order"), text.alias("tie"))
     totals = {
         r["source"]: (r["chars"], r["rows"])
-        for r in docs.groupBy("source").agg(F.sum(size).alias("chars"), F.count(F.lit(1)).alias("rows")).collect()
+        for r in keyed.groupBy("source").agg(F.sum("size").alias("chars"), F.count(F.lit(1)).alias("rows")).collect()
     }
     groups = max([1, *(-(-rows // rows_together) for _, rows in totals.values())])
     blocks = {s: -(-chars // block_chars) for s, (chars, _) in sorted(totals.items(), key=lambda x: str(x[0]))}
@@ -107,18 +121,15 @@ def mixed(
         [(s, n, float(weights[s])) for s, n in blocks.items()], "source string, blocks long, weight double"
     )
     plan = sources.coalesce(1).mapInArrow(_plan, "plan_source string, plan_block long, slot long")
-    order = F.xxhash64(F.lit("mix"), *[F.col(c).cast("string") for c in plain])
-    keyed = docs.withColumns({"mix_size": size, "mix_order": order}).withColumn(
-        "mix_group", F.pmod("mix_order", F.lit(groups))
-    )
-    within = Window.partitionBy("source", "mix_group").orderBy("mix_order", "text")
-    upto = Window.partitionBy("source").orderBy("mix_group").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("group", F.pmod("order", F.lit(groups)))
+    within = Window.partitionBy("source", "group").orderBy("order", "tie")
+    upto = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        keyed.groupBy("source", "mix_group")
-        .agg(F.sum("mix_size").alias("group_chars"))
+        keyed.groupBy("source", "group")
+        .agg(F.sum("size").alias("group_chars"))
         .select(
             F.col("source").alias("group_source"),
-            F.col("mix_group").alias("group_number"),
+            F.col("group").alias("group_number"),
             F.coalesce(F.sum("group_chars").over(upto), F.lit(0)).alias("group_start"),
             "group_chars",
         )
@@ -131,15 +142,13 @@ def mixed(
         .groupBy("group_source", "group_number", "group_start")
         .agg(F.min("group_block").alias("first_block"), F.array_sort(F.collect_list("slot")).alias("slots"))
     )
-    running = F.sum("mix_size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("mix_size")
+    running = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = (
         keyed.withColumn("mix_place", running)
-        .join(
-            offsets,
-            F.col("source").eqNullSafe(F.col("group_source")) & (F.col("mix_group") == F.col("group_number")),
-        )
+        .join(offsets, F.col("source").eqNullSafe(F.col("group_source")) & (F.col("group") == F.col("group_number")))
         .withColumn("mix_place", F.col("mix_place") + F.col("group_start"))
         .withColumn("mix_block", F.floor(F.col("mix_place") / block_chars))
     )
     slot = F.element_at("slots", (F.col("mix_block") - F.col("first_block") + 1).cast("int"))
-    return placed.withColumn("mix_slot", slot).select(*docs.columns, "mix_block", "mix_slot", "mix_place")
+    kept = [F.col("whole").getField(c).alias(c) for c in docs.columns if c not in RESULTS]
+    return placed.withColumn("mix_slot", slot).select(*kept, *RESULTS)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.staging import stored
-from roadlens.llm.text_stats import text_counts
+from roadlens.llm.text_stats import COUNTS, text_counts
 
 register_pickle_by_value(sys.modules[__name__])
 
@@ -128,8 +128,11 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 60.0, least_rows: int = 50
     sources form cells of their own.  Texts of cells with fewer than
     ``least_rows`` are judged by all texts of their language, and where the
     language has fewer too, by all texts.  Equal rows get equal verdicts, and an empty
-    input an empty result.
+    input an empty result.  Columns that have the names of the new ones are replaced.
     """
+    ids = [c for c in docs.columns if c not in ("text", "lang", "source")]
+    # The other columns stay apart, so that none clashes with those used here.
+    docs = docs.select("text", "lang", "source", F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in ids]).alias("ids"))
     counted = stored(
         text_counts(docs).withColumn("base_failed", base_failed()), "text-counts"
     )
@@ -169,4 +172,6 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 60.0, least_rows: int = 50
     failed = counted.filter("base_failed").withColumns(
         {"distance": F.lit(None).cast("double"), "kept": F.lit(False)}
     )
-    return judged.select(failed.columns).unionByName(failed)
+    results = [*COUNTS, "base_failed", "distance", "kept"]
+    kept = [F.col("ids").getField(c).alias(c) for c in ids if c not in results]
+    return judged.select(failed.columns).unionByName(failed).select(*kept, "lang", "source", *results)

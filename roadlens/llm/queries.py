@@ -45,8 +45,8 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Each document's place in the interleaved corpus."""
-    mixture = mixing.mixed(_table(spark, root, "documents").select("doc_id", "source", "text"))
-    return mixture.drop("text")
+    docs = _table(spark, root, "documents").select("doc_id", "source", F.length("text").alias("chars"))
+    return mixing.mixed(docs, size=F.col("chars")).drop("chars")
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -23,12 +23,14 @@ from roadlens.llm import (
     packing,
     quality,
     repeats,
+    staging,
     suffixes,
     text_stats,
     token_counts,
     token_files,
     toxicity,
 )
+from roadlens import workspace
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -326,6 +328,37 @@ def test_mixture_keeps_every_row(docs):
         mixing.mixed(docs, {"s0": 1.0})
 
 
+def test_clashing_columns_do_no_harm(spark):
+    text = _prose(9, 60)
+    rows = spark.createDataFrame(
+        [(i, text, "en", "a", 7, 7, 7, 7) for i in range(3)],
+        "doc_id long, text string, lang string, source string, n_words int, slots int, cell int, mix_slot int",
+    )
+    mixture = mixing.mixed(rows)
+    assert mixture.columns == [*rows.columns[:-1], *mixing.RESULTS]
+    assert {(r["slots"], r["n_words"], r["mix_slot"]) for r in mixture.collect()} == {(7, 7, 0)}
+    verdicts = quality.quality_verdicts(rows).collect()
+    assert [(r["n_words"], r["slots"], r["cell"]) for r in verdicts] == [(60, 7, 7)] * 3
+
+
+def test_places_in_the_mixture_follow_from_its_rules(spark):
+    random = np.random.default_rng(6)
+    rows = [(i, "x" * int(random.integers(0, 300)), f"s{i * i % 3}") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    got = mixing.mixed(docs, {"s0": 2.0, "s1": 1.0}, block_chars=1000, rows_together=40).collect()
+    slots = {}
+    counts = {s: -(-sum(max(1, len(t)) for _, t, x in rows if x == s) // 1000) for s in ("s0", "s1")}
+    for slot, (source, block) in enumerate(mixing.schedule(list(counts.values()), [2.0, 1.0])):
+        slots[list(counts)[source], block] = slot
+    for source in counts:
+        at = 0
+        # Within a source, documents follow each other without gaps, each in the slot of the block it begins in.
+        for row in sorted((r for r in got if r["source"] == source), key=lambda r: r["mix_place"]):
+            assert (row["mix_place"], row["mix_block"], row["mix_slot"]) == (at, at // 1000, slots[source, at // 1000])
+            at += max(1, len(row["text"]))
+        assert at > 1000 * (counts[source] - 1)
+
+
 def test_mixture_of_thousands_of_sources_is_scheduled_in_a_task(spark, monkeypatch):
     plain = mixing.schedule
 
@@ -375,6 +408,27 @@ def test_main_text_keeps_formulas_and_what_follows_a_closed_drawing():
     )
 
 
+def test_pipeline_deletes_what_stages_leave(spark, docs, scratch_dir):
+    import corpus_pipeline
+
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    shared = workspace.shared_root(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
+    packed = corpus_pipeline.run(spark, scratch_dir)
+    left = {n.rsplit("-", 1)[0] for n in set(os.listdir(shared)) - before if not n.startswith("rdd-")}  # Spark's own checkpoints
+    assert left == {n.replace(" ", "-") for n, _ in corpus_pipeline.STAGES}
+    assert packed.count() > 0
+
+
+def test_rows_of_files_keep_their_numbers(spark, scratch_dir):
+    for part in range(2):
+        spark.range(part * 50, part * 50 + 50).coalesce(1).write.parquet(f"{scratch_dir}/{part}")
+    rows = staging.numbered(spark.read.parquet(f"{scratch_dir}/0", f"{scratch_dir}/1"), "row")
+    numbers = {r["whole"]["id"]: r["row"] for r in rows.collect()}
+    assert len(set(numbers.values())) == 100
+    assert all(numbers[r["id"]] == r["row"] for r in rows.filter("whole.id % 7 = 0").select("row", "whole.id").collect())
+
+
 def test_pipeline_on_small_and_empty_tables(spark, docs):
     import corpus_pipeline
 
