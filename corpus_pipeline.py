@@ -10,54 +10,50 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import exact_dedup, mixing, near_dedup, packing, quality
-from roadlens.llm.staging import stored
+from roadlens.llm.staging import discarding, from_files, numbered, stored
+from roadlens.workspace import new_folder
 
 ROW = "row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """id, text and grouping columns with a stored row number, beside ``docs`` itself under ``whole``."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole")
-    return stored(docs.select(whole).withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+def _fields(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.select(ROW, *[F.col(f"whole.{n}").alias(n) for n in names])
 
 
-def _fields(numbered: DataFrame, *names: str) -> DataFrame:
-    return numbered.select(ROW, *[F.col(f"whole.{n}").alias(n) for n in names])
-
-
-def _keep(numbered: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _keep(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The original columns of the rows that were not turned down."""
     dropped = stored(verdicts.filter("NOT kept").select(ROW), "dropped-rows")
-    return numbered.join(dropped, ROW, "left_anti").select("whole.*")
+    return rows.join(dropped, ROW, "left_anti").select("whole.*")
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    numbered = _numbered(docs)
-    return _keep(numbered, quality.quality_verdicts(_fields(numbered, "lang", "source", "text")))
+    rows = numbered(docs, ROW)
+    return _keep(rows, quality.quality_verdicts(_fields(rows, "lang", "source", "text")))
 
 
 def exact_dedup_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
-    numbered = _numbered(docs)
-    return _keep(numbered, exact_dedup.duplicate_groups(_fields(numbered, "doc_id", "text"), row_col=ROW))
+    rows = numbered(docs, ROW)
+    return _keep(rows, exact_dedup.duplicate_groups(_fields(rows, "doc_id", "text"), row_col=ROW))
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    numbered = _numbered(docs)
-    return _keep(numbered, near_dedup.near_duplicates(_fields(numbered, "doc_id", "text")))
+    rows = numbered(docs, ROW)
+    return _keep(rows, near_dedup.near_duplicates(_fields(rows, "doc_id", "text")))
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, in an order that interleaves the sources at their target weights."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole")
-    mixture = mixing.mixed(docs.select("doc_id", "source", "text", whole))
+    rows = numbered(docs, ROW)
+    sizes = rows.select(ROW, F.col("whole.source").alias("source"), F.length("whole.text").alias("chars"))
+    slots = stored(mixing.mixed(sizes, size=F.col("chars")).select(ROW, "mix_slot", "mix_place"), "mixture")
+    mixture = rows.join(slots, ROW)
     return mixture.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_place").select("whole.*")
 
 
@@ -66,10 +62,9 @@ def _as_stored(docs: DataFrame) -> DataFrame:
 
     Rows that do not come straight from files are in order already.
     """
-    try:
-        file = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
-    except AnalysisException:
+    if not from_files(docs):
         return docs
+    file = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
     # Part numbers have five digits or more, so longer names come later.
     order = [F.length("file"), F.col("file"), F.col("place")]
     return file.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
@@ -90,8 +85,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to ``root``/documents.parquet."""
+    """Apply all stages to ``root``/documents.parquet.
+
+    What a stage writes for itself is deleted once its result is stored.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        path = new_folder(spark, name.replace(" ", "-"))
+        with discarding(spark):
+            stage(spark, docs, root).write.option("compression", "zstd").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
