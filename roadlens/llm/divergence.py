@@ -1,9 +1,10 @@
 """How the sources of each language differ in their words: by how much, and in which ones.
 
 Texts are factored into chunks between white space.  Chunks are counted per
-source, inside tasks first; each distinct chunk is then split into terms once,
-and the terms are joined with the chunk's counts.  A term stays if enough
-documents of its language hold it.
+source and document, inside tasks first; each distinct chunk is then split into
+terms once, and the terms are joined with the chunk's counts.  A term stays if
+enough documents of its language hold it; beyond that number documents are no
+longer told apart, so the counts of the most common words stay small.
 
 Every figure is an exact integer.  A source gives a term the share
 ``1 + floor(10^9 (count + 1) / (all counts + terms))``, and two shares p and q
@@ -14,9 +15,11 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,44 +29,150 @@ from roadlens.llm.staging import stored
 
 register_pickle_by_value(sys.modules[__name__])
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SCALE = 10**9
-RUN_BYTES = 1 << 24
-# docs counts documents; where there are one or two, first_doc and last_doc are all of them.
-CHUNKS = "place int, chunk string, n long, docs long, first_doc long, last_doc long"
+RUN_BYTES = 1 << 22
+TOGETHER = 1 << 17  # sorted rows merged at once
+# How often a source (by its number) uses a word in one document, or in MANY: enough for the word to stay.
+POSTING = np.dtype([("place", "<i4"), ("n", "<i8"), ("doc", "<i8")])
+MANY = -1
 
+_TERM, _LOWER = np.zeros(256, bool), np.arange(256, dtype=np.uint8)
+_TERM[65:91] = _TERM[97:123] = _TERM[128:] = True
+_LOWER[65:91] += 32
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct chunks of each source with their counts, for a few thousand documents at a time."""
+
+def _merged(word: np.ndarray, postings: np.ndarray, least_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Postings of each word (by its number) with those of one source and document, or of enough documents, added up."""
+
+    def firsts(*columns: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0)))
+
+    if not len(postings):
+        return word, postings
+    key = word * (int(postings["place"].max()) + 1) + postings["place"]
+    order = np.lexsort((postings["doc"], key))
+    key, word, postings = key[order], word[order], postings[order]
+    heads = firsts(key, postings["doc"])
+    n = np.add.reduceat(postings["n"], heads)
+    key, word, postings = key[heads], word[heads], postings[heads]
+    postings["n"] = n
+    heads = firsts(key)
+    docs = np.diff(np.append(heads, len(key)))
+    enough = (docs >= least_docs) | (postings["doc"][heads] == MANY)
+    postings["n"][heads[enough]] = np.add.reduceat(n, heads)[enough]
+    postings["doc"][heads[enough]] = MANY
+    stay = ~np.repeat(enough, docs)
+    stay[heads] = True
+    return word[stay], postings[stay]
+
+
+def _packed(word: np.ndarray, postings: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct words, and the postings of each as bytes."""
+    heads = np.flatnonzero(np.append(True, word[1:] != word[:-1])) if len(word) else np.zeros(0, np.int64)
+    bounds = (np.append(heads, len(word)) * POSTING.itemsize).astype(np.int32)
+    return word[heads], pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(bounds), pa.py_buffer(postings.tobytes())])
+
+
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All postings of a column, and the row of each."""
+    rows = column.to_pylist()
+    return np.repeat(np.arange(len(rows)), [len(r) // POSTING.itemsize for r in rows]), np.frombuffer(b"".join(rows), POSTING)
+
+
+def _words(data: np.ndarray, mask: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All runs of masked bytes inside the rows, and where each row's begin."""
+    starts, ends, firsts = word_spans(mask, offsets)
+    bounds = np.append(0, np.cumsum(ends - starts))
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[mask])), firsts
+
+
+def _sorted_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``keys``, many at a time, with equal ones always together."""
+    held: list[pa.Table] = []
     for batch in batches:
-        places, docs = (batch.column(c).to_numpy().astype(np.int64) for c in ("place", "doc"))
-        for first, _, data, offsets in runs(batch.column("text"), RUN_BYTES):
-            mask = word_mask(data)
-            starts, _, firsts = word_spans(mask, offsets)
-            if not len(starts):
-                continue
-            letters = np.concatenate([[0], np.cumsum(mask)])
-            bounds = np.append(letters[starts], letters[-1])
-            words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[mask])).dictionary_encode()
-            row = first + np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
-            key = places[row] * len(words.dictionary) + words.indices.to_numpy()
-            order = np.argsort(key, kind="stable")  # rows stay in order within each key
-            key, doc = key[order], docs[row[order]]
-            new = np.append(True, key[1:] != key[:-1])
-            heads, other = np.flatnonzero(new), new | np.append(True, doc[1:] != doc[:-1])
+        held.append(pa.Table.from_batches([batch]))
+        if sum(map(len, held)) >= TOGETHER:
+            rows = pa.concat_tables(held)
+            last = reduce(pc.and_, [pc.equal(rows.column(k), rows.column(k)[-1]) for k in keys])
+            whole = len(rows) - pc.sum(last).as_py()
+            held = [rows.slice(whole)]
+            if whole:
+                yield rows.slice(0, whole)
+    if held:
+        yield pa.concat_tables(held)
+
+
+def _chunks(least_docs: int):
+    """Distinct chunks between white space with their postings, a few thousand documents at a time."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, docs = (batch.column(c).to_numpy() for c in ("place", "doc"))
+            for first, _, data, offsets in runs(batch.column("text"), RUN_BYTES):
+                found, firsts = _words(data, word_mask(data), offsets)
+                found = found.dictionary_encode()
+                row = first + np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
+                postings = np.empty(len(row), POSTING)
+                postings["place"], postings["n"], postings["doc"] = places[row], 1, docs[row]
+                chunk, packed = _packed(*_merged(found.indices.to_numpy().astype(np.int64), postings, least_docs))
+                names = found.dictionary.take(pa.array(chunk)).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([names, packed], ["chunk", "postings"])
+
+    return chunks
+
+
+def _terms(least_docs: int, lang_of: np.ndarray):
+    """Postings of the terms of each language, splitting every distinct chunk once."""
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _sorted_groups(batches, "chunk"):
+            row, postings = _unpacked(rows.column("postings"))
+            chunks = rows.column("chunk").combine_chunks().dictionary_encode()
+            _, _, data, offsets = next(runs(chunks.dictionary, sys.maxsize >> 1))
+            found, firsts = _words(_LOWER[data], _TERM[data], offsets)
+            found = found.dictionary_encode()
+            # Each posting of a chunk counts for all of its terms.
+            chunk = chunks.indices.to_numpy()[row]
+            held = np.diff(firsts)[chunk]
+            place = np.repeat(firsts[chunk] - np.cumsum(held) + held, held) + np.arange(held.sum())
+            postings = np.repeat(postings, held)
+            lang = lang_of[postings["place"]]
+            word = found.indices.to_numpy()[place].astype(np.int64) * len(lang_of) + lang
+            word, packed = _packed(*_merged(word, postings, least_docs))
+            names = found.dictionary.take(pa.array(word // len(lang_of))).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(word % len(lang_of), pa.int32()), names, packed], ["lang", "term", "postings"])
+
+    return terms
+
+
+def _kept(least_docs: int):
+    """The terms in enough documents of their language, with all counts."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _sorted_groups(batches, "lang", "term"):
+            langs, terms = rows.column("lang").to_numpy(), rows.column("term").combine_chunks()
+            row, postings = _unpacked(rows.column("postings"))
+            same = (langs[1:] == langs[:-1]) & pc.equal(terms[1:], terms[:-1]).to_numpy(zero_copy_only=False)
+            heads = np.flatnonzero(np.append(True, ~same))
+            word, postings = _merged((np.cumsum(np.append(True, ~same)) - 1)[row], postings, least_docs)
+            # Every document belongs to one source, so those of all sources add up.
+            stay = np.bincount(word, np.where(postings["doc"] == MANY, least_docs, 1), len(heads)) >= least_docs
+            postings = postings[stay[word]]
+            word = word[stay[word]]
+            # Documents no longer matter: one count for each source.
+            postings["doc"] = MANY
+            word, postings = _merged(word, postings, least_docs)
+            bounds = np.searchsorted(word, np.append(np.flatnonzero(stay), len(heads))).astype(np.int32)
+            counts = pa.StructArray.from_arrays([pa.array(postings["place"]), pa.array(postings["n"])], ["place", "n"])
+            at = heads[stay]
+            totals = np.diff(np.append(0, np.cumsum(postings["n"]))[bounds])
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(key[heads] // len(words.dictionary), pa.int32()),
-                    words.dictionary.take(pa.array(key[heads] % len(words.dictionary))).cast(pa.string()),
-                    pa.array(np.diff(np.append(heads, len(key)))),
-                    pa.array(np.add.reduceat(other.astype(np.int64), heads)),
-                    pa.array(doc[heads]),
-                    pa.array(doc[np.append(heads[1:], len(key)) - 1]),
-                ],
-                [field.split()[0] for field in CHUNKS.split(", ")],
+                [pa.array(langs[at]), terms.take(pa.array(at)), pa.array(totals), pa.ListArray.from_arrays(pa.array(bounds), counts)],
+                ["lang", "term", "lang_n", "counts"],
             )
 
+    return kept
+
 
 def share(count: np.ndarray, total: np.ndarray | int) -> np.ndarray:
     """1 + floor(10^9 (count + 1) / total) by long division, three digits at a time, so that nothing overflows."""
@@ -83,17 +192,16 @@ def _share(count: Column, total: Column) -> Column:
     return F.call_function("div", F.lit(SCALE) * (count + 1).cast("decimal(20,0)"), total.cast("decimal(20,0)")) + 1
 
 
-def _apart(languages: dict[str, tuple[list[int], np.ndarray]]):
+def _apart(languages: dict[int, tuple[list[int], np.ndarray]]):
     """Sums of differences between all sources of a language, over the terms of a task."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {}
         for batch in batches:
-            langs = np.array(batch.column("lang").to_pylist(), object)
-            rows, counts = batch.column("counts"), batch.column("counts").flatten()
-            row = np.repeat(np.arange(len(rows)), np.diff(rows.offsets.to_numpy()))
-            place, n = (counts.field(k).to_numpy() for k in ("place", "n"))
-            for lang in set(langs):
+            langs, counts = batch.column("lang").to_numpy(), batch.column("counts")
+            row = np.repeat(np.arange(len(langs)), np.diff(counts.offsets.to_numpy()))
+            place, n = (counts.flatten().field(k).to_numpy() for k in ("place", "n"))
+            for lang in set(langs.tolist()):
                 places, totals = languages[lang]
                 mine = np.flatnonzero(langs[row] == lang)
                 table = np.zeros((int((langs == lang).sum()), len(places)), np.int64)
@@ -128,43 +236,29 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     The driver sees one row for each language and source, and the pairs are the
     square of that number, so sources should number in the hundreds, not millions.
     """
-    if least_docs > 3:
-        raise ValueError("least_docs can be at most 3")
     spark = docs.sparkSession
-    text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    docs = docs.select(*text)
+    docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     names = sorted(tuple(r) for r in docs.select("lang", "source").distinct().collect())
+    langs = {lang: i for i, lang in enumerate(sorted({lang for lang, _ in names}))}
     groups = spark.createDataFrame([(i, *name) for i, name in enumerate(names)], "place int, lang string, source string")
+    lang_of = np.array([langs[lang] for lang, _ in names], np.int64)
     numbered = docs.join(F.broadcast(groups), ["lang", "source"]).select("place", "text", F.monotonically_increasing_id().alias("doc"))
-    chunks = numbered.mapInArrow(_chunks, CHUNKS).repartition("chunk")
-    # One row for each distinct chunk, with at most one entry a source; it is split into terms once.
-    entry = F.struct("place", "n", "docs", "first_doc", "last_doc")
-    totals = [F.sum(c).alias(c) for c in ("n", "docs")]
-    merged = chunks.groupBy("chunk", "place").agg(*totals, F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
-    merged = merged.groupBy("chunk").agg(F.collect_list(entry).alias("entries"))
-    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    split = merged.select(F.explode(terms).alias("term"), "entries").select("term", F.inline("entries"))
-    by_term = split.join(F.broadcast(groups.select("place", "lang")), "place").repartition("lang", "term")
-    # A third document is one that is neither the first nor the last of all.
-    same = Window.partitionBy("lang", "term")
-    ends = by_term.withColumns({"low": F.min("first_doc").over(same), "high": F.max("last_doc").over(same)})
-    third = (F.col("docs") > 2) | ~F.col("first_doc").isin(F.col("low"), F.col("high")) | ~F.col("last_doc").isin(F.col("low"), F.col("high"))
-    held = F.when(third, 3).when(F.col("low") < F.col("high"), 2).otherwise(1)
-    kept = ends.groupBy("lang", "term", "place").agg(F.sum("n").alias("n"), F.max(held).alias("held")).groupBy("lang", "term")
-    kept = kept.agg(F.max("held").alias("held"), F.sum("n").alias("lang_n"), F.collect_list(F.struct("place", "n")).alias("counts"))
-    kept = stored(kept.filter(F.col("held") >= least_docs).drop("held"), "kept-terms")
-
-    single = kept.select("lang", "term", "lang_n", F.inline("counts"))
+    chunks = numbered.mapInArrow(_chunks(least_docs), "chunk string, postings binary")
+    chunks = chunks.repartition("chunk").sortWithinPartitions("chunk")
+    terms = chunks.mapInArrow(_terms(least_docs, lang_of), "lang int, term string, postings binary")
+    terms = terms.repartition("lang", "term").sortWithinPartitions("lang", "term")
+    kept = terms.mapInArrow(_kept(least_docs), "lang int, term string, lang_n long, counts array<struct<place:int,n:long>>")
+    kept = stored(kept, "kept-terms")
+
+    single = kept.select("term", "lang_n", F.inline("counts"))
     sizes = {r["place"]: r["n"] for r in single.groupBy("place").agg(F.sum("n").alias("n")).collect()}
     vocabulary = {r["lang"]: r["count"] for r in kept.groupBy("lang").count().collect()}
-    members: dict[str, list[int]] = {}
-    for place, (lang, _) in enumerate(names):
-        members.setdefault(lang, []).append(place)
     languages, rows = {}, []
-    for lang, places in members.items():
-        counted, terms = [sizes.get(p, 0) for p in places], vocabulary.get(lang, 0)
-        languages[lang] = places, np.array(counted) + terms
-        rows += [(p, *names[p], n + terms, sum(counted) + terms) for p, n in zip(places, counted)]
+    for lang in langs.values():
+        places, known = np.flatnonzero(lang_of == lang).tolist(), vocabulary.get(lang, 0)
+        counted = [sizes.get(p, 0) for p in places]
+        languages[lang] = places, np.array(counted) + known
+        rows += [(p, *names[p], n + known, sum(counted) + known) for p, n in zip(places, counted)]
     groups = F.broadcast(spark.createDataFrame(rows, "place int, lang string, source string, total long, lang_total long"))
 
     apart = kept.mapInArrow(_apart(languages), "place int, other int, value long")
@@ -174,7 +268,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).cast("long").alias("value"))
 
     p, q = _share(F.col("n"), F.col("total")), _share(F.col("lang_n"), F.col("lang_total"))
-    over = single.drop("lang").join(groups, "place").withColumns({"p": p, "q": q}).filter("p > q")
+    over = single.join(groups, "place").withColumns({"p": p, "q": q}).filter("p > q")
     over = over.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
     ranked = over.withColumn("rank", rank).filter(F.col("rank") <= top)

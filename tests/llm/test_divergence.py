@@ -6,7 +6,6 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from roadlens.llm import divergence
 
@@ -41,6 +40,7 @@ def _plain(rows, top):
 
 def test_matches_the_definition(spark, monkeypatch):
     monkeypatch.setattr(divergence, "RUN_BYTES", 500)
+    monkeypatch.setattr(divergence, "TOGETHER", 5)
     random = np.random.default_rng(8)
     stems = [*"abcdefgh", "été", "Été", "x1y", "don't", "A-a", "中文", "　", "z\x85z", "...", "𐐀"]
     rows = [
@@ -65,8 +65,3 @@ def test_terms_spread_over_chunks_count_documents_once(spark):
 def test_shares_do_not_overflow():
     for count, total in ((0, 1), (10**13, 10**15), (7, 9), (10**12, 3 * 10**12 + 1)):
         assert divergence.share(np.array([count]), total) == [1 + 10**9 * (count + 1) // total]
-
-
-def test_rejects_thresholds_it_cannot_decide(spark):
-    with pytest.raises(ValueError):
-        divergence.source_divergence(spark.createDataFrame([], "text string, lang string, source string"), least_docs=4)
