@@ -25,8 +25,8 @@ from roadlens.llm.blocks import runs
 
 register_pickle_by_value(sys.modules[__name__])
 
-RUN_BYTES = 1 << 23  # texts encoded together; a longer text has a run of its own
-REMEMBERED_CHARS = 1 << 23  # characters of pieces a worker remembers, about a million; beyond that it starts afresh
+RUN_BYTES = 1 << 22  # texts encoded together; a longer text has a run of its own
+REMEMBERED_CHARS = 1 << 22  # characters of pieces a worker remembers, about half a million; beyond that it starts afresh
 
 _BLANK, _VISIBLE, _LETTER, _MARK, _TWO, _THREE, _LATIN = (np.zeros(256, bool) for _ in range(7))
 _BLANK[[9, 10, 11, 12, 13, 32]] = True

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.workspace import new_folder
 
-_made: list[list[str]] = []  # folders made inside each open ``discarding`` block
+_recording: list[list[str]] = []  # where ``stored`` notes its folders
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -21,22 +21,29 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     row keeps the partition-dependent values it was given (row ids, sketches).
     """
     path = new_folder(df.sparkSession, purpose)
-    for folders in _made[-1:]:
+    for folders in _recording[-1:]:
         folders.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def discarding(spark: SparkSession) -> Iterator[None]:
-    """Delete what ``stored`` writes inside the block at its end; results must be kept elsewhere by then."""
-    _made.append([])
+def recording(folders: list[str]) -> Iterator[None]:
+    """Add the folders that ``stored`` makes inside the block to ``folders``."""
+    _recording.append(folders)
     try:
         yield
     finally:
-        for folder in _made.pop():
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _recording.pop()
+
+
+def discard(spark: SparkSession, folders: list[str], reader: DataFrame) -> None:
+    """Delete those of the recorded ``folders`` that ``reader`` does not read, and take them off the list."""
+    files = reader.inputFiles()
+    for folder in [f for f in folders if not any(f"/{f.rsplit('/', 1)[1]}/" in file for file in files)]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        folders.remove(folder)
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
