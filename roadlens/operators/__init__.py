@@ -4,6 +4,7 @@ from roadlens.operators.pairs import count_pairs
 from roadlens.operators.ranking import (
     best_per_group,
     rank_slice,
+    ranked_with_totals,
     ranking_order,
     top_k,
     top_n_per_group,
@@ -15,6 +16,7 @@ __all__ = [
     "count_pairs",
     "ordered_join",
     "rank_slice",
+    "ranked_with_totals",
     "ranking_order",
     "top_k",
     "top_n_per_group",

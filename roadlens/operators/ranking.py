@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.workspace import new_folder
+
 
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -75,3 +77,34 @@ def best_per_group(
         F.col("best.key").alias(key),
         (-F.col("best.neg")).alias(measure),
     )
+
+
+def ranked_with_totals(df: DataFrame, order: Sequence[Column], measure: str) -> DataFrame:
+    """Every row with its ``rank`` from 1, the ``running_total`` of ``measure`` so far and its ``grand_total``.
+
+    ``order`` must leave no ties.  Rows are cut into ranges of the order, which
+    are numbered and summed apart; the ranges before one are then added from
+    their totals, a row each.  So no task sorts all rows, however many ranks there are.
+    """
+    path = new_folder(df.sparkSession, "ranked")
+    ranges = df.repartitionByRange(*order).withColumn("ranked_range", F.spark_partition_id())
+    ranges.write.parquet(path)
+    ranges = df.sparkSession.read.schema(ranges.schema).parquet(path)
+    upto = Window.orderBy("ranked_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("ranked_range").agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).alias("total"))
+    before = totals.select(
+        "ranked_range",
+        F.coalesce(F.sum("rows").over(upto), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum("total").over(upto), F.lit(0)).alias("total_before"),
+        F.sum("total").over(Window.partitionBy(F.lit(0))).alias("grand_total"),
+    )
+    within = Window.partitionBy("ranked_range").orderBy(*order)
+    numbered = ranges.withColumns(
+        {"own_rank": F.row_number().over(within), "own_total": F.sum(measure).over(within.rowsBetween(Window.unboundedPreceding, 0))}
+    )
+    return numbered.join(F.broadcast(before), "ranked_range").select(
+        *df.columns,
+        (F.col("rows_before") + F.col("own_rank")).alias("rank"),
+        (F.col("total_before") + F.col("own_total")).alias("running_total"),
+        "grand_total",
+    )

@@ -197,7 +197,7 @@ LIMIT 3 OFFSET 2
 """
 
 
-def best_ethnicity_per_style(persons: DataFrame, units: DataFrame) -> DataFrame:
+def style_ethnicity_counts(persons: DataFrame, units: DataFrame) -> DataFrame:
     styles = units.filter(
         F.col("veh_body_styl_id").isNotNull() & ~F.col("veh_body_styl_id").isin(*UNINFORMATIVE_BODY_STYLES)
     ).select("crash_id", "veh_body_styl_id")
@@ -205,7 +205,10 @@ def best_ethnicity_per_style(persons: DataFrame, units: DataFrame) -> DataFrame:
         F.col("prsn_ethnicity_id").isNotNull()
         & ~F.col("prsn_ethnicity_id").isin(*UNINFORMATIVE_ETHNICITIES)
     ).select("crash_id", "prsn_ethnicity_id")
-    counts = count_pairs([styles, people], "crash_id", ["veh_body_styl_id", "prsn_ethnicity_id"])
+    return count_pairs([styles, people], "crash_id", ["veh_body_styl_id", "prsn_ethnicity_id"])
+
+
+def best_ethnicity_per_style(counts: DataFrame) -> DataFrame:
     return best_per_group(counts, "veh_body_styl_id", "count", "prsn_ethnicity_id")
 
 
@@ -217,7 +220,7 @@ def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFra
     ``'OTHER  (EXPLAIN IN NARRATIVE)'`` with two spaces only).  Ties go to the
     smaller ethnicity; rows are ordered by the winning count, then style.
     """
-    best = best_ethnicity_per_style(persons, units)
+    best = best_ethnicity_per_style(style_ethnicity_counts(persons, units))
     return best.orderBy(F.desc("count"), F.asc("veh_body_styl_id")).select(
         "veh_body_styl_id", "prsn_ethnicity_id"
     )
@@ -335,6 +338,30 @@ WHERE strpos(d.damaged_property, 'NO DAMAGE') > 0 OR strpos(d.damaged_property,
 """
 
 
+def plate_state_counts(units: DataFrame) -> DataFrame:
+    return units.filter(int_text("veh_lic_state_id").isNull()).groupBy("veh_lic_state_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def colour_counts(units: DataFrame) -> DataFrame:
+    named = units.filter(F.col("veh_color_id").isNotNull() & (F.col("veh_color_id") != "NA"))
+    return named.groupBy("veh_color_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def in_top_lists(units: DataFrame, plates: DataFrame, colours: DataFrame, top_states: int, top_colours: int) -> DataFrame:
+    """Rows with one of the most frequent plate states and one of the most frequent colours."""
+    # Both lists are bounded by their k, so broadcasting them is safe at any scale.
+    states = F.broadcast(top_k(plates, "n", "veh_lic_state_id", top_states).select("veh_lic_state_id"))
+    listed = F.broadcast(top_k(colours, "n", "veh_color_id", top_colours).select("veh_color_id"))
+    return units.join(states, "veh_lic_state_id", "left_semi").join(listed, "veh_color_id", "left_semi")
+
+
+def speeding_triples(units: DataFrame, persons: DataFrame, charges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Speeding charge, licensed person and unit of one crash, counted by columns of the unit."""
+    speeding = charges.filter(F.col("charge").contains("SPEED")).select("crash_id")
+    licensed = persons.filter(F.col("drvr_lic_type_id").isin(*FULL_LICENCE_TYPES)).select("crash_id")
+    return count_pairs([speeding, licensed, units.select("crash_id", *by)], "crash_id", by)
+
+
 def speeding_make_counts(
     units: DataFrame,
     persons: DataFrame,
@@ -342,27 +369,8 @@ def speeding_make_counts(
     top_states: int,
     top_colours: int,
 ) -> DataFrame:
-    plate_counts = (
-        units.filter(int_text("veh_lic_state_id").isNull())
-        .groupBy("veh_lic_state_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    colour_counts = (
-        units.filter(F.col("veh_color_id").isNotNull() & (F.col("veh_color_id") != "NA"))
-        .groupBy("veh_color_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    # Both lists are bounded by their k, so broadcasting them is safe at any scale.
-    states = F.broadcast(top_k(plate_counts, "n", "veh_lic_state_id", top_states).select("veh_lic_state_id"))
-    colours = F.broadcast(top_k(colour_counts, "n", "veh_color_id", top_colours).select("veh_color_id"))
-    listed = (
-        units.join(states, "veh_lic_state_id", "left_semi")
-        .join(colours, "veh_color_id", "left_semi")
-        .select("crash_id", "veh_make_id")
-    )
-    speeding = charges.filter(F.col("charge").contains("SPEED")).select("crash_id")
-    licensed = persons.filter(F.col("drvr_lic_type_id").isin(*FULL_LICENCE_TYPES)).select("crash_id")
-    return count_pairs([speeding, licensed, listed], "crash_id", "veh_make_id")
+    listed = in_top_lists(units, plate_state_counts(units), colour_counts(units), top_states, top_colours)
+    return speeding_triples(listed, persons, charges, ["veh_make_id"])
 
 
 def top_speeding_makes(

@@ -114,6 +114,38 @@ def _headline(name: str, source: DataFrame, value) -> DataFrame:
     return source.agg(value.alias("value")).select(F.lit(name).alias("analysis"), "value")
 
 
+def counted_analyses(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """What each analysis counts or lists, before anything is ranked or cut to the best few."""
+    units, persons = tables["units"], tables["primary_person"]
+    charges, damages = tables["charges"], tables["damages"]
+    return {
+        "male_fatality_crashes": analyses.male_fatality_crashes(persons),
+        "two_wheelers": analyses.two_wheelers(units),
+        "top_makes_fatal_no_airbag": analyses.fatal_no_airbag_make_counts(persons, units),
+        "licensed_hit_and_run": analyses.licensed_hit_and_run(persons, charges),
+        "top_state_non_female": analyses.non_female_state_counts(persons),
+        "makes_by_casualty_rank": analyses.casualty_totals(units),
+        "top_ethnicity_by_body_style": analyses.style_ethnicity_counts(persons, units),
+        "top_alcohol_zips": analyses.alcohol_zip_counts(units, persons),
+        "insured_severe_no_property_damage": analyses.insured_severe_no_property_damage(units, damages),
+        "top_speeding_makes": analyses.speeding_make_counts(units, persons, charges, 25, 10),
+    }
+
+
+def ranked_analyses(counted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The results of ``counted_analyses`` as the batch ranks them, with the measures they are ranked by."""
+    best = analyses.best_ethnicity_per_style(counted["top_ethnicity_by_body_style"])
+    return {
+        **counted,
+        "top_makes_fatal_no_airbag": top_k(counted["top_makes_fatal_no_airbag"], "count", "veh_make_id", 5),
+        "top_state_non_female": top_k(counted["top_state_non_female"], "count", "drvr_lic_state_id", 1),
+        "makes_by_casualty_rank": rank_slice(counted["makes_by_casualty_rank"], "tot_casualties", "veh_make_id", 3, 5),
+        "top_ethnicity_by_body_style": best.orderBy(F.desc("count"), F.asc("veh_body_styl_id")),
+        "top_alcohol_zips": top_k(counted["top_alcohol_zips"], "count", "drvr_zip", 5),
+        "top_speeding_makes": top_k(counted["top_speeding_makes"], "count", "veh_make_id", 5),
+    }
+
+
 def headline_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The one-line headline of each of the ten analyses, as ``(analysis, value)``.
 
@@ -123,45 +155,25 @@ def headline_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     members joined in rank order (``','`` for ZIPs, ``', '`` otherwise),
     NULL members left out and an empty list as ``''``.
     """
-    units = tables["units"]
-    persons = tables["primary_person"]
-    charges = tables["charges"]
-    damages = tables["damages"]
-    row_count = F.count(F.lit(1)).cast("string")
+    return headlines(ranked_analyses(counted_analyses(tables)))
 
-    makes = top_k(analyses.fatal_no_airbag_make_counts(persons, units), "count", "veh_make_id", 5)
-    states = top_k(analyses.non_female_state_counts(persons), "count", "drvr_lic_state_id", 1)
-    casualties = rank_slice(analyses.casualty_totals(units), "tot_casualties", "veh_make_id", 3, 5)
-    styles = analyses.best_ethnicity_per_style(persons, units).select(
-        "veh_body_styl_id", "count", F.concat("veh_body_styl_id", F.lit(": "), "prsn_ethnicity_id").alias("pair")
-    )
-    zips = analyses.top_alcohol_zips(units, persons)
-    speeding = analyses.top_speeding_makes(units, persons, charges)
-
-    parts = [
-        _headline("male_fatality_crashes", analyses.male_fatality_crashes(persons), row_count),
-        _headline("two_wheelers", analyses.two_wheelers(units), row_count),
-        _headline("top_makes_fatal_no_airbag", makes, ordered_join("veh_make_id", ", ", by_count("veh_make_id"))),
-        _headline("licensed_hit_and_run", analyses.licensed_hit_and_run(persons, charges), row_count),
-        _headline(
-            "top_state_non_female", states, ordered_join("drvr_lic_state_id", ", ", by_count("drvr_lic_state_id"))
-        ),
-        _headline(
-            "makes_by_casualty_rank",
-            casualties,
-            ordered_join(
-                "veh_make_id", ", ", ["`tot_casualties` DESC NULLS LAST", "`veh_make_id` ASC NULLS LAST"]
-            ),
-        ),
-        _headline("top_ethnicity_by_body_style", styles, ordered_join("pair", ", ", by_count("veh_body_styl_id"))),
-        _headline("top_alcohol_zips", zips, ordered_join("drvr_zip", ",", by_count("drvr_zip"))),
-        _headline(
-            "insured_severe_no_property_damage",
-            analyses.insured_severe_no_property_damage(units, damages),
-            F.count_distinct("crash_id").cast("string"),
+
+def headlines(ranked: Mapping[str, DataFrame]) -> DataFrame:
+    """The headlines of ``headline_report`` from the ranked results."""
+    pair = F.concat("veh_body_styl_id", F.lit(": "), "prsn_ethnicity_id").alias("pair")
+    members = {
+        "top_makes_fatal_no_airbag": ordered_join("veh_make_id", ", ", by_count("veh_make_id")),
+        "top_state_non_female": ordered_join("drvr_lic_state_id", ", ", by_count("drvr_lic_state_id")),
+        "makes_by_casualty_rank": ordered_join(
+            "veh_make_id", ", ", ["`tot_casualties` DESC NULLS LAST", "`veh_make_id` ASC NULLS LAST"]
         ),
-        _headline("top_speeding_makes", speeding, ordered_join("veh_make_id", ", ", by_count("veh_make_id"))),
-    ]
+        "top_ethnicity_by_body_style": ordered_join("pair", ", ", by_count("veh_body_styl_id")),
+        "top_alcohol_zips": ordered_join("drvr_zip", ",", by_count("drvr_zip")),
+        "insured_severe_no_property_damage": F.count_distinct("crash_id").cast("string"),
+        "top_speeding_makes": ordered_join("veh_make_id", ", ", by_count("veh_make_id")),
+    }
+    sources = {**ranked, "top_ethnicity_by_body_style": ranked["top_ethnicity_by_body_style"].select("veh_body_styl_id", "count", pair)}
+    parts = [_headline(name, sources[name], members.get(name, F.count(F.lit(1)).cast("string"))) for name in BATCH_ANALYSES]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

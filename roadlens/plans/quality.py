@@ -335,9 +335,14 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first n distinct rows when ordered by every column in table order.
 
     Ascending, NULLs first, text by code point; the same rows on every run.
-    Plans as a bounded top-n, so no full sort happens.
+    The n smallest values of the first column hold all of them, so only rows
+    with these are de-duplicated.
     """
-    return distinct_rows(df).orderBy(*[F.asc_nulls_first(c) for c in df.columns]).limit(n)
+    order = [F.asc_nulls_first(f"`{c}`") for c in df.columns]
+    leading = F.col(f"`{df.columns[0]}`")
+    smallest = F.broadcast(df.select(leading.alias("leading_value")).distinct().orderBy(F.asc_nulls_first("leading_value")).limit(n))
+    few = df.join(smallest, leading.eqNullSafe(F.col("leading_value")), "left_semi")
+    return distinct_rows(few).orderBy(*order).limit(n)
 
 
 PREVIEW_UNITS_SQL = (

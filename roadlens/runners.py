@@ -13,7 +13,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import analyses, batch, graph, models, profiles, quality, reports, safety, sketches
+from roadlens.plans import analyses, batch, graph, models, private, profiles, quality, reports, safety, sketches
+from roadlens.plans.private import PrivacyBudget
 from roadlens.schemas import EXTRACT_TABLES, REPORT_TABLE
 from roadlens.sources.sinks import read_written, write_table
 from roadlens.sources.tables import (
@@ -474,6 +475,30 @@ def uncoded_alcohol_crashes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def public_person_release(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
-    """Persons prepared for publication; without a ``secret`` a random one is used and forgotten."""
+    """Persons prepared for publication and written to a folder; without a ``secret`` a random one is used and forgotten."""
     (persons,) = _distinct(spark, root, "primary_person")
-    return safety.public_person_release(persons, secret or secrets.token_hex(32))
+    path = new_folder(spark, "public-persons")
+    safety.public_person_release(persons, secret or secrets.token_hex(32)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def high_injury_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Every place with casualties, ranked, with the running share."""
+    (units,) = _distinct(spark, root, "units")
+    return safety.high_injury_locations(units, _feed(spark, root))
+
+
+def vehicles_seen_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct vehicles up to each month and those not seen again, from monthly summaries stored first."""
+    path = new_folder(spark, "vehicle-summaries")
+    safety.vehicle_summaries(read_table(spark, table_path(root, "units")), _feed(spark, root)).write.parquet(path)
+    return safety.vehicles_seen_by_month(spark.read.parquet(path))
+
+
+def private_casualty_counts(spark: SparkSession, root: str, budget: PrivacyBudget | None = None) -> DataFrame:
+    """One noisy release of persons and dead per ZIP area; without a ``budget`` it has one of its own."""
+    (persons,) = _distinct(spark, root, "primary_person")
+    folder = new_folder(spark, "private-counts")
+    release = private.private_casualty_counts(persons, budget or PrivacyBudget(spark, f"{folder}/budget", 1.0))
+    release.write.parquet(f"{folder}/release")
+    return spark.read.parquet(f"{folder}/release")

@@ -84,7 +84,10 @@ def read_extract(
     tables = {}
     for name in names:
         if fmt == "zip":
-            df = read_zipped_csv(spark, root, f"{ARCHIVE_STEMS.get(name, name)}*.csv")
+            try:
+                df = read_zipped_csv(spark, root, f"{ARCHIVE_STEMS.get(name, name)}*.csv")
+            except ValueError as error:
+                raise ValueError(f"table {name}: {error}") from error
         else:
             df = read_table(spark, table_path(root, name, fmt), fmt, options)
         tables[name] = require_columns(name, df)

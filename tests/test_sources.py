@@ -192,3 +192,12 @@ def test_csv_round_trip_keeps_quotes_breaks_and_padding(spark, scratch_dir):
     write_table(df, f"{scratch_dir}/rt", "csv")
     back = {tuple(r) for r in read_written(spark, f"{scratch_dir}/rt", "csv").collect()}
     assert back == {("1", 'he said "stop"', " padded "), ("2", "two\nlines", None), ("3", "a,b;c", None)}
+
+
+def test_zipped_records_keep_odd_fields(spark, scratch_dir):
+    text = '\ufeff\n Crash_ID ,b,B\r\n"1","two\r\nlines, and ""quotes""",x\r\n\r\n2,,y\n3\n4,d,e,too much\n" 5",NA,""\n'
+    with zipfile.ZipFile(f"{scratch_dir}/a.zip", "w") as archive:
+        archive.writestr("sub/t_use.csv", text.encode())
+        archive.writestr("t_none.csv", "crash_id,b\n")
+    got = sorted(map(tuple, read_zipped_csv(spark, scratch_dir, "t*.csv", ["crash_id", "b"]).collect()))
+    assert got == [(" 5", "NA"), ("1", 'two\r\nlines, and "quotes"'), ("2", None), ("3", None), ("4", "d")]
