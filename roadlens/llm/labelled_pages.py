@@ -40,7 +40,20 @@ LAYOUTS = (
     <ol><li>{WORDS}</li><li>first step</li></ol></div><div class="discussion comments-area" drop><ol><li>{WORDS}</li>
     <li>{WORDS}</li></ol></div></div><div class="popup modal"><p>Log in to read more articles on this site.</p></div>
     </body></html>""",
+    # Lists of links that belong to the article.
+    f"""<html><body><nav>{MENU}</nav><article keep><h1>New bridge</h1>{LONG}<h2>Sources</h2>{LINKS}</article>
+    <footer>{MENU}</footer></body></html>""",
+    f"""<html><body><header>{MENU}</header><article keep>{LONG}{LONG}<h3>References</h3><ol><li><a href="/r">The town's report</a></li>
+    <li><a href="/s">Minutes of the council</a></li></ol></article><aside>{LINKS}</aside></body></html>""",
+)
+
+# Names that say nothing: the length of the text itself has to tell.
+UNNAMED = (
+    f"""<html><body><div class="c1"><div class="c2">{MENU}</div><div class="x7" keep><div>{LONG}</div><div><p>Short line.</p>
+    {LONG}</div></div><div class="c3">{LINKS}</div><div class="c4">Contact us by post.</div></div></body></html>""",
+    f"""<html><body><div>{MENU}</div><div><div keep><h1>New bridge</h1>{LONG}{LONG}{LONG}</div></div><div>{MENU}</div></body></html>""",
+    f"""<html><body><table><tr><td>{MENU}</td><td keep>{LONG}<p>Short line.</p>{LONG}</td></tr></table><div>{LINKS}</div></body></html>""",
 )
 
-# Each layout also with articles of a few short lines.
-PAGES = (*LAYOUTS, *(page.replace(LONG, "<p>The council met on tuesday.</p>") for page in LAYOUTS))
+# The named layouts also with articles of a few short lines.
+PAGES = (*LAYOUTS, *UNNAMED, *(page.replace(LONG, "<p>The council met on tuesday.</p>") for page in LAYOUTS))

@@ -1,8 +1,8 @@
 """The main text of web pages, from a graphical model over the page's element tree.
 
 Every block element is a node that either is main text or is not.  Its tag, the
-words of its class, id and role, the length of its text and the share of it in
-links speak for one or the other; a potential between parent and child says how
+words of its class, id and role, the length of its text, the share of it in
+links and prose of its own speak for one or the other; a potential between parent and child says how
 often the two agree.  Sum-product messages, first from the leaves up and then
 from the root down, give each node's exact marginal, so an article keeps its
 short lines and a menu inside it still goes.  Both kinds of potential are
@@ -31,7 +31,7 @@ register_pickle_by_value(sys.modules[__name__])
 TAG = re.compile(
     r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*(?:>|$)""", re.S
 )
-HINT = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+HINT = re.compile(r"""(?<![\w:.-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 UNQUOTED = re.compile(r"""=\s*[^\s"'>]+$""")  # a last value without quotes, which may end in "/"
 FORMULA = frozenset(
@@ -64,8 +64,9 @@ HINTS = {
 HINT_OF = {word: kind for kind, words in HINTS.items() for word in words.split()}
 TAGS = "article aside body button div fieldset footer form h1 header html main nav p section table ul".split()
 FEATURES = ["always", *(f"tag {t}" for t in TAGS), "tag heading", "tag text", *(f"hint {h}" for h in HINTS)]
-FEATURES += ["long text", "some text", "no text", "many links", "some links"]
+FEATURES += ["long text", "some text", "no text", "many links", "some links", "long lines", "in article"]
 INDEX = {name: i for i, name in enumerate(FEATURES)}
+ASIDE = frozenset("aside button fieldset footer form nav".split())
 TEXT_TAGS = frozenset("blockquote dd dl dt figcaption li ol pre td th tr".split())
 
 
@@ -159,8 +160,11 @@ def features(page: Page) -> list[list[int]]:
     for i in range(len(page.nodes) - 1, 0, -1):
         total[page.nodes[i].parent] += total[i]
         linked[page.nodes[i].parent] += linked[i]
-    out = []
+    out, inside = [], []
     for node, size, links in zip(page.nodes, total, linked):
+        # Lists of links are mostly menus, but not inside an article, unless something in between says so.
+        apart = node.tag in ASIDE or node.hints - {"main"}
+        inside.append(not apart and (node.tag == "article" or (node.parent >= 0 and inside[node.parent])))
         heading = len(node.tag) == 2 and node.tag[0] == "h" and node.tag[1].isdigit()
         kind = "heading" if heading else "text" if node.tag in TEXT_TAGS else node.tag
         held = [0, *(INDEX[f"hint {h}"] for h in node.hints)]
@@ -171,6 +175,10 @@ def features(page: Page) -> list[list[int]]:
             held.append(INDEX["many links"])
         elif links * 10 > size:
             held.append(INDEX["some links"])
+        if inside[-1]:
+            held.append(INDEX["in article"])
+        if node.own - node.linked > 100:  # prose of its own, whatever the element is called
+            held.append(INDEX["long lines"])
         out.append(held)
     return out
 

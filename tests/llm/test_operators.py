@@ -6,7 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -397,6 +397,31 @@ def test_main_text_of_pages(spark):
     assert {(r["page_id"], r["text"], r["n_chars"]) for r in got if r["page_id"] != 1} == {(2, "", 0), (None, "", 0)}
 
 
+def test_marginals_equal_enumeration():
+    model = main_text.train(steps=200)
+    for source in ("<div><p>a</p><ul><li><a>b</a></li></ul></div><nav>c</nav>", "<article><p>text</p><aside><p>x</p></aside></article>"):
+        page = main_text.parse(source)
+        odds = [sum(model.weights[f] for f in held) for held in main_text.features(page)]
+        sums = np.zeros((len(odds), 2))
+        for labels in product((0, 1), repeat=len(odds)):
+            score = sum(o for o, x in zip(odds, labels) if x)
+            score += sum(model.agree[labels[n.parent]][x] for n, x in zip(page.nodes[1:], labels[1:]))
+            sums[np.arange(len(odds)), labels] += np.exp(score)
+        assert np.allclose(main_text.marginals(page, model), np.log(sums[:, 1] / sums[:, 0]))
+
+
+def test_main_text_without_telling_names():
+    model, text = main_text.train(), "A long paragraph about rivers and the people who live near them. " * 3
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News of today</a></li></ul>"
+    pages = {
+        f"<body><div class='q1'>{menu}</div><div class='k9'><p>{text}</p><p>{text}</p><p>{text}</p></div></body>": text * 3,
+        f"<body><article><p>{text}</p><p data-comment-id='comment 12'>{text}</p></article></body>": text * 2,
+        f"<body><nav>{menu}</nav><article><p>{text}</p><h2>Sources</h2><ul><li><a href='/a'>The river board</a></li></ul></article></body>": text + "Sources The river board",
+    }
+    for page, want in pages.items():
+        assert main_text.main_text(page, model) == want.strip()
+
+
 def test_main_text_keeps_formulas_and_what_follows_a_closed_drawing():
     page = """<html><body><header><svg class="icon" href="#menu"/></header><article><h1>Falling stones</h1>
     <p>A stone falls <math><mi>s</mi><mo>=</mo><mn>5</mn><mspace width="1em"/><msup><mi>t</mi><mn>2</mn></msup></math>
