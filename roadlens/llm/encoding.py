@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from roadlens.llm.blocks import runs
 register_pickle_by_value(sys.modules[__name__])
 
 RUN_BYTES = 1 << 22  # texts encoded together; a longer text has a run of its own
-REMEMBERED_CHARS = 1 << 22  # characters of pieces a worker remembers, about half a million; beyond that it starts afresh
+REMEMBERED_CHARS = 6 << 20  # characters of pieces a worker remembers, about 700,000 pieces; beyond that only those seen again stay
 
 _BLANK, _VISIBLE, _LETTER, _MARK, _TWO, _THREE, _LATIN = (np.zeros(256, bool) for _ in range(7))
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -94,22 +94,44 @@ class Encoder:
             places=dict(zip(known, range(len(known)))),
             ids=np.fromiter(known.values(), np.uint32, len(known)),
             counts=np.ones(len(known), np.int64),
+            again=np.ones(len(known), bool),
             chars=0,
         )
 
+    def _keep_repeated(self) -> None:
+        """Forget the pieces that were not seen again since the last time."""
+        memory, again = self.memory, self.memory["again"]
+        kept = list(compress(memory["places"], again.tolist()))
+        chars = sum(map(len, kept[len(memory["known"]) :]))
+        if 4 * chars > 3 * REMEMBERED_CHARS:
+            self._forget()
+            return
+        stay = np.zeros(len(kept), bool)
+        stay[: len(memory["known"])] = True
+        memory.update(
+            places=dict(zip(kept, range(len(kept)))),
+            ids=memory["ids"][np.repeat(again, memory["counts"])],
+            counts=memory["counts"][again],
+            again=stay,
+            chars=chars,
+        )
+
     def places(self, pieces: list[str]) -> np.ndarray:
         """Where in the memory each of these distinct pieces lies, after encoding those that are new."""
         memory = self.memory
         if memory["chars"] > REMEMBERED_CHARS:
-            self._forget()
-        places = memory["places"]
+            self._keep_repeated()
+        places, before = memory["places"], len(memory["places"])
         if new := [p for p in pieces if p not in places]:
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            places.update(zip(new, range(len(places), len(places) + len(new))))
+            places.update(zip(new, range(before, before + len(new))))
             memory["ids"] = np.append(memory["ids"], np.fromiter(chain.from_iterable(encoded), np.uint32))
             memory["counts"] = np.append(memory["counts"], np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            memory["again"] = np.append(memory["again"], np.zeros(len(new), bool))
             memory["chars"] += sum(map(len, new))
-        return np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
+        found = np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
+        memory["again"][found[found < before]] = True
+        return found
 
     def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(first row, end row, ids, offsets) of consecutive runs of whole texts, each text closed by ``end_id``."""
