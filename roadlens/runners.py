@@ -13,7 +13,20 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import analyses, batch, graph, models, private, profiles, quality, reports, safety, sketches
+from roadlens.plans import (
+    analyses,
+    batch,
+    graph,
+    models,
+    phrases,
+    private,
+    profiles,
+    quality,
+    reports,
+    risks,
+    safety,
+    sketches,
+)
 from roadlens.plans.private import PrivacyBudget
 from roadlens.schemas import EXTRACT_TABLES, REPORT_TABLE
 from roadlens.sources.sinks import read_written, write_table
@@ -502,3 +515,20 @@ def private_casualty_counts(spark: SparkSession, root: str, budget: PrivacyBudge
     release = private.private_casualty_counts(persons, budget or PrivacyBudget(spark, f"{folder}/budget", 1.0))
     release.write.parquet(f"{folder}/release")
     return spark.read.parquet(f"{folder}/release")
+
+
+def factor_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Contributing factors that occur together in crashes, and how deadly they are."""
+    return risks.factor_combinations(read_table(spark, table_path(root, "units")), _feed(spark, root))
+
+
+def occupant_death_odds(spark: SparkSession, root: str) -> DataFrame:
+    """How much riding unbelted raises an occupant's odds of dying, other things being equal."""
+    (persons,) = _distinct(spark, root, "primary_person")
+    return risks.occupant_death_odds(persons, read_table(spark, table_path(root, "person_restraints")))
+
+
+def narrative_phrase_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Charges, factors, unit types and damaged objects on record that a crash's narrative names."""
+    tables = [read_table(spark, table_path(root, n)) for n in ("charges", "units", "damages")]
+    return phrases.narrative_phrase_matches(_feed(spark, root), phrases.recorded_phrases(*tables))
