@@ -22,6 +22,7 @@ from roadlens.schemas import (
     UNITS_COLUMNS,
 )
 from roadlens.sources.tables import distinct_rows
+from roadlens.workspace import shared_root
 
 # Record key of each extract table, used to find conflicting versions.
 RECORD_KEYS = {
@@ -101,46 +102,44 @@ def validate_crash_tables(
     an ``extra_copies`` count.  When ``valid`` is given, the rows that break
     no rule are written there for loading, repeats once.
     """
-    unit_crashes = raw["units"].select("crash_id").distinct()
+    shared_root(raw["units"].sparkSession)
+    # Each table is reduced to its distinct rows once; everything else follows from those and their counts.
+    tables = {name: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint() for name, df in raw.items()}
+    unit_crashes = tables["units"].select("crash_id").distinct()
     parts = []
-    for name, df in raw.items():
+    for name, df in tables.items():
         is_units = name == "units"
         flagged = _rule_flags(name, df, None if is_units else unit_crashes)
         rules = _rules_of(name, is_units)
         row_rules = [r for r in rules if r != "exact_duplicate"]
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("_rows"), *[_count_if(F.col(r)).alias(r) for r in row_rules]
-        )
-        distinct_count = distinct_rows(df).agg(F.count(F.lit(1))).scalar()
-        summary = counts.withColumn("exact_duplicate", F.col("_rows") - distinct_count)
+        violations = {r: F.when(F.col(r), F.col("_copies")) for r in row_rules} | {"exact_duplicate": F.col("_copies") - 1}
+        summary = flagged.agg(*[F.coalesce(F.sum(violations[r]), F.lit(0)).alias(r) for r in rules])
         stacked = summary.select(
             F.explode(
                 F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("violations")) for r in rules])
             ).alias("v")
         )
         parts.append(stacked.select(F.lit(name).alias("table_name"), "v.rule", "v.violations"))
+        columns = raw[name].columns
         if quarantine is not None:
-            _quarantine(name, df, flagged, row_rules, f"{quarantine.rstrip('/')}/{name}")
+            _quarantine(name, columns, flagged, row_rules, f"{quarantine.rstrip('/')}/{name}")
         if valid is not None:
             broken = reduce(lambda a, b: a | b, [F.col(r) for r in row_rules])
-            clean = flagged.filter(~broken).select(*df.columns)
-            distinct_rows(clean).write.mode("overwrite").parquet(f"{valid.rstrip('/')}/{name}")
+            flagged.filter(~broken).select(*columns).write.mode("overwrite").parquet(f"{valid.rstrip('/')}/{name}")
     return _union(parts)
 
 
-def _quarantine(name: str, df: DataFrame, flagged: DataFrame, row_rules: list[str], path: str) -> None:
-    columns = df.columns
+def _quarantine(name: str, columns: list[str], flagged: DataFrame, row_rules: list[str], path: str) -> None:
     rule_array = F.filter(
         F.array(*[F.when(F.col(r), F.lit(r)) for r in row_rules]), lambda x: x.isNotNull()
     )
-    by_rule = flagged.select(*columns, F.explode(rule_array).alias("rule")).withColumn(
-        "extra_copies", F.lit(None).cast("bigint")
+    by_rule = (
+        flagged.select(*columns, "_copies", F.explode(rule_array).alias("rule"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
+        .select(*columns, "rule", F.lit(None).cast("bigint").alias("extra_copies"))
     )
-    repeats = (
-        df.groupBy(*columns)
-        .agg((F.count(F.lit(1)) - 1).alias("extra_copies"))
-        .filter(F.col("extra_copies") > 0)
-        .withColumn("rule", F.lit("exact_duplicate"))
+    repeats = flagged.filter("_copies > 1").select(
+        *columns, F.lit("exact_duplicate").alias("rule"), (F.col("_copies") - 1).alias("extra_copies")
     )
     out = by_rule.unionByName(repeats).withColumn("table_name", F.lit(name))
     out.write.mode("overwrite").parquet(path)

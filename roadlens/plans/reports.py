@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadlens.functions import crash_date, crash_hour, crash_timestamp, month_start
 from roadlens.functions.text import int_text
 from roadlens.schemas import REPORT_COLUMNS
+from roadlens.workspace import delete_folder
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
@@ -51,12 +52,16 @@ class ReportTable:
     merge leaves the table as it was.  A row is only ever superseded by a
     higher version, so merging a batch again, or batches in any order, gives
     the same rows.
+
+    Runs that this object wrote are deleted once two full runs have followed
+    them, so readers that began before a compaction can finish.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.compact_every = compact_every
+        self._written: list[tuple[int, str]] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -100,12 +105,17 @@ class ReportTable:
         runs = self._runs()
         seq = runs[-1][0] + 1 if runs else 1
         rows.write.mode("overwrite").parquet(self._folder(seq, kind))
+        self._written.append((seq, kind))
 
     def compact(self) -> None:
         """Fold the live runs into one full run."""
         current = self.read()
         if current is not None:
+            oldest = self._live()[0]
             self._write(current, "full")
+            for run in [r for r in self._written if r < oldest]:
+                delete_folder(self.spark, self._folder(*run))
+                self._written.remove(run)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch of report versions and return the current rows (lazily)."""

@@ -22,7 +22,7 @@ local disk and in checkpoints rather than on the JVM heap.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
@@ -34,6 +34,7 @@ from pyspark.sql.types import StructType
 
 from roadlens.functions import utc_day, utc_hour_start
 from roadlens.plans.reports import ReportTable
+from roadlens.workspace import delete_folder
 
 # Functions of this module run on executors (pandas batches); shipping them by
 # value means executors need pandas, not an installed copy of this package.
@@ -68,21 +69,47 @@ class UpdateLog:
     Each batch's rows are written to ``batch_id=<n>`` with overwrite, so a batch
     replayed after a restart replaces its own earlier attempt.  The current
     value of a key is its row from the highest batch id.
+
+    Given the ``keys``, every ``fold_every``-th batch also takes over the current
+    rows of all keys.  Folders that this object wrote are deleted once two such
+    batches have followed them: readers can finish, and a replayed batch still
+    finds what it folds.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), fold_every: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keys, self.fold_every = list(keys), fold_every
+        self._written: set[int] = set()
+        self._folds: set[int] = set()
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id:012d}"
 
-    def current(self, keys: list[str]) -> DataFrame:
-        rows = self.spark.read.parquet(self.path)
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        fold = self.keys and self._written and batch_id % self.fold_every == 0
+        if fold:
+            earlier = self.spark.read.parquet(self.path).filter(F.col("batch_id") < batch_id)
+            rows = earlier.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+            batch = self._latest(rows, self.keys).select(*batch.columns)
+        batch.write.mode("overwrite").parquet(self._folder(batch_id))
+        self._written.add(batch_id)
+        if fold:
+            previous = max((f for f in self._folds if f < batch_id), default=0)
+            for old in [b for b in self._written if b < previous]:
+                delete_folder(self.spark, self._folder(old))
+                self._written.remove(old)
+            self._folds.add(batch_id)
+
+    @staticmethod
+    def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
         values = [c for c in rows.columns if c not in keys and c != "batch_id"]
         latest = F.max(F.struct("batch_id", *values)).alias("latest")
         return rows.groupBy(*keys).agg(latest).select(*keys, *[f"latest.{c}" for c in values])
 
+    def current(self, keys: list[str]) -> DataFrame:
+        return self._latest(self.spark.read.parquet(self.path), keys)
+
 
 # Default trigger: process what has arrived, then stop (for scheduled runs).
 DRAIN = {"availableNow": True}
@@ -104,9 +131,16 @@ def _start(
     return writer.trigger(**(trigger or DRAIN)).start()
 
 
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once.  The state holds a SHA-256 of every row seen, not the row."""
+    # Names go with the values, and NULLs are left out, so different rows never give the same text.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+    return rows.withColumn("row_digest", digest).dropDuplicates(["row_digest"]).drop("row_digest")
+
+
 def ingest_units(units: DataFrame, staged: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct units row to ``staged`` once, whenever and however often it arrives."""
-    return _start(units.dropDuplicates(), checkpoint, path=staged, trigger=trigger)
+    return _start(_first_copies(units), checkpoint, path=staged, trigger=trigger)
 
 
 def dedup_reports(reports: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -126,8 +160,8 @@ def running_make_counts(
     spark: SparkSession, units: DataFrame, log: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Running count of distinct units rows per make, repeated rows counted once."""
-    counts = units.dropDuplicates().groupBy("veh_make_id").agg(F.count(F.lit(1)).alias("units"))
-    updates = UpdateLog(spark, log)
+    counts = _first_copies(units).groupBy("veh_make_id").agg(F.count(F.lit(1)).alias("units"))
+    updates = UpdateLog(spark, log, ["veh_make_id"])
     return _start(counts, checkpoint, sink=updates.append, mode="update", trigger=trigger)
 
 
@@ -143,7 +177,7 @@ def _windowed_counts(
     counts = versions.dropDuplicates(["crash_id", "report_version"]).groupBy(bucket).agg(
         *[expr.alias(name) for name, expr in measures.items()]
     )
-    return _start(counts, checkpoint, sink=UpdateLog(spark, log).append, mode="update", trigger=trigger)
+    return _start(counts, checkpoint, sink=UpdateLog(spark, log, [bucket]).append, mode="update", trigger=trigger)
 
 
 def _distinct_crashes(
@@ -158,7 +192,7 @@ def _distinct_crashes(
     pairs = versions.select(bucket, "crash_id")
     key = pairs.columns[0]
     counts = pairs.dropDuplicates([key, "crash_id"]).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return _start(counts, checkpoint, sink=UpdateLog(spark, log).append, mode="update", trigger=trigger)
+    return _start(counts, checkpoint, sink=UpdateLog(spark, log, [key]).append, mode="update", trigger=trigger)
 
 
 def hourly_fatal_reports(

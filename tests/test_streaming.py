@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows, data_root, duck_for
 from roadlens.plans import reports
 from roadlens.sources.tables import read_table, table_path
@@ -106,3 +109,36 @@ def test_continuous_trigger_picks_up_new_files(spark, scratch_dir):
     forwarded = spark.read.parquet(f"{work}/forwarded")
     assert 0 < first < forwarded.count()
     assert_same_rows(forwarded, feeds.STREAM_DEDUP_REPORTS_SQL, data_root() / "odd")
+
+
+def test_update_log_folds_and_drops_old_batches(spark, scratch_dir):
+    log = feeds.UpdateLog(spark, f"{scratch_dir}/log", ["make"], fold_every=2)
+    for number, rows in enumerate([[("A", 1)], [("B", 1)], [("A", 2)], [("C", 1)], [("C", 2)], [("B", 5)]]):
+        log.append(spark.createDataFrame(rows, "make string, units long"), number)
+    log.append(spark.createDataFrame([("C", 2)], "make string, units long"), 4)  # a replay
+    assert {tuple(r) for r in log.current(["make"]).collect()} == {("A", 2), ("B", 5), ("C", 2)}
+    assert {int(f.name.split("=")[1]) for f in Path(log.path).glob("batch_id=*")} == {2, 3, 4, 5}
+
+
+def test_report_table_drops_runs_after_two_compactions(spark, scratch_dir):
+    feed = read_table(spark, table_path(str(data_root() / "odd"), "crash_reports"))
+    table = reports.ReportTable(spark, f"{scratch_dir}/latest", compact_every=2)
+    for part in range(6):
+        table.merge(feed.filter(F.pmod(F.xxhash64("reported_at"), F.lit(6)) == part))
+    assert_same_rows(table.read(), reports.LATEST_REPORTS_SQL, data_root() / "odd")
+    kept = sorted(f.name for f in Path(table.path).glob("run-*"))
+    assert len(kept) < 6 and kept[0].endswith("-full")
+
+
+def test_alerts_keep_the_version_that_raised_them(spark, scratch_dir):
+    work, at = Path(scratch_dir), datetime(2018, 1, 1)
+    schema = "crash_id string, report_version int, crash_sev_id string, reported_at timestamp"
+
+    def arrive(rows):
+        spark.createDataFrame([(*r, at) for r in rows], schema).coalesce(1).write.mode("append").parquet(f"{work}/inbox")
+        stream = feeds.arriving_files(spark, f"{work}/inbox", spark.read.parquet(f"{work}/inbox").schema)
+        feeds.run_available(feeds.fatal_crash_alerts(stream, f"{work}/alerts", f"{work}/ck"))
+        return {r["crash_id"]: r["alert_version"] for r in spark.read.parquet(f"{work}/alerts").collect()}
+
+    assert arrive([("1", 3, "KILLED"), ("1", 2, "KILLED"), ("1", 1, "UNKNOWN"), ("2", 1, "killed")]) == {"1": 2}
+    assert arrive([("1", 1, "KILLED"), ("2", 2, "KILLED"), ("1", 2, "KILLED")]) == {"1": 2, "2": 2}
