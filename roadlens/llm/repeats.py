@@ -41,6 +41,7 @@ register_pickle_by_value(sys.modules[__name__])
 GRAM = 24  # bytes of the substrings whose hashes are compared
 CHUNK_BYTES = 4 << 20
 PART_BYTES = 1 << 20  # text whose suffixes are sorted at once
+BUCKET_BYTES = 8 << 20  # corpus text for each bucket of hashes
 PLACE = np.uint64((1 << 30) - 1)  # room for a substring's place, beside the upper half of its hash
 CHUNK = "chunk long, doc_ids array<long>, offsets array<long>, text binary"
 
@@ -123,14 +124,15 @@ def _report(length: int, buckets: int):
         for row, text, offsets in _rows(batches):
             keys, counts = np.unique(_chunk_stretches(text, offsets, length)[0], return_counts=True)
             powers = np.ceil(np.log2(counts)).astype(np.uint8)
-            home = (keys % np.uint64(buckets)).astype(np.int64)
+            home = (keys % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(home, kind="stable")
-            cuts = np.searchsorted(home[order], np.arange(buckets + 1))
-            spans = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+            filled, begins = np.unique(home[order], return_index=True)
+            spans = np.split(order, begins[1:])
+            filled = filled if len(filled) else [0]  # a chunk of short texts must come back too
             yield _batch(
                 {
-                    "bucket": (list(range(buckets)), pa.int32()),
-                    "chunk": ([row["chunk"]] * buckets, pa.int64()),
+                    "bucket": (filled, pa.int32()),
+                    "chunk": ([row["chunk"]] * len(filled), pa.int64()),
                     "keys": ([keys[s].tobytes() for s in spans], pa.binary()),
                     "powers": ([powers[s].tobytes() for s in spans], pa.binary()),
                 }
@@ -399,13 +401,17 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}, not {length}")
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chunks = stored(rows.mapInArrow(_chunks, CHUNK), "text-chunks")
+    # As many buckets as the corpus needs for each to stay small, and enough for all tasks.
+    size = chunks.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
     reported = chunks.select("chunk", "offsets", "text").mapInArrow(
         _report(length, buckets), "bucket int, chunk long, keys binary, powers binary"
     )
-    shared = reported.groupBy("bucket").applyInArrow(_shared(length), "chunk long, shared binary, common binary")
+    shared = reported.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(
+        _shared(length), "chunk long, shared binary, common binary"
+    )
     shared = shared.groupBy("chunk").agg(*[F.collect_list(c).alias(c) for c in ("shared", "common")])
     shared = stored(shared, "shared-hashes")
     asked = chunks.join(shared, "chunk")
@@ -414,7 +420,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         "bucket int, chunk long, prints binary, ids binary, docs binary, starts binary, sizes binary, keys binary, texts binary, "
         "windows binary, window_ids binary",
     )
-    judged = sent.groupBy("bucket").applyInArrow(
+    judged = sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(
         _earlier(length), "chunk long, prints binary, ids binary, marks binary, later binary"
     )
     verdicts = judged.groupBy("chunk").agg(*[F.collect_list(c).alias(c) for c in ("prints", "ids", "marks", "later")])

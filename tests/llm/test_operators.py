@@ -466,3 +466,9 @@ def test_pipeline_on_small_and_empty_tables(spark, docs):
         assert len({r["text"].translate(ASCII_LOWER) for r in rows}) == len(rows)
         packed = corpus_pipeline.STAGES[-1][1](spark, kept, "").collect()
         assert {r["doc_id"] for r in packed} == {r["doc_id"] for r in rows}
+
+
+def test_repeats_in_many_more_buckets_than_partitions(unique, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", sum(len((t or "").encode()) for t in TEXTS) // 60)
+    got = repeats.without_repeats(unique).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in got} == _without_repeats(TEXTS)
