@@ -17,6 +17,7 @@ UNITS = [("1", "1", "FORD"), ("1", "2", "FORD"), ("1", "2", "FORD"), ("2", "1",
 
 EXPECTED = {
     "stream_daily_report_volume": [("2018-01-01", "2", "1", "1"), ("2018-01-02", "1", "1", "0")],
+    "stream_fatal_crash_alerts": [("1", "1", "2018-01-01 10:05:00")],
 }
 
 
