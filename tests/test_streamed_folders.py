@@ -21,6 +21,7 @@ EXPECTED = {
     "stream_hourly_fatal_reports": [("2018-01-01 10:00:00", "2018-01-01 11:00:00", "2", "1")],
     "stream_dedup_reports": [REPORTS[0], REPORTS[1], REPORTS[3]],
     "stream_report_upsert": [REPORTS[1], REPORTS[3]],
+    "stream_running_make_counts": [("FORD", "2"), ("KIA", "1")],
 }
 
 
