@@ -22,6 +22,7 @@ EXPECTED = {
     "stream_dedup_reports": [REPORTS[0], REPORTS[1], REPORTS[3]],
     "stream_report_upsert": [REPORTS[1], REPORTS[3]],
     "stream_running_make_counts": [("FORD", "2"), ("KIA", "1")],
+    "stream_units_ingest": [UNITS[0], UNITS[1], UNITS[3]],
 }
 
 
