@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.sources.sinks import CSV_READ_OPTIONS
+from roadlens.sources.sinks import csv_read_options
 from roadlens.sources.tables import lower_case_columns
 
 
@@ -21,14 +21,11 @@ def read_csv_text(
 ) -> DataFrame:
     """All rows of the CSV files under ``path``, every column as text.
 
-    Quoted line breaks need ``multiLine``, which reads each file in one task;
-    for large files known to have no embedded line breaks, pass
-    ``{"multiLine": "false"}`` so Spark can split them.
+    Large files are split over tasks unless they have quoted line breaks, which
+    takes a first pass over them (see ``csv_read_options``).  Any ``options``
+    replace that pass; files are then read whole unless ``multiLine`` is false.
     """
-    reader = spark.read.format("csv").options(**CSV_READ_OPTIONS)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return lower_case_columns(reader.load(path))
+    return lower_case_columns(spark.read.format("csv").options(**csv_read_options(spark, path, options)).load(path))
 
 
 def read_csv_inferred(
@@ -40,5 +37,5 @@ def read_csv_inferred(
     columns whose values are all integers become integers, and so on.  Codes
     with leading zeros lose them, which is why the analyses read text.
     """
-    merged = {**CSV_READ_OPTIONS, "inferSchema": "true", **(options or {})}
+    merged = {**csv_read_options(spark, path, options), "inferSchema": "true", **(options or {})}
     return lower_case_columns(spark.read.format("csv").options(**merged).load(path))
