@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.sources.csv import read_csv_text
+from roadlens.sources.csv import read_csv_inferred, read_csv_text
 from roadlens.sources.zipped import read_zipped_csv
 
 
@@ -50,3 +50,11 @@ def test_records_over_several_lines_stay_whole(spark, scratch_dir, small_splits,
     lines = [f"{i},{value}" for i in range(500)]
     Path(f"{scratch_dir}/units.csv").write_bytes("\n".join(["a,b,c", *lines]).encode())
     assert read_csv_text(spark, scratch_dir).count() == 500
+
+
+def test_inferred_csv_is_read_by_several_tasks(spark, scratch_dir, small_splits):
+    Path(f"{scratch_dir}/units.csv").write_text("\n".join(["crash_id,body", *[f'{i},"CAR, 4-DOOR"' for i in range(500)]]))
+    rows = read_csv_inferred(spark, scratch_dir)
+    assert _tasks(rows) > 1
+    assert rows.dtypes == [("crash_id", "int"), ("body", "string")]
+    assert rows.agg(F.sum("crash_id")).first()[0] == sum(range(500))
