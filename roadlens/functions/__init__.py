@@ -10,6 +10,7 @@ from roadlens.functions.text import (
     int_text,
     is_digits,
     normalise_spaces,
+    row_digest,
     valid_vin,
 )
 from roadlens.functions.time import (
@@ -31,6 +32,7 @@ __all__ = [
     "is_digits",
     "month_start",
     "normalise_spaces",
+    "row_digest",
     "utc_day",
     "utc_hour_start",
     "valid_vin",
