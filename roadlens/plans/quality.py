@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions import row_digest
 from roadlens.schemas import (
     CHARGE_COLUMNS,
     DAMAGE_COLUMNS,
@@ -258,16 +259,21 @@ def duplicate_report(raw: Mapping[str, DataFrame], keys: Mapping[str, Sequence[s
     """
     parts = []
     for name, df in raw.items():
-        distinct = distinct_rows(df)
-        per_key = distinct.groupBy(*keys[name]).agg(F.count(F.lit(1)).alias("versions"))
-        conflicts = per_key.filter(F.col("versions") >= 2).agg(
-            F.count(F.lit(1)).alias("conflicting_keys"),
-            F.coalesce(F.sum("versions"), F.lit(0)).cast("bigint").alias("conflicting_rows"),
-        )
-        raw_count = df.agg(F.count(F.lit(1))).scalar()
-        distinct_count = distinct.agg(F.count(F.lit(1))).scalar()
+        # Rows are told apart by a digest, so that only that and their keys are moved.
+        rows = df.groupBy(*keys[name], row_digest(*df.columns).alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
+        per_key = rows.groupBy(*keys[name]).agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies"))
+
+        def total(column: Column) -> Column:
+            return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+        conflict = F.col("versions") >= 2
         parts.append(
-            conflicts.withColumn("raw_rows", raw_count).withColumn("distinct_rows", distinct_count).select(
+            per_key.agg(
+                total(F.col("copies")).alias("raw_rows"),
+                total(F.col("versions")).alias("distinct_rows"),
+                _count_if(conflict).alias("conflicting_keys"),
+                total(F.when(conflict, F.col("versions"))).alias("conflicting_rows"),
+            ).select(
                 F.lit(name).alias("table_name"),
                 "raw_rows",
                 "distinct_rows",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from roadlens.plans.changes import table_changes
+from roadlens.plans.quality import duplicate_report
 
 
 def _shuffled_with(df, column: str) -> int:
@@ -17,3 +18,11 @@ def test_extracts_are_compared_by_digest(spark):
     found = table_changes(cars, cars.filter("colour IS NOT NULL"))
     assert _shuffled_with(found, "colour") == 0
     assert [tuple(r) for r in found.collect()] == [("1", "changed", ["colour"], 2, 1)]
+
+
+def test_duplicates_are_counted_by_digest(spark):
+    cars = [("1", "1", "RED"), ("1", "1", "RED"), ("1", "1", None), ("2", None, "RED"), ("2", None, "BLUE"), ("3", "1", "RED")]
+    tables = {"units": spark.createDataFrame(cars, "crash_id string, unit_nbr string, colour string")}
+    found = duplicate_report(tables)
+    assert _shuffled_with(found, "colour") == 0
+    assert [tuple(r) for r in found.collect()] == [("units", 6, 5, 1, 2, 4)]
