@@ -56,11 +56,13 @@ def occurrences(text: str, automaton) -> Counter[str]:
 def _search(narratives: pa.Table, phrases: pa.Table) -> pa.Table:
     from ahocorasick import Automaton  # only executors that search need the package
 
-    automaton = Automaton()
-    for phrase in phrases.column("phrase").to_pylist():
-        automaton.add_word(phrase, phrase)
-    found = []
-    if len(automaton) and narratives.num_rows:
+    found, sought = [], phrases.column("phrase").to_pylist() if narratives.num_rows else []
+    while sought:
+        automaton, chars = Automaton(), 0
+        while sought and chars < PHRASE_CHARS:
+            phrase = sought.pop()
+            automaton.add_word(phrase, phrase)
+            chars += len(phrase)
         automaton.make_automaton()
         for crash, text in zip(narratives.column("crash_id").to_pylist(), narratives.column("narrative").to_pylist()):
             found += [(crash, phrase, n) for phrase, n in occurrences(text, automaton).items()]
@@ -68,6 +70,45 @@ def _search(narratives: pa.Table, phrases: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, MATCHES)], schema=MATCHES)
 
 
+WORD, GAP = r"[\p{L}\p{Nd}]+", r"[^\p{L}\p{Nd}]+"
+
+
+def _word_pairs(text: str) -> Column:
+    """Every two words that follow each other, with what stands between them."""
+    return F.regexp_extract_all(text, F.lit(rf"(?<![\p{{L}}\p{{Nd}}])(?=({WORD}{GAP}{WORD}))"), F.lit(1))
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def _symbols(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[^\p{L}\p{Nd} ]"), F.lit(0))
+
+
+def _pieces(*texts: Column) -> Column:
+    """One row for each different text, as a hash."""
+    return F.explode(F.array_distinct(F.transform(F.concat(*texts), lambda piece: F.xxhash64(piece)))).alias("piece")
+
+
+def phrases_by_slice(told: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The phrases to search each slice of narratives for: those whose rarest piece it has.
+
+    A phrase's pieces are its pairs of words; its word if it has only one, and
+    its symbols if it has none.  A narrative with the phrase has them all.
+    """
+    pieces = _pieces(_word_pairs("narrative"), _words("narrative"), _symbols("narrative"))
+    slices = told.select("slice", pieces).distinct().checkpoint()
+    pairs, words = _word_pairs("phrase"), _words("phrase")
+    own = F.when(F.size(pairs) > 0, pairs).when(F.size(words) > 0, words).otherwise(_symbols("phrase"))
+    spread = slices.groupBy("piece").agg(F.count(F.lit(1)).alias("slices"))
+    pieces = phrases.select("phrase", _pieces(own)).join(spread, "piece", "left")
+    rarest = pieces.groupBy("phrase").agg(
+        F.min_by("piece", "slices").alias("piece"), F.count_if(F.col("slices").isNull()).alias("missing")
+    )
+    return slices.join(rarest.filter("missing = 0"), "piece").select("slice", "phrase")
+
+
 def narrative_phrase_matches(reports: DataFrame, phrases: DataFrame) -> DataFrame:
     """Per crash and phrase: how often the phrase occurs in the crash's latest narrative.
 
@@ -75,29 +116,18 @@ def narrative_phrase_matches(reports: DataFrame, phrases: DataFrame) -> DataFram
     are.  A phrase occurs where no letter or digit precedes or follows it, also
     inside or across other phrases.
 
-    Each task searches one slice of the narratives for one group of phrases in
-    a single pass, and both have a fixed size.  Nothing is collected or
-    broadcast; narratives are sent once for every million characters of phrases.
+    Each task searches one slice of the narratives, of a fixed size, for the
+    phrases that can occur there, a million characters of them at a time.  A
+    join on pairs of words finds these, so most phrases that no narrative has
+    are never searched for.  Nothing is collected or broadcast.
     """
     shared_root(reports.sparkSession)
-    phrases = phrases.select("phrase").checkpoint()
-
-    def parts(df: DataFrame, column: str, chars: int) -> int:
-        return -(-(df.agg(F.sum(F.length(column))).first()[0] or 1) // chars)
-
-    groups, slices = parts(phrases, "phrase", PHRASE_CHARS), parts(reports, "narrative", NARRATIVE_CHARS)
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    def part(column: str, n: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
-
+    phrases = phrases.select("phrase").distinct()
+    chars = reports.agg(F.sum(F.length("narrative"))).first()[0] or 1
     latest = latest_reports(reports.select("crash_id", "report_version", "narrative")).filter("narrative IS NOT NULL")
-    told = latest.select("crash_id", _plain("narrative").alias("narrative"), part("crash_id", slices).alias("slice"))
-    told = told.withColumn("group", every(groups))
-    sought = phrases.withColumn("group", part("phrase", groups)).withColumn("slice", every(slices))
-    pairs = told.groupBy("slice", "group").cogroup(sought.groupBy("slice", "group"))
+    part = F.pmod(F.xxhash64("crash_id"), F.lit(-(-chars // NARRATIVE_CHARS))).cast("int")
+    told = latest.select("crash_id", _plain("narrative").alias("narrative"), part.alias("slice"))
+    pairs = told.groupBy("slice").cogroup(phrases_by_slice(told, phrases).groupBy("slice"))
     return pairs.applyInArrow(_search, "crash_id string, phrase string, occurrences long")
 
 

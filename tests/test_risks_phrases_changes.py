@@ -101,6 +101,15 @@ def test_phrases_in_many_groups_and_slices(spark, monkeypatch):
     assert_same_rows(runners.narrative_phrase_matches(spark, str(root)), phrases.NARRATIVE_PHRASE_MATCHES_SQL, root)
 
 
+def test_narratives_are_searched_only_for_phrases_that_can_occur(spark):
+    told = spark.createDataFrame([(0, "HIT A FENCE; RAN. É - X"), (1, "RAN AND HIT A TREE")], "slice int, narrative string")
+    wanted = ["FENCE", "A FENCE; RAN", "FENCE RAN", "RAN AND HIT", "HIT A", "FENCE; RAN; HIT A TREE", "-", "--", "&", "(É)"]
+    sought = phrases.phrases_by_slice(told, spark.createDataFrame([(p,) for p in wanted], "phrase string"))
+    assert sorted(map(tuple, sought.collect())) == [
+        *[(0, p) for p in ("(É)", "-", "--", "A FENCE; RAN", "FENCE", "HIT A")], (1, "HIT A"), (1, "RAN AND HIT"),
+    ]
+
+
 def test_changes_between_extracts(spark):
     kinds = "crash_id string, colour string, make string"
     old = [("1", "RED", "FORD"), ("2", "RED", "FORD"), ("3", "RED", None), ("3", "RED", None), ("4", "RED", "FORD"), ("4", "BLUE", "BMW")]
