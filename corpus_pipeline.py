@@ -71,11 +71,7 @@ def near_dedup_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 @_tidy
 def mixing_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, in an order that interleaves the sources at their target weights."""
-    rows = numbered(docs, ROW)
-    sizes = rows.select(ROW, F.col("whole.source").alias("source"), F.length("whole.text").alias("chars"))
-    slots = stored(mixing.mixed(sizes, size=F.col("chars")).select(ROW, "mix_slot", "mix_place"), "mixture")
-    mixture = rows.join(slots, ROW)
-    return mixture.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_place").select("whole.*")
+    return mixing.mixture(numbered(docs, ROW)).select("whole.*")
 
 
 def _as_stored(docs: DataFrame) -> DataFrame:

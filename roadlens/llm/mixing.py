@@ -23,6 +23,8 @@ from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.staging import stored
+
 register_pickle_by_value(sys.modules[__name__])
 
 
@@ -100,14 +102,30 @@ def mixed(
     source with most of the rows is spread over many tasks.  The driver sees one
     row a source; one task works out the slots, about a second for 30 GB.
     """
+    placed, _ = _placed(docs, weights, block_chars, rows_together, size)
+    kept = [F.col("whole").getField(c).alias(c) for c in docs.columns if c not in RESULTS]
+    return placed.select(*kept, *RESULTS)
+
+
+def _order(docs: DataFrame) -> Column:
+    """The documents' fixed pseudo-random order."""
+    return F.xxhash64(F.lit("mix"), *[F.col(f"`{c}`").cast("string") for c in docs.columns if c != "text"])
+
+
+def _placed(
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | None,
+    block_chars: int,
+    rows_together: int,
+    size: Column | None,
+) -> tuple[DataFrame, int]:
+    """``docs`` under ``whole`` with their places, and the number of groups that each source was dealt to."""
     size = F.length(F.col("text").cast("string")) if size is None else size
     size = F.greatest(F.coalesce(size, F.lit(1)), F.lit(1)).cast("long")
-    plain = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     text = F.xxhash64("text") if "text" in docs.columns else F.lit(0)
     # The columns of ``docs`` stay apart, so that none clashes with those used here.
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole")
-    order = F.xxhash64(F.lit("mix"), *[c.cast("string") for c in plain])
-    keyed = docs.select(whole, F.col("source"), size.alias("size"), order.alias("order"), text.alias("tie"))
+    keyed = docs.select(whole, F.col("source"), size.alias("size"), _order(docs).alias("order"), text.alias("tie"))
     totals = {
         r["source"]: (r["chars"], r["rows"])
         for r in keyed.groupBy("source").agg(F.sum("size").alias("chars"), F.count(F.lit(1)).alias("rows")).collect()
@@ -150,5 +168,28 @@ def mixed(
         .withColumn("mix_block", F.floor(F.col("mix_place") / block_chars))
     )
     slot = F.element_at("slots", (F.col("mix_block") - F.col("first_block") + 1).cast("int"))
-    kept = [F.col("whole").getField(c).alias(c) for c in docs.columns if c not in RESULTS]
-    return placed.withColumn("mix_slot", slot).select(*kept, *RESULTS)
+    return placed.withColumn("mix_slot", slot), groups
+
+
+def mixture(rows: DataFrame, whole: str = "whole", block_chars: int = 100_000, rows_together: int = 5_000) -> DataFrame:
+    """``rows`` in the order of their mixture; ``whole`` has source and text, the other columns tell rows apart.
+
+    Texts are shuffled once.  A block holds a stretch of its source's order, so
+    a table of where each stretch begins gives every row its slot where it is
+    read.  That table has about one entry for ``block_chars`` characters.
+    """
+    sizes = rows.select(
+        *[c for c in rows.columns if c != whole], F.col(f"{whole}.source").alias("source"), F.length(f"{whole}.text").alias("chars")
+    )
+    placed, groups = _placed(sizes, None, block_chars, rows_together, F.col("chars"))
+    starts = placed.groupBy("source", "group", "mix_slot").agg(F.min("order").alias("start"))
+    starts = starts.groupBy(F.col("source").alias("mix_source"), F.col("group").alias("mix_group")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "mix_slot"))).alias("starts")
+    )
+    keyed = rows.withColumns({"source": F.col(f"{whole}.source"), "chars": F.length(f"{whole}.text")})
+    keyed = keyed.withColumn("order", _order(sizes)).withColumn("group", F.pmod("order", F.lit(groups)))
+    same = F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("group") == F.col("mix_group"))
+    begun = F.filter("starts", lambda s: s["start"] <= F.col("order"))
+    slotted = keyed.join(F.broadcast(stored(starts, "mixture")), same).withColumn("mix_slot", F.element_at(begun, -1)["mix_slot"])
+    place = ["mix_slot", "group", "order"]
+    return slotted.select(*rows.columns, *place).repartitionByRange("mix_slot").sortWithinPartitions(*place).select(*rows.columns)

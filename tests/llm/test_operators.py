@@ -328,6 +328,17 @@ def test_mixture_keeps_every_row(docs):
         mixing.mixed(docs, {"s0": 1.0})
 
 
+def test_mixture_sorts_rows_by_their_slots_with_one_shuffle_of_texts(spark, docs):
+    rows = staging.stored(docs.repartition(1).select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole")), "rows")
+    sizes = rows.select("row", F.col("whole.source").alias("source"), F.length("whole.text").alias("chars"))
+    slots = mixing.mixed(sizes, block_chars=1000, rows_together=2, size=F.col("chars"))
+    mixture = mixing.mixture(rows, block_chars=1000, rows_together=2)
+    got = mixture.coalesce(1).select("row").collect()
+    assert got == slots.orderBy("mix_slot", "mix_place").select("row").collect()
+    plan = mixture._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortMergeJoin" not in plan
+
+
 def test_clashing_columns_do_no_harm(spark):
     text = _prose(9, 60)
     rows = spark.createDataFrame(
