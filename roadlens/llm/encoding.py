@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -122,15 +122,17 @@ class Encoder:
         if memory["chars"] > REMEMBERED_CHARS:
             self._keep_repeated()
         places, before = memory["places"], len(memory["places"])
-        if new := [p for p in pieces if p not in places]:
+        found = np.fromiter(map(places.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(found < 0)
+        memory["again"][found[found >= 0]] = True
+        if new := [pieces[i] for i in missing.tolist()]:
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             places.update(zip(new, range(before, before + len(new))))
             memory["ids"] = np.append(memory["ids"], np.fromiter(chain.from_iterable(encoded), np.uint32))
             memory["counts"] = np.append(memory["counts"], np.fromiter(map(len, encoded), np.int64, len(encoded)))
             memory["again"] = np.append(memory["again"], np.zeros(len(new), bool))
             memory["chars"] += sum(map(len, new))
-        found = np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
-        memory["again"][found[found < before]] = True
+            found[missing] = np.arange(before, before + len(new))
         return found
 
     def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -139,7 +141,7 @@ class Encoder:
             starts = cuts(data, offsets, self.special)
             pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
             distinct = pieces.dictionary_encode()
-            order = self.places(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+            order = self.places(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())[distinct.indices.to_numpy()]
             counts, firsts = self.memory["counts"], np.searchsorted(starts, offsets)
             # The end token is one more piece, which follows each text.
             order = np.insert(order, firsts[1:], len(counts))
