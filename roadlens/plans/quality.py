@@ -23,7 +23,7 @@ from roadlens.schemas import (
     UNITS_COLUMNS,
 )
 from roadlens.sources.tables import distinct_rows
-from roadlens.workspace import shared_root
+from roadlens.workspace import new_folder
 
 # Record key of each extract table, used to find conflicting versions.
 RECORD_KEYS = {
@@ -63,19 +63,19 @@ def load_summary(raw: Mapping[str, DataFrame], distinct: Mapping[str, DataFrame]
     return _union(parts)
 
 
-def _rule_flags(name: str, df: DataFrame, unit_crashes: DataFrame | None) -> DataFrame:
+def _rule_flags(name: str, df: DataFrame, orphan_crashes: DataFrame | None) -> DataFrame:
     crash = F.col("crash_id")
     flagged = df.withColumn("bad_crash_id", ~F.coalesce(crash.rlike(r"^[0-9]{1,12}\z"), F.lit(False)))
     flagged = flagged.withColumn("placeholder_crash", F.coalesce(crash.rlike(r"^0+\z"), F.lit(False)))
     columns = COUNT_COLUMNS.get(name, ())
     if columns:
         bad = [
-            F.col(c).isNotNull() & (F.col(c) != "NA") & ~F.col(c).rlike(r"^[0-9]+\z") for c in columns
+            F.coalesce((F.col(c) != "NA") & ~F.col(c).rlike(r"^[0-9]+\z"), F.lit(False)) for c in columns
         ]
         flagged = flagged.withColumn("bad_count", reduce(lambda a, b: a | b, bad))
-    if unit_crashes is not None:
-        flagged = flagged.join(unit_crashes.withColumn("_in_units", F.lit(True)), "crash_id", "left")
-        flagged = flagged.withColumn("orphan", F.col("_in_units").isNull()).drop("_in_units")
+    if orphan_crashes is not None:
+        flagged = flagged.join(orphan_crashes.withColumn("_listed", F.lit(True)), "crash_id", "left")
+        flagged = flagged.withColumn("orphan", crash.isNull() | F.col("_listed").isNotNull()).drop("_listed")
     return flagged
 
 
@@ -103,14 +103,26 @@ def validate_crash_tables(
     an ``extra_copies`` count.  When ``valid`` is given, the rows that break
     no rule are written there for loading, repeats once.
     """
-    shared_root(raw["units"].sparkSession)
-    # Each table is reduced to its distinct rows once; everything else follows from those and their counts.
-    tables = {name: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint() for name, df in raw.items()}
-    unit_crashes = tables["units"].select("crash_id").distinct()
+    spark = raw["units"].sparkSession
+    folder = new_folder(spark, "checked")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    # Only the ids of crashes without units are looked up in whole rows. They are few as a rule, and their number is known once stored.
+    crashes = reduce(DataFrame.union, [df.select("crash_id") for name, df in raw.items() if name != "units"])
+    orphan_crashes = stored("orphan_crashes", crashes.filter("crash_id IS NOT NULL").distinct().join(raw["units"], "crash_id", "left_anti"))
+
+    def checked(name: str) -> DataFrame:
+        counted = raw[name].groupBy(*raw[name].columns).agg(F.count(F.lit(1)).alias("_copies"))
+        return stored(name, _rule_flags(name, counted, None if name == "units" else orphan_crashes))
+
     parts = []
-    for name, df in tables.items():
+    for name in raw:
         is_units = name == "units"
-        flagged = _rule_flags(name, df, None if is_units else unit_crashes)
+        # Distinct rows, their counts and the rules they break; everything else follows from these.
+        flagged = checked(name)
         rules = _rules_of(name, is_units)
         row_rules = [r for r in rules if r != "exact_duplicate"]
         violations = {r: F.when(F.col(r), F.col("_copies")) for r in row_rules} | {"exact_duplicate": F.col("_copies") - 1}
@@ -134,8 +146,9 @@ def _quarantine(name: str, columns: list[str], flagged: DataFrame, row_rules: li
     rule_array = F.filter(
         F.array(*[F.when(F.col(r), F.lit(r)) for r in row_rules]), lambda x: x.isNotNull()
     )
+    broken = reduce(lambda a, b: a | b, [F.col(r) for r in row_rules])
     by_rule = (
-        flagged.select(*columns, "_copies", F.explode(rule_array).alias("rule"))
+        flagged.filter(broken).select(*columns, "_copies", F.explode(rule_array).alias("rule"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
         .select(*columns, "rule", F.lit(None).cast("bigint").alias("extra_copies"))
     )

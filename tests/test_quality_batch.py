@@ -9,6 +9,7 @@ from conftest import assert_same_rows, data_root
 from roadlens import runners
 from roadlens.plans import batch, quality
 from roadlens.sources.tables import read_extract
+from test_edge_cases import charges, units
 
 CASES = [
     ("crash_batch_run", batch.CRASH_BATCH_RUN_SQL),
@@ -51,3 +52,16 @@ def test_quarantine_holds_every_violation(spark, scratch_dir):
         valid = spark.read.parquet(f"{scratch_dir}/v/{name}")
         assert valid.count() == valid.distinct().count()
         assert valid.filter(~F.col("crash_id").rlike(r"^[0-9]{1,12}$")).count() == 0
+
+
+def test_rows_of_crashes_without_units_are_orphans(spark, scratch_dir):
+    tables = read_extract(spark, str(data_root() / "sf0.001"))
+    raw = {name: df.limit(0) for name, df in tables.items()}
+    raw["units"] = units(spark, [{"crash_id": "1"}, {"crash_id": None}])
+    given = charges(spark, [{"crash_id": c} for c in ("1", "2", None)])
+    raw["charges"] = given.union(given.filter("crash_id = '2'"))
+    counts = quality.validate_crash_tables(raw, f"{scratch_dir}/q", f"{scratch_dir}/v").filter("table_name = 'charges' AND violations > 0")
+    assert {r.rule: r.violations for r in counts.collect()} == {"orphan": 3, "exact_duplicate": 1, "bad_crash_id": 1}
+    assert [r.crash_id for r in spark.read.parquet(f"{scratch_dir}/v/charges").collect()] == ["1"]
+    held = spark.read.parquet(f"{scratch_dir}/q/charges").filter("rule = 'orphan'")
+    assert sorted(str(r.crash_id) for r in held.collect()) == ["2", "2", "None"]
