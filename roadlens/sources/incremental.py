@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOG_SCHEMA = "file string, folder string"
-_LOAD, _PREFIX = "load", "crash_prefix"
+_LOAD, _PREFIX, _KNOWN = "load", "crash_prefix", "already_staged"
+BYTES_PER_TASK = 4 << 20  # of files, which may hold ten times as much once read
 
 
 class IncrementalLoader:
@@ -73,6 +74,12 @@ class IncrementalLoader:
             return None
         return self.spark.read.option("basePath", self.staged).parquet(*folders).drop(_LOAD)
 
+    def _tasks(self, pending: list[str]) -> int:
+        """How many tasks compare the rows of these files with the staged ones."""
+        paths = [*pending, *{f"{self.staged}/{folder}" for _, folder in self._entries()}]
+        size = sum(fs.getContentSummary(path).getLength() for fs, path in map(self._fs, paths))
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BYTES_PER_TASK))
+
     def table(self) -> DataFrame:
         """The staged table, in its source columns; an error before the first load."""
         staged = self._staged()
@@ -95,12 +102,15 @@ class IncrementalLoader:
         raw = self.spark.read.format(self.fmt).load(pending)
         # A letter in front keeps the partition value text when Spark infers partition types.
         prefix = F.concat(F.lit("c"), F.coalesce(F.substring("crash_id", 1, self.prefix_length), F.lit("")))
-        incoming = raw.distinct().withColumn(_PREFIX, prefix)
+        incoming = raw.withColumn(_PREFIX, prefix)
+        columns, rows = incoming.columns, incoming.withColumn(_KNOWN, F.lit(False))
         existing = self._staged()
         if existing is not None:
-            touched = incoming.select(_PREFIX).distinct()
-            known = existing.join(touched, _PREFIX, "left_semi").select(*incoming.columns)
-            incoming = incoming.subtract(known)
+            touched = F.broadcast(incoming.select(_PREFIX).distinct())
+            rows = rows.unionByName(existing.join(touched, _PREFIX, "left_semi").select(*columns, F.lit(True).alias(_KNOWN)))
+        # Equal rows meet in tasks whose number follows the size of the tables, so that none has to hold much.
+        met = rows.repartition(self._tasks(pending), *columns)
+        incoming = met.groupBy(*columns).agg(F.max(_KNOWN).alias(_KNOWN)).filter(~F.col(_KNOWN)).drop(_KNOWN)
         name = f"{_LOAD}=run-{uuid.uuid4().hex}"
         # About one file for each prefix, more where a prefix holds much.
         spread = incoming.hint("rebalance", F.col(_PREFIX))

@@ -12,6 +12,7 @@ import pytest
 from conftest import data_root
 from roadlens import runners
 from roadlens.plans import batch
+from roadlens.sources import incremental
 from roadlens.sources.csv import read_csv_inferred, read_csv_text
 from roadlens.sources.incremental import IncrementalLoader
 from roadlens.sources.sinks import read_written, write_table
@@ -146,6 +147,20 @@ def test_incremental_load_keeps_leading_zero_prefixes_apart(spark, scratch_dir):
     assert sorted(map(tuple, loader.table().collect())) == [("00012345", "1"), ("00012346", "2"), ("12345000", "1")]
 
 
+def test_tasks_of_an_incremental_load_follow_the_size_of_its_tables(spark, scratch_dir, monkeypatch):
+    arrivals = f"{scratch_dir}/arrivals"
+    ids = spark.range(3000).selectExpr("lpad(id % 1500, 8, '0') AS crash_id", "'1' AS unit_nbr")
+    ids.coalesce(2).write.parquet(arrivals)
+    monkeypatch.setattr(incremental, "BYTES_PER_TASK", 500)
+    compared, repartition = [], type(ids).repartition
+    monkeypatch.setattr(type(ids), "repartition", lambda df, n, *by: compared.append(n) or repartition(df, n, *by))
+    loader = IncrementalLoader(spark, f"{scratch_dir}/staged", f"{scratch_dir}/log")
+    loader.load(arrivals, max_files=1)
+    loader.load(arrivals)
+    assert 8 < compared[0] < compared[1]
+    assert loader.table().count() == loader.table().distinct().count() == 1500
+
+
 def test_executor_side_code_needs_no_installed_package(scratch_dir):
     import os
     import subprocess
