@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import contains_any, decimal_text, int_text
@@ -59,12 +59,16 @@ ORDER BY count DESC, crash_id
 """
 
 
+def is_two_wheeler() -> Column:
+    return F.col("veh_body_styl_id").contains("MOTORCYCLE")
+
+
 def two_wheelers(units: DataFrame) -> DataFrame:
     """Units whose body style contains ``MOTORCYCLE`` (case-sensitive).
 
     Charges are not consulted, so every motorcycle unit counts, booked or not.
     """
-    return units.filter(F.col("veh_body_styl_id").contains("MOTORCYCLE"))
+    return units.filter(is_two_wheeler())
 
 
 TWO_WHEELERS_SQL = r"""
@@ -109,6 +113,10 @@ LIMIT 5
 """
 
 
+def is_hit_and_run() -> Column:
+    return F.upper("charge").contains("HIT AND RUN")
+
+
 def licensed_hit_and_run(persons: DataFrame, charges: DataFrame) -> DataFrame:
     """Pairs of licensed drivers and hit-and-run charges filed in the same crash.
 
@@ -127,7 +135,7 @@ def licensed_hit_and_run(persons: DataFrame, charges: DataFrame) -> DataFrame:
         .distinct()
     )
     hit_and_run = (
-        charges.filter(F.upper("charge").contains("HIT AND RUN")).select("crash_id", "charge").distinct()
+        charges.filter(is_hit_and_run()).select("crash_id", "charge").distinct()
     )
     return drivers.join(hit_and_run, "crash_id", "inner").select("crash_id", "drvr_lic_type_id", "charge")
 
@@ -241,10 +249,12 @@ SELECT veh_body_styl_id, prsn_ethnicity_id FROM ranked WHERE r = 1 ORDER BY n DE
 """
 
 
+def mentions_alcohol() -> Column:
+    return F.col("contrib_factr_1_id").contains("ALCOHOL") | F.col("contrib_factr_2_id").contains("ALCOHOL")
+
+
 def alcohol_zip_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
-    alcohol = units.filter(
-        F.col("contrib_factr_1_id").contains("ALCOHOL") | F.col("contrib_factr_2_id").contains("ALCOHOL")
-    ).select("crash_id")
+    alcohol = units.filter(mentions_alcohol()).select("crash_id")
     zips = persons.filter(F.col("drvr_zip").isNotNull()).select("crash_id", "drvr_zip")
     return count_pairs([alcohol, zips], "crash_id", "drvr_zip")
 
@@ -271,6 +281,10 @@ LIMIT 5
 """
 
 
+def is_severely_damaged() -> Column:
+    return F.col("veh_dmag_scl_1_id").rlike("[5-9]") | F.col("veh_dmag_scl_2_id").rlike("[5-9]")
+
+
 def _severe_units_without_property_damage(
     units: DataFrame, damages: DataFrame, insurance: Sequence[str] | None, severe_only: bool
 ) -> DataFrame:
@@ -279,7 +293,7 @@ def _severe_units_without_property_damage(
     )
     kept = units
     if severe_only:
-        kept = kept.filter(F.col("veh_dmag_scl_1_id").rlike("[5-9]") | F.col("veh_dmag_scl_2_id").rlike("[5-9]"))
+        kept = kept.filter(is_severely_damaged())
     if insurance is not None:
         kept = kept.filter(F.col("fin_resp_type_id").isin(*insurance))
     # The pairs are the result, so this join is materialised.  Both sides are
@@ -355,9 +369,13 @@ def in_top_lists(units: DataFrame, plates: DataFrame, colours: DataFrame, top_st
     return units.join(states, "veh_lic_state_id", "left_semi").join(listed, "veh_color_id", "left_semi")
 
 
+def is_speeding() -> Column:
+    return F.col("charge").contains("SPEED")
+
+
 def speeding_triples(units: DataFrame, persons: DataFrame, charges: DataFrame, by: Sequence[str]) -> DataFrame:
     """Speeding charge, licensed person and unit of one crash, counted by columns of the unit."""
-    speeding = charges.filter(F.col("charge").contains("SPEED")).select("crash_id")
+    speeding = charges.filter(is_speeding()).select("crash_id")
     licensed = persons.filter(F.col("drvr_lic_type_id").isin(*FULL_LICENCE_TYPES)).select("crash_id")
     return count_pairs([speeding, licensed, units.select("crash_id", *by)], "crash_id", by)
 

@@ -6,11 +6,12 @@ the crashes it names: what those crashes added before is taken off the stored
 counts, and what they add now is put on.  Rankings are then made from the
 counts, which are small.
 
-The state lies in one folder.  A delivery writes the current rows of its
-crashes, the ids of these crashes and the new counts, each to folders of its
-own, and is logged last; a stopped delivery counts for nothing and can be given
-again.  A crash's rows are those of the last delivery that names it, and only
-the parts of the state with such crashes' id prefixes are read.
+The state lies in one folder.  Of each row it has only a digest and what the
+analyses read; units that an analysis may list are kept whole.  Each delivery
+adds the rows that appeared or went away, and the new counts, to folders of its
+own and is logged last; a stopped delivery counts for nothing and can be given
+again.  Rows are moved between tasks once, to find which of them are new.  Only
+the parts of the state with the id prefixes of the delivery's crashes are read.
 """
 
 from __future__ import annotations
@@ -21,19 +22,31 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
-from roadlens.functions import decimal_text
+from roadlens.functions import decimal_text, int_text, row_digest
 from roadlens.plans import analyses
 from roadlens.plans.batch import BATCH_ANALYSES, headlines, output_paths, ranked_analyses
+from roadlens.schemas import LIABILITY_INSURANCE
 from roadlens.sources.sinks import write_table
-
-TABLES = ("units", "primary_person", "charges", "damages")
+from roadlens.workspace import delete_folder
+
+# What the analyses read of every row.
+KEPT = {
+    "units": ("crash_id", "veh_make_id", "veh_color_id", "veh_lic_state_id", "veh_body_styl_id", "contrib_factr_1_id", "contrib_factr_2_id", "tot_injry_cnt", "death_cnt"),
+    "primary_person": ("crash_id", "prsn_type_id", "prsn_gndr_id", "prsn_ethnicity_id", "prsn_airbag_id", "drvr_lic_type_id", "drvr_lic_state_id", "drvr_zip", "death_cnt"),
+    "charges": ("crash_id", "charge"),
+    "damages": ("crash_id", "damaged_property"),
+}
+TABLES = tuple(KEPT)
 # Lists of rows; the other analyses rank counts and drop the measures listed here from their results.
 MEASURES = {"top_makes_fatal_no_airbag": "count", "top_state_non_female": "count", "top_ethnicity_by_body_style": "count"}
-_CRASH, _PREFIX, _RUN = "state_crash", "state_prefix", "state_run"
+_PREFIX, _RUN, _CHANGED = "state_prefix", "state_run", "state_changed"
+_ARRIVED, _WITHDRAWN = 1, 2
+# Crashes are marked in a table of this many bits, so that it can be broadcast however many there are.
+_MARKS = 1 << 26
 
 
 def _casualties(units: DataFrame) -> DataFrame:
@@ -44,25 +57,57 @@ def _casualties(units: DataFrame) -> DataFrame:
     return grouped.agg(F.coalesce(F.sum(harmed), F.lit(0.0)).alias("casualties"), F.count(F.lit(1)).alias("count"))
 
 
+def _kept(name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """What the state has of each row: the columns in ``KEPT``, a digest, and all of a unit that may be listed."""
+    # Ten bytes tell apart the rows of one crash, of which there can be millions where crashes share a placeholder id.
+    kept = {c: F.col(c) for c in KEPT[name]} | {"digest": F.substring(row_digest(*columns), 1, 10)}
+    if name == "units":
+        listed = analyses.is_two_wheeler() | (analyses.is_severely_damaged() & F.col("fin_resp_type_id").isin(*LIABILITY_INSURANCE))
+        kept["whole"] = F.when(listed, F.struct(*columns))
+        # Only factors with alcohol are counted.
+        kept |= {c: F.when(analyses.mentions_alcohol(), F.col(c)) for c in ("contrib_factr_1_id", "contrib_factr_2_id")}
+    return rows.select(*[value.alias(c) for c, value in kept.items()])
+
+
+def _place() -> Column:
+    return F.pmod(F.xxhash64("crash_id"), F.lit(_MARKS))
+
+
+def _marks(rows: DataFrame) -> DataFrame:
+    """The marks of the rows' crashes, 64 to a number."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (_place() % 64).cast("int"))
+    return rows.select(F.shiftright(_place(), 6).alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+
+
+def _marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """All rows of marked crashes, and few others that share a mark, found without moving rows between tasks."""
+    found = rows.withColumn("word", F.shiftright(_place(), 6)).join(F.broadcast(marks), "word")
+    return found.filter(F.getbit("bits", (_place() % 64).cast("int")) == 1).select(*rows.columns)
+
+
 def contributions(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Everything the analyses count, as rows whose ``count`` (and ``casualties``) add up over crashes."""
     units, persons, charges, damages = (tables[name] for name in TABLES)
+    listed = units.filter("whole IS NOT NULL").select("whole.*")
     unit = ["veh_make_id", "veh_color_id", "veh_lic_state_id"]
+    # Rows whose crash has no partner are left out before the joins move them.
+    fatal, alcohol = _marks(persons.filter(int_text("death_cnt") == 1)), _marks(units.filter(analyses.mentions_alcohol()))
+    speeding, fled = _marks(charges.filter(analyses.is_speeding())), _marks(charges.filter(analyses.is_hit_and_run()))
     lists = {
         "male_fatality_crashes": analyses.male_fatality_crashes(persons).withColumnRenamed("count", "listed_count"),
-        "two_wheelers": analyses.two_wheelers(units),
-        "licensed_hit_and_run": analyses.licensed_hit_and_run(persons, charges),
-        "insured_severe_no_property_damage": analyses.insured_severe_no_property_damage(units, damages),
+        "two_wheelers": analyses.two_wheelers(listed),
+        "licensed_hit_and_run": analyses.licensed_hit_and_run(_marked(persons, fled), charges),
+        "insured_severe_no_property_damage": analyses.insured_severe_no_property_damage(_marked(listed, _marks(damages)), damages),
     }
     return {name: rows.withColumn("count", F.lit(1).cast("long")) for name, rows in lists.items()} | {
-        "top_makes_fatal_no_airbag": analyses.fatal_no_airbag_make_counts(persons, units),
+        "top_makes_fatal_no_airbag": analyses.fatal_no_airbag_make_counts(persons, _marked(units, fatal)),
         "top_state_non_female": analyses.non_female_state_counts(persons),
         "makes_by_casualty_rank": _casualties(units),
         "top_ethnicity_by_body_style": analyses.style_ethnicity_counts(persons, units),
-        "top_alcohol_zips": analyses.alcohol_zip_counts(units, persons),
+        "top_alcohol_zips": analyses.alcohol_zip_counts(units, _marked(persons, alcohol)),
         "plate_states": analyses.plate_state_counts(units).withColumnRenamed("n", "count"),
         "colours": analyses.colour_counts(units).withColumnRenamed("n", "count"),
-        "speeding": analyses.speeding_triples(units, persons, charges, unit),
+        "speeding": analyses.speeding_triples(_marked(units, speeding), _marked(persons, speeding), charges, unit),
     }
 
 
@@ -97,16 +142,34 @@ class BatchResults:
     def _schemas(self, runs: list[str], arrived: Mapping[str, DataFrame]) -> dict[str, StructType]:
         """Each table's columns, as first delivered."""
         if runs:
-            stored = self.spark.read.parquet(f"{self.folder}/log/{runs[0]}").first()["tables"]
+            stored = self.spark.read.parquet(f"{self.folder}/log/{runs[0]}").first()["columns"]
             return {name: StructType.fromJson(json.loads(text)) for name, text in stored.items()}
         if missing := [name for name in TABLES if name not in arrived]:
             raise ValueError(f"the first delivery must have all tables, if without rows; it lacks {', '.join(missing)}")
         return {name: arrived[name].schema for name in TABLES}
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        crash = F.coalesce("crash_id", F.lit(""))
+    def _prefix(self) -> Column:
         # A letter in front keeps the partition value text when Spark infers partition types.
-        return rows.withColumns({_CRASH: crash, _PREFIX: F.concat(F.lit("c"), F.substring(crash, 1, self.prefix_length))})
+        return F.concat(F.lit("c"), F.substring(F.coalesce("crash_id", F.lit("")), 1, self.prefix_length))
+
+    def _stored(self, name: str, runs: list[str], columns: StructType) -> DataFrame:
+        """Rows of these deliveries' crashes, and whether they were there before (``was``) and after (``now``)."""
+        fields = [columns[c] for c in KEPT[name]] + [StructField("digest", BinaryType())]
+        fields += [StructField("whole", columns)] if name == "units" else []
+        fields += [StructField("was", LongType()), StructField("now", LongType())]
+        parts = [StructField(_RUN, StringType()), StructField(_CHANGED, BooleanType()), StructField(_PREFIX, StringType())]
+        return self._read(f"rows/{name}", runs, StructType(fields + parts))
+
+    def _with_crashes(self, given: list[DataFrame], own: str) -> Callable[[DataFrame], DataFrame]:
+        """A filter for stored rows that keeps those of all crashes in ``given``.
+
+        The few others that it keeps are counted anew as well, which changes nothing.
+        """
+        crashes = reduce(DataFrame.union, [df.select("crash_id") for df in given])
+        prefixes = [r[0] for r in crashes.select(self._prefix()).distinct().collect()]
+        _marks(crashes).write.parquet(f"{self.folder}/crashes/{own}")
+        marks = self.spark.read.parquet(f"{self.folder}/crashes/{own}")
+        return lambda rows: _marked(rows.filter(F.col(_PREFIX).isin(prefixes)), marks)
 
     def _each(self, work: Callable[[str], None], names) -> None:
         with ThreadPoolExecutor(max_workers=self.concurrent_writes) as pool:
@@ -122,33 +185,29 @@ class BatchResults:
         schemas = self._schemas(runs, arrived)
         run = f"{len(runs):08}-{uuid.uuid4().hex[:8]}"
         own = f"{_RUN}={run}"
-        given = [self._keyed(df).select(_PREFIX, _CRASH) for part in (arrived, withdrawn) for df in part.values()]
-        reduce(DataFrame.union, given).distinct().write.parquet(f"{self.folder}/crashes/{own}")
-        crashes = self._read("crashes", [run]).select(_PREFIX, _CRASH)
         if runs:
-            last = self._read("crashes", runs).join(crashes, [_PREFIX, _CRASH], "left_semi")
-            last = last.groupBy(_PREFIX, _CRASH).agg(F.max(_RUN).alias(_RUN))
-        before, after = {}, {}
-
-        def stored_rows(name: str, some: list[str]) -> DataFrame:
-            schema = StructType([*schemas[name], *(StructField(c, StringType()) for c in (_CRASH, _PREFIX, _RUN))])
-            return self._read(f"rows/{name}", some, schema)
+            with_crashes = self._with_crashes([*arrived.values(), *withdrawn.values()], own)
 
         def write_rows(name: str) -> None:
-            parts = [arrived[name]] if name in arrived else []
+            sides = [(side[name], mark) for side, mark in ((arrived, _ARRIVED), (withdrawn, _WITHDRAWN)) if name in side]
+            parts = [_kept(name, df, schemas[name].names).withColumns({"was": F.lit(0), "given": F.lit(mark)}) for df, mark in sides]
             if runs:
-                held = stored_rows(name, runs).join(last, [_PREFIX, _CRASH, _RUN], "left_semi")
-                before[name] = held.drop(_PREFIX, _CRASH, _RUN)
-                parts.append(before[name])
-            rows = reduce(DataFrame.unionByName, parts).distinct()
-            rows = rows.subtract(withdrawn[name].select(*rows.columns)) if name in withdrawn else rows
-            spread = self._keyed(rows).hint("rebalance", F.col(_PREFIX))
-            spread.write.partitionBy(_PREFIX).parquet(f"{self.folder}/rows/{name}/{own}")
-            after[name] = stored_rows(name, [run]).drop(_PREFIX, _CRASH, _RUN)
+                # A row is there if it appeared once more than it went away.
+                changes = with_crashes(self._stored(name, runs, schemas[name]).filter(_CHANGED))
+                changes = changes.withColumns({"was": F.col("now") - F.col("was"), "given": F.lit(0)})
+                parts.append(changes.drop("now", _RUN, _CHANGED, _PREFIX))
+            # Equal rows meet in one task, and the state is written in the order of crashes without moving rows again.
+            rows = reduce(DataFrame.unionByName, parts).repartitionByRange("crash_id", "digest")
+            rows = rows.groupBy(*[c for c in rows.columns if c not in ("was", "given")]).agg(F.sum("was").alias("was"), F.max("given").alias("given"))
+            now = F.when(F.col("given") == 0, F.col("was")).otherwise((F.col("given") == _ARRIVED).cast("long"))
+            rows = rows.withColumn("now", now).drop("given").filter("was = 1 OR now = 1")
+            rows = rows.withColumns({_CHANGED: F.col("was") != F.col("now"), _PREFIX: self._prefix()})
+            rows.write.partitionBy(_CHANGED, _PREFIX).option("compression", "zstd").parquet(f"{self.folder}/rows/{name}/{own}")
 
         self._each(write_rows, TABLES)
-        now = contributions(after)
-        then = contributions(before) if runs else {}
+        stored = {name: self._stored(name, [run], schemas[name]) for name in TABLES}
+        now = contributions({name: rows.filter("now = 1") for name, rows in stored.items()})
+        then = contributions({name: rows.filter("was = 1") for name, rows in stored.items()}) if runs else {}
 
         def write_counts(name: str) -> None:
             parts = [now[name]]
@@ -158,8 +217,11 @@ class BatchResults:
             _added_up(parts).write.parquet(f"{self.folder}/counts/{name}/{own}")
 
         self._each(write_counts, now)
+        # Rows that stayed as they were are in earlier deliveries' folders already.
+        for name in TABLES:
+            delete_folder(self.spark, f"{self.folder}/rows/{name}/{own}/{_CHANGED}=false")
         tables = {name: schema.json() for name, schema in schemas.items()}
-        self.spark.createDataFrame([(tables,)], "tables map<string,string>").coalesce(1).write.parquet(f"{self.folder}/log/{run}")
+        self.spark.createDataFrame([(tables,)], "columns map<string,string>").coalesce(1).write.parquet(f"{self.folder}/log/{run}")
 
     def ranked(self) -> dict[str, DataFrame]:
         """All results after the last delivery, with the measures they are ranked by."""

@@ -45,6 +45,18 @@ def test_results_follow_deliveries_and_withdrawals(spark, scratch_dir):
     assert [tuple(r) for r in read_written(spark, f"{scratch_dir}/out/male_fatality_crashes", "parquet").collect()] == [("3", 4)]
 
 
+def test_only_changes_are_added_to_the_state(spark, scratch_dir):
+    tables, results = _small(spark), BatchResults(spark, f"{scratch_dir}/state")
+    # Differs from a unit of crash 3 only in a column that no analysis reads.
+    twin = tables["units"].filter("veh_make_id = 'BMW'").withColumn("vin", F.lit("other"))
+    found = []
+    for arrived, withdrawn in [(tables, {}), ({"units": tables["units"].unionByName(twin)}, {}), ({}, {"units": twin}), ({"units": twin}, {}), ({"units": twin}, {"units": twin})]:
+        results.apply(arrived, withdrawn)
+        pairs = {r["drvr_zip"]: r["count"] for r in results.ranked()["top_alcohol_zips"].collect()}
+        found.append((pairs["77003"], spark.read.parquet(f"{scratch_dir}/state/rows/units").count()))
+    assert found == [(2, 4), (3, 5), (2, 6), (3, 7), (2, 8)]
+
+
 def test_updated_results_have_the_batchs_columns(spark, scratch_dir):
     tables, results = _small(spark), BatchResults(spark, f"{scratch_dir}/state")
     assert set(tables) == set(TABLES)
